@@ -6,10 +6,12 @@ from rostra.functions.text import (
     WHITESPACE,
     canonical,
     canonical_key,
+    canonical_of,
     clean_text,
     display_value,
     join_list,
     join_text,
+    list_of,
     parse_amount,
     parse_list,
     parsed_items,
@@ -17,6 +19,7 @@ from rostra.functions.text import (
     short_name,
     strip_ws,
     to_id,
+    with_parsed,
 )
 
 __all__ = [
@@ -24,11 +27,13 @@ __all__ = [
     "WHITESPACE",
     "canonical",
     "canonical_key",
+    "canonical_of",
     "clean_text",
     "day_stamp",
     "display_value",
     "join_list",
     "join_text",
+    "list_of",
     "long_stamp",
     "parse_amount",
     "parse_list",
@@ -38,4 +43,5 @@ __all__ = [
     "short_revision",
     "strip_ws",
     "to_id",
+    "with_parsed",
 ]

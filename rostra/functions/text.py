@@ -1,14 +1,19 @@
 """Column expressions for cleaning raw export cells.
 
-Every function here takes and returns a ``pyspark.sql.Column`` and is built
-only from built-in Spark SQL functions, so it stays inside whole-stage codegen
-(or, for ``from_json`` and array lambdas, inside the JVM) and never crosses
-into Python at run time.
+Every function here returns a ``pyspark.sql.Column`` built only from
+built-in Spark SQL functions, so it runs inside the JVM (whole-stage codegen
+where Spark supports it) and never crosses into Python at run time.
+
+The expressions are written as Spark SQL expression text and turned into a
+Column with one ``F.expr`` call each: a cleaning expression has dozens of
+nodes, and building it node by node from Python costs one JVM round trip per
+node. Inputs are therefore column names (or SQL expression text), not Column
+objects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Cell values that count as missing, matched against the untrimmed cell.
@@ -40,180 +45,273 @@ NULL_MARKERS = [
 # ogham space, the en/em spaces U+2000-U+200A, line and paragraph separators,
 # narrow no-break space, medium mathematical space and ideographic space.
 WHITESPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
     + "".join(chr(c) for c in range(0x2000, 0x200B))
-    + "    　"
+    + "    　"
 )
 
 
-def col_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_str(s: str) -> str:
+    """``s`` as a Spark SQL string literal; non-alphanumerics as \\u escapes."""
+    return "'" + "".join(ch if ch.isalnum() or ch == " " else "\\u%04x" % ord(ch) for ch in s) + "'"
 
 
-def strip_ws(c: Column | str) -> Column:
-    """Trim Unicode white space from both ends."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE))
+_WS = sql_str(WHITESPACE)
+_MARKERS = ", ".join(sql_str(m) for m in NULL_MARKERS)
+_EMPTY = "CAST(array() AS array<string>)"
+_TRAILING_COMMA = sql_str(r"(?<=[\"'])\s*,\s*\]$")
+_QUOTE = sql_str("'")
+_DQUOTE = sql_str('"')
+_BRACKETS_AND_QUOTES = sql_str("[]'\"")
 
 
-def clean_text(c: Column | str, markers: list[str] | None = None) -> Column:
-    """Null markers become null, then white space is trimmed.
+def ref(name: str) -> str:
+    """A column name quoted for use inside SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
 
-    Markers are matched before trimming, so ``' NA '`` survives as ``'NA'``
-    and a blank cell becomes the empty string rather than null.
-    """
-    c = col_of(c)
-    markers = NULL_MARKERS if markers is None else markers
-    return F.when(~c.isin(markers), strip_ws(c))
 
+def _x(c: str) -> str:
+    # Plain identifiers are quoted; anything else is taken as SQL text.
+    return ref(c) if c.replace("_", "").isalnum() else c
 
-def to_id(c: Column | str) -> Column:
-    """Read a cleaned ID cell as a number; integral values become bigint.
 
-    Plain digit strings cast exactly; other numeric text (``123.0``,
-    ``1e3``) goes through decimal so that large keys keep their digits.
-    Anything that is not an integral number is null.
-    """
-    c = col_of(c)
-    as_dec = c.try_cast("decimal(38,6)")
-    integral = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
+# ------------------------------------------------------------ SQL builders
+
+
+def strip_sql(x: str) -> str:
+    return f"btrim({x}, {_WS})"
+
+
+def clean_sql(x: str) -> str:
+    return f"(CASE WHEN {x} IN ({_MARKERS}) THEN NULL ELSE btrim({x}, {_WS}) END)"
+
+
+def id_sql(t: str) -> str:
+    dec = f"try_cast({t} AS DECIMAL(38,6))"
+    return (
+        f"(CASE WHEN {t} RLIKE '^[+-]?[0-9]{{1,18}}$' THEN try_cast({t} AS BIGINT) "
+        f"WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END)"
+    )
+
+
+def json_sql(t: str) -> str:
+    """The JSON array in a bracketed cell (either quote style), or null."""
+    return (
+        f"(CASE WHEN startswith({t}, '[') AND endswith({t}, ']') "
+        f"THEN from_json(regexp_replace({t}, {_TRAILING_COMMA}, ']'), 'array<string>') END)"
+    )
+
+
+def items_sql(j: str) -> str:
+    return f"filter(transform({j}, x -> btrim(x, {_WS})), x -> x IS NOT NULL AND x != '')"
+
+
+def _blank(t: str) -> str:
+    return f"({t} IS NULL OR {t} = '')"
+
+
+def list_sql(t: str, items: str) -> str:
+    return f"(CASE WHEN {_blank(t)} THEN {_EMPTY} ELSE coalesce({items}, array({t})) END)"
+
+
+def key_sql(t: str, items: str) -> str:
+    return (
+        f"(CASE WHEN {_blank(t)} THEN 'L[]' WHEN {items} IS NOT NULL "
+        f"THEN concat('L', to_json(array_sort({items}))) ELSE concat('T', {t}) END)"
+    )
+
+
+def render_sql(t: str, items: str) -> str:
+    quoted = (
+        f"transform(coalesce({items}, {_EMPTY}), x -> CASE WHEN contains(x, {_QUOTE}) "
+        f"THEN concat({_DQUOTE}, x, {_DQUOTE}) ELSE concat({_QUOTE}, x, {_QUOTE}) END)"
+    )
     return (
-        F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
-        .when(integral, as_dec.try_cast("bigint"))
+        f"(CASE WHEN {_blank(t)} OR {items} IS NOT NULL "
+        f"THEN concat('[', array_join({quoted}, ', '), ']') ELSE {t} END)"
     )
 
 
-def _list_text(t: Column) -> Column:
-    """Bracketed text prepared for JSON parsing; tolerates one trailing comma."""
-    return F.regexp_replace(t, r"(?<=[\"'])\s*,\s*\]$", "]")
+def canonical_sql(t: str, items: str) -> str:
+    is_list = f"({_blank(t)} OR {items} IS NOT NULL)"
+    return (
+        f"named_struct('is_list', {is_list}, "
+        f"'items', CASE WHEN {is_list} THEN array_sort(coalesce({items}, {_EMPTY})) END, "
+        f"'text', CASE WHEN NOT {is_list} THEN {t} END)"
+    )
+
 
+# ------------------------------------------------------- Column functions
 
-def _looks_bracketed(t: Column) -> Column:
-    return t.startswith("[") & t.endswith("]")
+
+def strip_ws(c: str) -> Column:
+    """Trim Unicode white space from both ends."""
+    return F.expr(strip_sql(_x(c)))
 
 
-def parsed_items(t: Column | str) -> Column:
+def clean_text(c: str) -> Column:
+    """Null markers become null, then white space is trimmed.
+
+    Markers are matched before trimming, so ``' NA '`` survives as ``'NA'``
+    and a blank cell becomes the empty string rather than null.
+    """
+    return F.expr(clean_sql(_x(c)))
+
+
+def to_id(c: str) -> Column:
+    """Read a raw ID cell as a number; integral values become bigint.
+
+    The cell is cleaned first. Plain digit strings cast exactly; other
+    numeric text (``123.0``, ``1e3``) goes through decimal so that large keys
+    keep their digits. Anything that is not an integral number is null.
+    """
+    return F.expr(id_sql(clean_sql(_x(c))))
+
+
+def parsed_items(c: str) -> Column:
     """Items of a cleaned bracketed list literal, or null if it is not one.
 
     Double- and single-quoted strings are both accepted. Items are trimmed and
     empty items dropped, keeping order and repeats.
     """
-    t = col_of(t)
-    raw = F.from_json(_list_text(t), "array<string>")
-    items = F.filter(F.transform(raw, lambda x: strip_ws(x)), lambda x: x.isNotNull() & (x != ""))
-    return F.when(_looks_bracketed(t) & raw.isNotNull(), items)
+    return F.expr(items_sql(json_sql(_x(c))))
+
 
+def parse_list(c: str) -> Column:
+    """A cleaned cell as an array: ``[]`` if null or empty, a literal's items,
+    or a one-item array holding any other text."""
+    t = _x(c)
+    return F.expr(list_sql(t, items_sql(json_sql(t))))
 
-def parse_list(t: Column | str) -> Column:
-    """A cleaned cell as an array of strings.
 
-    Null or empty gives ``[]``; a list literal gives its items; any other text
-    gives a one-item array holding that text.
+def with_parsed(df: DataFrame, cells: dict[str, str], only_if: dict[str, str] | None = None) -> DataFrame:
+    """Add ``<name>__t`` (cleaned text) and ``<name>__items`` for each cell.
+
+    ``cells`` maps a name to a raw column name. ``__items`` holds the items
+    of a list literal and is null for any other text. The work is staged in
+    separate projections so that every cell is cleaned and JSON-parsed
+    exactly once, however often later expressions use the result. With
+    ``only_if`` (name → boolean column name), a cell is cleaned and parsed
+    only where its condition holds; both columns are null elsewhere.
     """
-    t = col_of(t)
-    empty = F.array().cast("array<string>")
-    return (
-        F.when(t.isNull() | (t == ""), empty)
-        .otherwise(F.coalesce(parsed_items(t), F.array(t)))
-    )
+    only_if = only_if or {}
+
+    def gate(name: str, sql: str) -> str:
+        cond = only_if.get(name)
+        return sql if cond is None else f"(CASE WHEN {ref(cond)} THEN {sql} END)"
+
+    staged = df.select("*", *[F.expr(gate(n, clean_sql(_x(c)))).alias(f"{n}__t") for n, c in cells.items()])
+    staged = staged.select("*", *[F.expr(json_sql(ref(f"{n}__t"))).alias(f"{n}__j") for n in cells])
+    staged = staged.select("*", *[F.expr(items_sql(ref(f"{n}__j"))).alias(f"{n}__items") for n in cells])
+    return staged.drop(*[f"{n}__j" for n in cells])
+
 
+def parsed_refs(name: str) -> tuple[str, str]:
+    """SQL references to the ``(__t, __items)`` columns of :func:`with_parsed`."""
+    return ref(f"{name}__t"), ref(f"{name}__items")
 
-def canonical(raw: Column | str) -> Column:
-    """Comparison form of a raw cell: ``struct(is_list, items, text)``.
+
+def list_of(name: str) -> Column:
+    """A parsed cell as an array: ``[]``, the literal's items or ``[text]``."""
+    return F.expr(list_sql(*parsed_refs(name)))
+
+
+def canonical_of(name: str) -> Column:
+    """Comparison form ``struct(is_list, items, text)`` of a parsed cell.
 
     A missing, blank or list-literal cell is a list whose items are sorted by
     code point with repeats kept; other cells are their trimmed text. Under
     this form padding, list order and quote style do not matter, while case,
     repeats and the list/text distinction do.
     """
-    t = clean_text(raw)
-    items = parsed_items(t)
-    is_list = t.isNull() | (t == "") | items.isNotNull()
-    sorted_items = F.array_sort(F.coalesce(items, F.array().cast("array<string>")))
-    return F.struct(
-        is_list.alias("is_list"),
-        F.when(is_list, sorted_items).alias("items"),
-        F.when(~is_list, t).alias("text"),
-    )
+    return F.expr(canonical_sql(*parsed_refs(name)))
 
 
-def canonical_key(raw: Column | str) -> Column:
-    """Canonical form flattened to one string, for cheap exact comparison."""
-    cv = canonical(raw)
-    return F.when(cv["is_list"], F.concat(F.lit("L"), F.to_json(cv["items"]))).otherwise(
-        F.concat(F.lit("T"), cv["text"])
-    )
+def key_of(name: str) -> str:
+    """SQL text: the comparison form of a parsed cell as one string."""
+    return key_sql(*parsed_refs(name))
 
 
-def _quote_item(x: Column) -> Column:
-    return F.when(x.contains("'"), F.concat(F.lit('"'), x, F.lit('"'))).otherwise(
-        F.concat(F.lit("'"), x, F.lit("'"))
-    )
-
-
-def render_value(raw: Column | str) -> Column:
-    """How a diff shows one side of a changed cell.
+def render_of(name: str) -> str:
+    """SQL text: how a diff shows one side of a changed, parsed cell.
 
     A list-form, missing or blank cell shows as ``['a', 'b']`` with items in
     their original order, each in single quotes (double quotes when it holds
     a single quote); any other text shows trimmed.
     """
-    t = clean_text(raw)
-    items = parsed_items(t)
-    as_list = F.coalesce(items, F.array().cast("array<string>"))
-    shown = F.concat(F.lit("["), F.array_join(F.transform(as_list, _quote_item), ", "), F.lit("]"))
-    return F.when(t.isNull() | (t == "") | items.isNotNull(), shown).otherwise(t)
+    return render_sql(*parsed_refs(name))
+
 
+def render_sql_of(x: str) -> str:
+    """SQL text: :func:`render_of` for raw SQL text ``x``, parsing it inline."""
+    t = clean_sql(x)
+    return render_sql(t, items_sql(json_sql(t)))
 
-def display_value(v: Column | str) -> Column:
+
+def canonical(c: str) -> Column:
+    """Comparison form of a raw cell (see :func:`canonical_of`)."""
+    t = clean_sql(_x(c))
+    return F.expr(canonical_sql(t, items_sql(json_sql(t))))
+
+
+def canonical_key(c: str) -> Column:
+    """Comparison form of a raw cell flattened to one string."""
+    t = clean_sql(_x(c))
+    return F.expr(key_sql(t, items_sql(json_sql(t))))
+
+
+def render_value(c: str) -> Column:
+    """How a diff shows a raw cell (see :func:`render_of`)."""
+    t = clean_sql(_x(c))
+    return F.expr(render_sql(t, items_sql(json_sql(t))))
+
+
+def display_value(c: str) -> Column:
     """Readable form of a stored diff value.
 
     A list literal (either quote style) shows as its trimmed items joined by
     ``', '``; any other value has its leading and trailing brackets and quotes
     removed.
     """
-    v = col_of(v)
-    items = F.from_json(_list_text(v), "array<string>")
-    joined = F.array_join(F.transform(items, lambda x: strip_ws(x)), ", ")
-    return F.when(_looks_bracketed(v) & items.isNotNull(), joined).otherwise(
-        F.btrim(v, F.lit("[]'\""))
+    v = _x(c)
+    j = json_sql(v)
+    return F.expr(
+        f"CASE WHEN {j} IS NOT NULL THEN array_join(transform({j}, x -> btrim(x, {_WS})), ', ') "
+        f"ELSE btrim({v}, {_BRACKETS_AND_QUOTES}) END"
     )
 
 
-def join_list(arr: Column | str) -> Column:
+def join_list(c: str) -> Column:
     """Non-empty trimmed items joined by ``', '``; never null."""
-    arr = col_of(arr)
-    items = F.filter(F.transform(arr, lambda x: strip_ws(x)), lambda x: x.isNotNull() & (x != ""))
-    return F.coalesce(F.array_join(items, ", "), F.lit(""))
+    return F.expr(f"coalesce(array_join({items_sql(_x(c))}, ', '), '')")
 
 
-def join_text(c: Column | str) -> Column:
+def join_text(c: str) -> Column:
     """A text cell for detail tables: trimmed, with null or ``nan`` as ``''``."""
-    t = strip_ws(col_of(c))
-    return F.when(t.isNull() | (t == "nan"), F.lit("")).otherwise(t)
+    t = strip_sql(_x(c))
+    return F.expr(f"CASE WHEN {t} IS NULL OR {t} = 'nan' THEN '' ELSE {t} END")
 
 
-def short_name(contact: Column | str) -> Column:
+def short_name(c: str) -> Column:
     """``'Last, First M.@ORG'`` abbreviated to ``'Last, F.'``.
 
     Everything from the first ``@`` is dropped. Text with ``', '`` keeps the
     part before it plus the first letter of the trimmed rest; other text is
     returned trimmed.
     """
-    c = col_of(contact)
-    head = F.substring_index(c, "@", 1)
-    pos = F.instr(head, ", ")
-    last = F.substring(head, F.lit(1), pos - 1)
-    rest = strip_ws(F.substr(head, pos + 2))
-    return F.when(
-        pos > 0, F.concat(last, F.lit(", "), F.substring(rest, 1, 1), F.lit("."))
-    ).otherwise(strip_ws(head))
+    h = f"substring_index({_x(c)}, '@', 1)"
+    pos = f"instr({h}, ', ')"
+    first = f"substring({strip_sql(f'substring({h}, {pos} + 2)')}, 1, 1)"
+    return F.expr(
+        f"CASE WHEN {pos} > 0 THEN concat(substring({h}, 1, {pos} - 1), ', ', {first}, '.') "
+        f"ELSE {strip_sql(h)} END"
+    )
 
 
-def parse_amount(c: Column | str) -> Column:
+def parse_amount(c: str) -> Column:
     """A typed contract amount: ``$250,000`` or ``250,000.00`` as a decimal.
 
     ``$`` and ``,`` are removed from the cleaned text, which must then read as
     a decimal number; ``TBD``, ``250.0K`` and missing cells give null.
     """
-    t = clean_text(c)
-    return F.regexp_replace(t, r"[$,]", "").try_cast("decimal(38,6)")
+    return F.expr(f"try_cast(regexp_replace({clean_sql(_x(c))}, '[$,]', '') AS DECIMAL(38,6))")

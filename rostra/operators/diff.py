@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostra.functions.text import canonical_key, clean_text, render_value, to_id
+from rostra.functions.text import clean_text, key_of, ref, render_sql_of, to_id, with_parsed
 from rostra.operators.common import broadcast_if_small, require_columns
 
 # Raw columns compared between snapshots, in reporting order.
@@ -78,9 +78,12 @@ def upload_pairs(uploads: DataFrame) -> DataFrame:
 def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """One aggregated row per ``(pair_id, id)`` with both sides' cells.
 
-    ``old``/``new`` are structs of the tracked raw cells (null when the ID is
-    absent from that side) and ``dup`` marks an ID found on two line numbers
-    of one export. Lines without a usable ID are dropped.
+    ``old``/``new`` are structs holding, per tracked column ``c``, the raw
+    cell ``c`` and its comparison key ``k_c`` (null when the ID is absent
+    from that side); ``dup`` marks an ID found on two line numbers of one
+    export. Keys are computed map-side, once per line, so after the shuffle
+    comparing two cells is a string comparison. Lines without a usable ID
+    are dropped.
     """
     require_columns(raw, ["export_id", "line_no", "id"], "paired_sides")
     tracked = [c for c in TRACKED_COLUMNS if c in raw.columns]
@@ -89,12 +92,18 @@ def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     ).unionByName(
         pairs.select("pair_id", F.col("new_export").alias("export_id"), F.lit(False).alias("is_old"))
     ).where(F.col("export_id").isNotNull())
-    lines = raw.select(
+    keyed = raw.select("export_id", "line_no", to_id("id").alias("id"), *tracked).where(
+        F.col("id").isNotNull()
+    )
+    keyed = with_parsed(keyed, {f"p_{c}": c for c in tracked})
+    lines = keyed.select(
         "export_id",
         "line_no",
-        to_id(clean_text(F.col("id"))).alias("id"),
-        F.struct(*[F.col(c) for c in tracked]).alias("cells"),
-    ).where(F.col("id").isNotNull())
+        "id",
+        F.struct(*[F.col(c) for c in tracked], *[F.expr(key_of(f"p_{c}")).alias(f"k_{c}") for c in tracked]).alias(
+            "cells"
+        ),
+    )
     tagged = lines.join(broadcast_if_small(sides), "export_id")
     old, new = F.col("is_old"), ~F.col("is_old")
     agg = tagged.groupBy("pair_id", "id").agg(
@@ -131,57 +140,56 @@ def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Columns: ``pair_id, id, change_type, changes`` plus helpers for warnings
     and grouping: ``is_collision``, ``org_old``/``org_new`` (rendered identity
-    values) and ``division_old``/``division_new`` (cleaned divisions). The
-    query fails with a duplicate-ID error when a compared export has an ID on
-    two lines.
+    values, set on collisions) and ``division_old``/``division_new`` (cleaned
+    divisions). The query fails with a duplicate-ID error when a compared
+    export has an ID on two lines. Only changed cells are rendered.
     """
     tracked = [c for c in TRACKED_COLUMNS if c in raw.columns]
     sided = paired_sides(raw, pairs)
-    both = F.col("in_old") & F.col("in_new")
-
-    def differs(c: str):
-        o, n = F.col("old")[c], F.col("new")[c]
-        # Equal raw text is equal in comparison form; skip the parse then.
-        return F.when(o.eqNullSafe(n), F.lit(False)).otherwise(canonical_key(o) != canonical_key(n))
-
-    entries = [
-        F.when(
-            differs(c),
-            F.struct(
-                F.lit(c).alias("field"),
-                render_value(F.col("old")[c]).alias("old"),
-                render_value(F.col("new")[c]).alias("new"),
-            ),
-        )
-        for c in tracked
-    ]
-    changes = F.filter(F.array(*entries), lambda x: x.isNotNull()) if entries else F.array()
-    with_changes = sided.withColumn(
-        "changes", F.when(both, changes).otherwise(F.array().cast(CHANGE_TYPE))
+    both = "(in_old AND in_new)"
+    flagged = sided.select(
+        "*", *[F.expr(f"{both} AND old.k_{c} != new.k_{c}").alias(f"d_{c}") for c in tracked]
     )
-    change_type = (
-        F.when(F.col("in_old") & ~F.col("in_new"), F.lit("removed"))
-        .when(~F.col("in_old") & F.col("in_new"), F.lit("new"))
-        .when(both & (F.size("changes") > 0), F.lit("changed"))
+    any_change = " OR ".join(f"d_{c}" for c in tracked) or "false"
+    change_type = F.expr(
+        "CASE WHEN in_old AND NOT in_new THEN 'removed' WHEN in_new AND NOT in_old THEN 'new' "
+        f"WHEN {any_change} THEN 'changed' END"
     )
-    ident = IDENTITY_COLUMN in tracked
-    collision = both & differs(IDENTITY_COLUMN) if ident else F.lit(False)
-    out = with_changes.withColumn("change_type", change_type).where(
+    kept = flagged.withColumn("change_type", change_type).where(
         _fail_on_dup("an ID appears on two different lines of one export: ").otherwise(
             F.col("change_type").isNotNull()
         )
     )
+    entries = ", ".join(
+        f"CASE WHEN d_{c} THEN named_struct('field', '{c}', 'old', {render_sql_of(f'old.{ref(c)}')}, "
+        f"'new', {render_sql_of(f'new.{ref(c)}')}) END"
+        for c in tracked
+    )
+    changes = (
+        f"CAST(CASE WHEN {both} THEN filter(array({entries}), x -> x IS NOT NULL) "
+        f"ELSE array() END AS {CHANGE_TYPE})"
+        if tracked
+        else f"CAST(array() AS {CHANGE_TYPE})"
+    )
+    ident = IDENTITY_COLUMN in tracked
+    none = F.lit(None).cast("string")
+
+    def ident_side(side: str):
+        if not ident:
+            return none
+        return F.expr(f"CASE WHEN d_{IDENTITY_COLUMN} THEN {render_sql_of(f'{side}.{ref(IDENTITY_COLUMN)}')} END")
+
     division = "division" in tracked
-    return out.select(
+    return kept.select(
         "pair_id",
         "id",
         "change_type",
-        F.col("changes").cast(CHANGE_TYPE).alias("changes"),
-        collision.alias("is_collision"),
-        (render_value(F.col("old")[IDENTITY_COLUMN]) if ident else F.lit(None).cast("string")).alias("org_old"),
-        (render_value(F.col("new")[IDENTITY_COLUMN]) if ident else F.lit(None).cast("string")).alias("org_new"),
-        (clean_text(F.col("old")["division"]) if division else F.lit(None).cast("string")).alias("division_old"),
-        (clean_text(F.col("new")["division"]) if division else F.lit(None).cast("string")).alias("division_new"),
+        F.expr(changes).alias("changes"),
+        (F.col(f"d_{IDENTITY_COLUMN}") if ident else F.lit(False)).alias("is_collision"),
+        ident_side("old").alias("org_old"),
+        ident_side("new").alias("org_new"),
+        (clean_text("old.division") if division else none).alias("division_old"),
+        (clean_text("new.division") if division else none).alias("division_new"),
     )
 
 

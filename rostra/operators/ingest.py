@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostra.functions.text import clean_text, parse_list, to_id
+from rostra.functions.text import clean_text, list_of, to_id, with_parsed
 from rostra.operators.common import require_columns
 
 # List-valued record columns and the raw export column each is parsed from.
@@ -44,8 +44,11 @@ RECORD_COLUMNS = (
 )
 
 
-def _raw(df: DataFrame, name: str):
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+def _with_all_columns(raw: DataFrame) -> DataFrame:
+    """Add the raw text columns that ``raw`` lacks, as nulls."""
+    needed = ["id"] + [src for _, src in LIST_COLUMNS] + TEXT_COLUMNS
+    missing = [c for c in needed if c not in raw.columns]
+    return raw.select("*", *[F.lit(None).cast("string").alias(c) for c in missing]) if missing else raw
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
@@ -57,14 +60,15 @@ def clean_records(raw: DataFrame) -> DataFrame:
     runs inside the scan's stage with no shuffle.
     """
     require_columns(raw, ["export_id", "line_no"], "clean_records")
+    parsed = with_parsed(_with_all_columns(raw), {f"_{name}": src for name, src in LIST_COLUMNS})
     cols = [
         F.col("export_id").cast("bigint").alias("export_id"),
         F.col("line_no").cast("bigint").alias("line_no"),
-        to_id(clean_text(_raw(raw, "id"))).alias("id"),
+        to_id("id").alias("id"),
     ]
-    cols += [parse_list(clean_text(_raw(raw, src))).alias(name) for name, src in LIST_COLUMNS]
-    cols += [clean_text(_raw(raw, name)).alias(name) for name in TEXT_COLUMNS]
-    return raw.select(*cols)
+    cols += [list_of(f"_{name}").alias(name) for name, _ in LIST_COLUMNS]
+    cols += [clean_text(name).alias(name) for name in TEXT_COLUMNS]
+    return parsed.select(*cols)
 
 
 def label_lines(raw: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def label_lines(raw: DataFrame) -> DataFrame:
     that clustering by line number. Lines without an ID are spread by their
     own line number so that they never pile into one task.
     """
-    typed = raw.withColumn("_id", to_id(clean_text(F.col("id"))))
+    typed = raw.withColumn("_id", to_id("id"))
     salt = F.when(F.col("_id").isNull(), F.col("line_no"))
     by_id = Window.partitionBy("export_id", "_id", "_salt")
     by_line = Window.partitionBy("export_id", "_id", "_salt", "line_no").orderBy("line_no")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.functions.text import canonical, join_list, join_text, short_name
+from rostra.functions.text import canonical_of, join_list, join_text, short_name, with_parsed
 from rostra.operators import ingest
 from rostra.operators.diff import TRACKED_COLUMNS
 from rostra.sources import storage, tables
@@ -64,10 +64,13 @@ def export_validation(spark: SparkSession, base_dir: str, out_dir: str | None =
 def canonical_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comparison form of every tracked cell of every line."""
     raw = tables.export_rows(spark, base_dir)
+    parsed = with_parsed(raw, {c: c for c in TRACKED_COLUMNS})
     per_column = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column"), canonical(F.col(c)).alias("cv")) for c in TRACKED_COLUMNS])
+        F.array(
+            *[F.struct(F.lit(c).alias("column"), canonical_of(c).alias("cv")) for c in TRACKED_COLUMNS]
+        )
     ).alias("e")
-    return raw.select("export_id", "line_no", per_column).select(
+    return parsed.select("export_id", "line_no", per_column).select(
         "export_id",
         "line_no",
         F.col("e.column").alias("column"),
