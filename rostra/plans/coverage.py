@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rostra.operators import coverage as cov
 from rostra.operators import taxonomy as tax
+from rostra.plans import duckdb_sql as sql
 from rostra.plans.records import DEFAULT_EXPORT, export_records
 from rostra.sources import tables
 
@@ -79,3 +80,43 @@ def coverage_by_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage of every export, to follow gaps opening and closing."""
     records = export_records(spark, base_dir, None).select("export_id", "fields")
     return cov.coverage_by_export(records, taxonomy_catalog(spark, base_dir))
+
+
+# DuckDB SQL stating what the jobs above return, over the same tables.
+
+TAXONOMY_LOOKUP_SQL = f"SELECT field, category FROM {sql.lookup()}"
+
+TAXONOMY_CATALOG_SQL = f"SELECT line_no, category, field FROM {sql.catalog()}"
+
+FIELD_COUNTS_SQL = f"""
+SELECT field, count(*) AS n
+FROM (SELECT unnest(fields) AS field FROM {sql.records()})
+GROUP BY field"""
+
+COVERAGE_TREEMAP_SQL = f"""
+WITH c AS {sql.catalog()},
+     n AS (SELECT field, count(*) AS n FROM (SELECT unnest(fields) AS field FROM {sql.records()}) GROUP BY field)
+SELECT c.line_no, c.category, c.field, coalesce(n.n, 0)::BIGINT AS n_mentions, coalesce(n.n, 0) = 0 AS is_gap
+FROM c LEFT JOIN n USING (field)"""
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT category, sum(n_mentions)::BIGINT AS total, count(*) AS n_entries,
+       count(*) FILTER (WHERE n_mentions = 0) AS n_gaps
+FROM ({COVERAGE_TREEMAP_SQL})
+GROUP BY category"""
+
+COVERAGE_SUMMARY_SQL = f"""
+SELECT coalesce(sum(n_mentions), 0)::BIGINT AS n_mentions, count(DISTINCT category) AS n_categories,
+       count(*) AS n_entries, count(*) FILTER (WHERE n_mentions > 0) AS n_covered,
+       count(*) FILTER (WHERE n_mentions = 0) AS n_gaps, max(n_mentions) AS max_count
+FROM ({COVERAGE_TREEMAP_SQL})"""
+
+COVERAGE_BY_EXPORT_SQL = f"""
+WITH c AS {sql.catalog()},
+     e AS (SELECT DISTINCT export_id FROM export_rows),
+     n AS (SELECT export_id, field, count(*) AS n
+           FROM (SELECT export_id, unnest(fields) AS field FROM {sql.records("true")})
+           GROUP BY export_id, field)
+SELECT e.export_id, c.line_no, c.category, c.field, coalesce(n.n, 0)::BIGINT AS n_mentions,
+       coalesce(n.n, 0) = 0 AS is_gap
+FROM e CROSS JOIN c LEFT JOIN n ON n.export_id = e.export_id AND n.field = c.field"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rostra.functions.text import display_value
 from rostra.operators import diff as d
+from rostra.plans import duckdb_sql as sql
 from rostra.plans.records import export_lines
 from rostra.sources import diff_document, storage, tables
 
@@ -141,3 +142,10 @@ def diff_json_scan(
     out = out_dir or storage.work_dir(spark, "diff_json_scan")
     run_diff(spark, export_lines(spark, base_dir), old, new, out)
     return diff_document.read_document(spark, f"{out}/document")
+
+
+# DuckDB SQL stating what shared_ids returns, over the same tables.
+
+SHARED_IDS_SQL = f"""
+SELECT DISTINCT a.id FROM {sql.records("export_id = 11")} a
+JOIN {sql.records("export_id = 12")} b ON a.id = b.id"""

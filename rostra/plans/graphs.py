@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.operators import graph as g
+from rostra.plans import duckdb_sql as sql
 from rostra.plans.coverage import taxonomy_lookup
 from rostra.plans.records import DEFAULT_EXPORT, export_records
 from rostra.sources import storage
@@ -163,3 +164,65 @@ def node_ordinals(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_E
 
 def edge_ids(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT) -> DataFrame:
     return g.edge_ids(tripartite_edges_full(spark, base_dir, export_id), edge_weights(spark, base_dir, export_id))
+
+
+# DuckDB SQL stating what some of the jobs above return, over the same tables.
+
+_BI_FACTS = f"""(
+SELECT r.rid, r.line_no, r.division, r.orgs[o.i + 1] AS org, o.i AS org_pos,
+       CASE WHEN len(r.org_types) > 0 THEN r.org_types[t.j + 1] END AS org_type,
+       CASE WHEN len(r.org_types) > 0 THEN t.j END AS type_pos
+FROM (SELECT row_number() OVER () AS rid, * FROM {sql.records()}) r,
+     range(len(r.orgs)) o(i),
+     range(greatest(len(r.org_types), 1)) t(j)
+WHERE r.division IS NOT NULL)"""
+
+EDGE_WEIGHTS_SQL = f"""
+SELECT division, org, count(*) AS weight, count(DISTINCT rid) AS n_records
+FROM {_BI_FACTS} GROUP BY division, org"""
+
+ORG_TYPE_COUNTS_SQL = f"""
+SELECT org_type, count(*) AS n FROM {_BI_FACTS} WHERE org_type IS NOT NULL GROUP BY org_type"""
+
+ORG_TYPE_LOOKUP_SQL = f"""
+SELECT org, coalesce(arg_min(org_type, line_no * 1000000 + org_pos * 1000 + type_pos)
+                     FILTER (WHERE org_type IS NOT NULL), 'Other') AS org_type
+FROM {_BI_FACTS} GROUP BY org"""
+
+
+def _top(key: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY connections DESC, name) AS INTEGER) AS rank, name, connections
+FROM (SELECT {key} AS name, sum(weight)::BIGINT AS connections FROM ({EDGE_WEIGHTS_SQL}) GROUP BY {key})
+ORDER BY connections DESC, name LIMIT 5"""
+
+
+TOP_ORGS_SQL = _top("org")
+
+TOP_DIVISIONS_SQL = _top("division")
+
+EDGE_WIDTH_SQL = f"""
+WITH e AS ({EDGE_WEIGHTS_SQL}), m AS (SELECT greatest(max(weight) - 1, 1) AS d FROM e)
+SELECT division, org, weight, (100 + floor((1400 * (weight - 1) + d) / (2 * d))) / 100.0 AS width
+FROM e, m"""
+
+_TRI_FACTS = f"""(
+SELECT contact, division, unnest(fields) AS field
+FROM {sql.records()} WHERE contact IS NOT NULL AND division IS NOT NULL)"""
+
+TRIPARTITE_EDGES_SQL = f"""
+SELECT DISTINCT 'field_staff' AS layer, field AS src, contact AS dst FROM {_TRI_FACTS}
+UNION ALL
+SELECT DISTINCT 'staff_division' AS layer, contact AS src, division AS dst FROM {_TRI_FACTS}"""
+
+TOP_STAFF_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY connections DESC, name) AS INTEGER) AS rank, name, connections
+FROM (SELECT CASE WHEN layer = 'field_staff' THEN dst ELSE src END AS name, count(*) AS connections
+      FROM ({TRIPARTITE_EDGES_SQL}) GROUP BY 1)
+ORDER BY connections DESC, name LIMIT 5"""
+
+TOP_FIELDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY connections DESC, name) AS INTEGER) AS rank, name, connections
+FROM (SELECT src AS name, count(*) AS connections
+      FROM ({TRIPARTITE_EDGES_SQL}) WHERE layer = 'field_staff' GROUP BY 1)
+ORDER BY connections DESC, name LIMIT 5"""

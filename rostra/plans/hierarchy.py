@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rostra.functions.text import parse_amount
 from rostra.operators import hierarchy as h
 from rostra.operators import ingest
+from rostra.plans import duckdb_sql as sql
 from rostra.plans.records import DEFAULT_EXPORT, export_records
 
 
@@ -64,3 +65,25 @@ def contract_amount_rollup(
         ],
     )
     return out.select("depth", "division", "program", "amount_total", "n_rows")
+
+
+# DuckDB SQL stating what the rollups return, over the same tables.
+
+HIERARCHY_TREEMAP_SQL = f"""
+WITH x AS (
+  SELECT r.division, r.kinds[k.i + 1] AS kind, r.statuses[s.j + 1] AS status
+  FROM {sql.records()} r, range(len(r.kinds)) k(i), range(len(r.statuses)) s(j)
+  WHERE r.division IS NOT NULL)
+SELECT CAST(3 - grouping(division) - grouping(kind) - grouping(status) AS INTEGER) AS depth,
+       division, kind, status, count(*) AS n, count(*) / (SELECT count(*) FROM x) AS share
+FROM x GROUP BY ROLLUP (division, kind, status)"""
+
+CONTRACT_AMOUNT_ROLLUP_SQL = f"""
+WITH x AS (
+  SELECT r.division, r.programs[p.i + 1] AS program,
+         try_cast(regexp_replace(r.contract_amount, '[$,]', '', 'g') AS DECIMAL(38,6)) AS amount
+  FROM {sql.records()} r, range(len(r.programs)) p(i)
+  WHERE r.division IS NOT NULL)
+SELECT CAST(2 - grouping(division) - grouping(program) AS INTEGER) AS depth, division, program,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount_total, count(*) AS n_rows
+FROM x GROUP BY ROLLUP (division, program)"""

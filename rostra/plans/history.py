@@ -210,3 +210,29 @@ def latest_snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(values, ["export_id", "id"])
         .select(*MERGED_COLUMNS, "last_changed_upload_id")
     )
+
+
+def stream_snapshot_diff(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """Run the streaming upload diff over the upload log in ``base_dir``.
+
+    The upload table is read as a file stream; see
+    :mod:`rostra.streaming.snapshot_stream`. Returns one summary row per
+    upload that has a baseline.
+    """
+    from rostra.streaming.snapshot_stream import file_glob, run_stream
+
+    out = out_dir or storage.work_dir(spark, "stream_snapshot_diff")
+    uploads_path = file_glob(f"{base_dir.rstrip('/')}/uploads.parquet")
+    return run_stream(spark, uploads_path, tables.export_rows(spark, base_dir), out, max_files_per_trigger)
+
+
+# DuckDB SQL stating what run_stamp returns, over the same tables.
+
+RUN_STAMP_SQL = """
+SELECT upload_id,
+       strftime(timezone('UTC', landed_at), '%B %d, %Y at %H:%M UTC') AS long_stamp,
+       strftime(timezone('UTC', landed_at), '%Y-%m-%d') AS day,
+       left(revision, 7) AS short_revision
+FROM uploads"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rostra.functions.text import canonical_of, join_list, join_text, short_name, with_parsed
 from rostra.operators import ingest
 from rostra.operators.diff import TRACKED_COLUMNS
+from rostra.plans import duckdb_sql as sql
 from rostra.sources import storage, tables
 
 DEFAULT_EXPORT = 12
@@ -138,3 +139,30 @@ def staff_search(
 def preview(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT, n: int = 5) -> DataFrame:
     """The first ``n`` records of an export in file order."""
     return ingest.preview(export_records(spark, base_dir, export_id), n)
+
+
+# DuckDB SQL stating what some of the jobs above return, over the same tables.
+
+PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS rank, line_no, id, orgs, division, contact
+FROM {sql.records()} ORDER BY line_no LIMIT 5"""
+
+_HEAD = "split_part(contact, '@', 1)"
+
+SHORT_NAME_SQL = f"""
+SELECT contact,
+       CASE WHEN strpos({_HEAD}, ', ') > 0
+            THEN substring({_HEAD}, 1, strpos({_HEAD}, ', ') - 1) || ', '
+                 || substring(trim(substring({_HEAD}, strpos({_HEAD}, ', ') + 2), {sql.WS}), 1, 1) || '.'
+            ELSE trim({_HEAD}, {sql.WS}) END AS short_name
+FROM (SELECT DISTINCT contact FROM {sql.records()} WHERE contact IS NOT NULL)"""
+
+STAFF_SEARCH_SQL = f"""
+SELECT export_id, line_no, id, contact, division, orgs
+FROM {sql.records()} WHERE contact IS NOT NULL AND contains(lower(contact), 'okafor')"""
+
+EXPLODE_COLUMN_SQL = f"""
+SELECT r.export_id, r.line_no, r.id, r.fields[p.i + 1] AS item, CAST(p.i AS INTEGER) AS pos
+FROM {sql.records()} r, range(len(r.fields)) p(i)
+UNION ALL
+SELECT export_id, line_no, id, NULL AS item, NULL AS pos FROM {sql.records()} WHERE len(fields) = 0"""

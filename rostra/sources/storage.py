@@ -7,16 +7,24 @@ driver) sees the same files. Nothing here deletes data.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``). A ``local[...]`` session runs on one
+    machine, so when nothing is set it gets a fresh local folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "

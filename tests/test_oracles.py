@@ -1,0 +1,49 @@
+"""Every job with a DuckDB statement of its result matches it."""
+
+from __future__ import annotations
+
+import pytest
+
+from helpers import duck_rows, duck_with_tables, rows_of
+from rostra.plans import coverage, diffs, graphs, hierarchy, history, records
+
+CASES = {
+    "taxonomy_lookup": (coverage.taxonomy_lookup, coverage.TAXONOMY_LOOKUP_SQL),
+    "taxonomy_catalog": (coverage.taxonomy_catalog, coverage.TAXONOMY_CATALOG_SQL),
+    "field_counts": (coverage.field_counts, coverage.FIELD_COUNTS_SQL),
+    "coverage_treemap": (coverage.coverage_treemap, coverage.COVERAGE_TREEMAP_SQL),
+    "category_totals": (coverage.category_totals, coverage.CATEGORY_TOTALS_SQL),
+    "coverage_summary": (coverage.coverage_summary, coverage.COVERAGE_SUMMARY_SQL),
+    "coverage_by_export": (coverage.coverage_by_export, coverage.COVERAGE_BY_EXPORT_SQL),
+    "edge_weights": (graphs.edge_weights, graphs.EDGE_WEIGHTS_SQL),
+    "org_type_counts": (graphs.org_type_counts, graphs.ORG_TYPE_COUNTS_SQL),
+    "org_type_lookup": (graphs.org_type_lookup, graphs.ORG_TYPE_LOOKUP_SQL),
+    "top_orgs": (graphs.top_orgs, graphs.TOP_ORGS_SQL),
+    "top_divisions": (graphs.top_divisions, graphs.TOP_DIVISIONS_SQL),
+    "edge_width": (graphs.edge_width, graphs.EDGE_WIDTH_SQL),
+    "tripartite_edges": (graphs.tripartite_edges, graphs.TRIPARTITE_EDGES_SQL),
+    "top_staff": (graphs.top_staff, graphs.TOP_STAFF_SQL),
+    "top_fields": (graphs.top_fields, graphs.TOP_FIELDS_SQL),
+    "shared_ids": (diffs.shared_ids, diffs.SHARED_IDS_SQL),
+    "preview": (records.preview, records.PREVIEW_SQL),
+    "short_name": (records.short_names, records.SHORT_NAME_SQL),
+    "staff_search": (records.staff_search, records.STAFF_SEARCH_SQL),
+    "explode_column": (records.explode_column, records.EXPLODE_COLUMN_SQL),
+    "run_stamp": (history.run_stamp, history.RUN_STAMP_SQL),
+    "hierarchy_treemap": (hierarchy.hierarchy_treemap, hierarchy.HIERARCHY_TREEMAP_SQL),
+    "contract_amount_rollup": (hierarchy.contract_amount_rollup, hierarchy.CONTRACT_AMOUNT_ROLLUP_SQL),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return str(data_root / request.param)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql(spark, tables_dir, name):
+    job, sql = CASES[name]
+    got = rows_of(job(spark, tables_dir))
+    want = duck_rows(duck_with_tables(tables_dir), sql)
+    assert len(got) == len(want)
+    assert got == want
