@@ -60,6 +60,9 @@ _WS = sql_str(WHITESPACE)
 _MARKERS = ", ".join(sql_str(m) for m in NULL_MARKERS)
 _EMPTY = "CAST(array() AS array<string>)"
 _TRAILING_COMMA = sql_str(r"(?<=[\"'])\s*,\s*\]$")
+# A bracketed list whose every element is a double- or single-quoted string.
+_QUOTED_ITEM = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_STRING_LIST = sql_str(rf"^\[\s*(?:{_QUOTED_ITEM}\s*(?:,\s*{_QUOTED_ITEM}\s*)*,?\s*)?\]$")
 _QUOTE = sql_str("'")
 _DQUOTE = sql_str('"')
 _BRACKETS_AND_QUOTES = sql_str("[]'\"")
@@ -97,7 +100,7 @@ def id_sql(t: str) -> str:
 def json_sql(t: str) -> str:
     """The JSON array in a bracketed cell (either quote style), or null."""
     return (
-        f"(CASE WHEN startswith({t}, '[') AND endswith({t}, ']') "
+        f"(CASE WHEN startswith({t}, '[') AND endswith({t}, ']') AND {t} RLIKE {_STRING_LIST} "
         f"THEN from_json(regexp_replace({t}, {_TRAILING_COMMA}, ']'), 'array<string>') END)"
     )
 

@@ -6,7 +6,10 @@ task sorts one slice; each row's position inside its slice comes from
 ``monotonically_increasing_id`` (slice index in the upper bits, position in
 the lower 33) and the slice sizes, one number per slice, give the offsets.
 The result is deterministic when the sort key is a total order, or when rows
-that tie are identical.
+that tie are identical. The input and the numbered slices are each
+checkpointed once (to the session's checkpoint folder), so the sampling for
+the range bounds, the slice counts and the final join do not recompute the
+input, and a lost executor cannot renumber rows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostra.operators.common import broadcast_if_small
+from rostra.sources.storage import checkpoint_root
 
 _POS_BITS = 33
 
@@ -22,13 +26,16 @@ _POS_BITS = 33
 def global_sequence(df: DataFrame, order: list[Column | str], seq_col: str = "seq") -> DataFrame:
     """Add ``seq_col``: each row's 0-based position in ``order`` over all rows."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n_parts, *order)
+        df.checkpoint()
+        .repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_slice", F.shiftright("_mid", _POS_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -85,12 +85,21 @@ def bipartite_network(
     r = _records(spark, base_dir, export_id)
     edges = storage.materialize(spark, g.edge_weights(r), f"{out}/edge_weights")
     types = storage.materialize(spark, g.org_type_lookup(r), f"{out}/org_types")
-    storage.write_parquet(g.edge_width(edges), f"{out}/edges")
-    storage.write_parquet(g.edge_details(r), f"{out}/edge_details")
-    storage.write_parquet(g.top_orgs(edges), f"{out}/top_orgs")
-    storage.write_parquet(g.top_divisions(edges), f"{out}/top_divisions")
-    storage.write_parquet(g.org_type_counts(r), f"{out}/org_type_counts")
-    return storage.materialize(spark, g.bipartite_nodes(edges, types), f"{out}/nodes")
+    outcomes = storage.write_all(
+        spark,
+        {
+            f"{out}/edges": g.edge_width(edges),
+            f"{out}/edge_details": g.edge_details(r),
+            f"{out}/top_orgs": g.top_orgs(edges),
+            f"{out}/top_divisions": g.top_divisions(edges),
+            f"{out}/org_type_counts": g.org_type_counts(r),
+            f"{out}/nodes": g.bipartite_nodes(edges, types),
+        },
+    )
+    failed = [p for p, (status, _) in outcomes.items() if status != "ok"]
+    if failed:
+        raise RuntimeError(f"bipartite tables not written: {failed}")
+    return spark.read.parquet(f"{out}/nodes")
 
 
 # --------------------------------------------------------------- tripartite

@@ -90,17 +90,16 @@ def publish(
     if taxonomy_rows is not None:
         records = tax.enrich(records, tax.lookup(taxonomy_rows))
     records = storage.materialize(spark, records, f"{out_dir}/records")
+    planned: dict[str, DataFrame | None] = {}
     manifest = []
     for name, plan in _datasets(records, taxonomy_rows).items():
-        if plan is None:
-            manifest.append((name, "skipped", None))
-            continue
         try:
-            path = f"{out_dir}/datasets/{name}"
-            storage.write_parquet(plan(), path)
-            manifest.append((name, "ok", spark.read.parquet(path).count()))
+            planned[f"{out_dir}/datasets/{name}"] = None if plan is None else plan()
         except Exception:
             manifest.append((name, "failed", None))
+    outcomes = storage.write_all(spark, planned)
+    for path, (status, n_rows) in outcomes.items():
+        manifest.append((path.rsplit("/", 1)[1], status, n_rows))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

@@ -54,3 +54,30 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, **kw) -> DataFram
     """Write ``df`` and read it back, cutting its lineage at a shared table."""
     write_parquet(df, path, **kw)
     return spark.read.parquet(path)
+
+
+def write_all(
+    spark: SparkSession, tables: dict[str, "DataFrame | None"], max_workers: int = 4
+) -> dict[str, tuple[str, int | None]]:
+    """Write independent tables concurrently; report each one's outcome.
+
+    ``tables`` maps an output path to a DataFrame, or to None for a table
+    that is skipped. Spark runs jobs submitted from several threads side by
+    side, so small tables do not wait for each other. Returns, per path,
+    ``("ok", rows written)``, ``("skipped", None)`` or ``("failed", None)``;
+    one failing table does not stop the others.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        path, df = item
+        if df is None:
+            return path, ("skipped", None)
+        try:
+            write_parquet(df, path)
+            return path, ("ok", spark.read.parquet(path).count())
+        except Exception:
+            return path, ("failed", None)
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        return dict(pool.map(one, tables.items()))
