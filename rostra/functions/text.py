@@ -59,10 +59,10 @@ def sql_str(s: str) -> str:
 _WS = sql_str(WHITESPACE)
 _MARKERS = ", ".join(sql_str(m) for m in NULL_MARKERS)
 _EMPTY = "CAST(array() AS array<string>)"
-_TRAILING_COMMA = sql_str(r"(?<=[\"'])\s*,\s*\]$")
 # A bracketed list whose every element is a double- or single-quoted string.
 _QUOTED_ITEM = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _STRING_LIST = sql_str(rf"^\[\s*(?:{_QUOTED_ITEM}\s*(?:,\s*{_QUOTED_ITEM}\s*)*,?\s*)?\]$")
+_QUOTED_GROUP = sql_str(f"({_QUOTED_ITEM})")
 _QUOTE = sql_str("'")
 _DQUOTE = sql_str('"')
 _BRACKETS_AND_QUOTES = sql_str("[]'\"")
@@ -98,10 +98,21 @@ def id_sql(t: str) -> str:
 
 
 def json_sql(t: str) -> str:
-    """The JSON array in a bracketed cell (either quote style), or null."""
+    """The raw items of a bracketed list of quoted strings, or null.
+
+    The whole cell must be ``[`` + quoted strings (either quote style)
+    separated by commas + ``]``. Each item is taken from between its quotes;
+    an item holding a backslash escape is decoded by the JSON reader, which
+    accepts both quote styles.
+    """
+    decode = (
+        f"CASE WHEN contains(x, {sql_str(chr(92))}) "
+        f"THEN try_element_at(from_json(concat('[', x, ']'), 'array<string>'), 1) "
+        f"ELSE substring(x, 2, length(x) - 2) END"
+    )
     return (
         f"(CASE WHEN startswith({t}, '[') AND endswith({t}, ']') AND {t} RLIKE {_STRING_LIST} "
-        f"THEN from_json(regexp_replace({t}, {_TRAILING_COMMA}, ']'), 'array<string>') END)"
+        f"THEN transform(regexp_extract_all({t}, {_QUOTED_GROUP}, 1), x -> {decode}) END)"
     )
 
 
@@ -118,9 +129,16 @@ def list_sql(t: str, items: str) -> str:
 
 
 def key_sql(t: str, items: str) -> str:
+    """Comparison form as a struct with no null fields, for exact ``=``.
+
+    ``(true, sorted items, '')`` for a list-form cell and
+    ``(false, [], text)`` for any other text.
+    """
+    is_list = f"({_blank(t)} OR {items} IS NOT NULL)"
     return (
-        f"(CASE WHEN {_blank(t)} THEN 'L[]' WHEN {items} IS NOT NULL "
-        f"THEN concat('L', to_json(array_sort({items}))) ELSE concat('T', {t}) END)"
+        f"named_struct('l', {is_list}, "
+        f"'i', CASE WHEN {is_list} THEN sort_array(coalesce({items}, {_EMPTY})) ELSE {_EMPTY} END, "
+        f"'t', CASE WHEN {is_list} THEN '' ELSE {t} END)"
     )
 
 
@@ -139,7 +157,7 @@ def canonical_sql(t: str, items: str) -> str:
     is_list = f"({_blank(t)} OR {items} IS NOT NULL)"
     return (
         f"named_struct('is_list', {is_list}, "
-        f"'items', CASE WHEN {is_list} THEN array_sort(coalesce({items}, {_EMPTY})) END, "
+        f"'items', CASE WHEN {is_list} THEN sort_array(coalesce({items}, {_EMPTY})) END, "
         f"'text', CASE WHEN NOT {is_list} THEN {t} END)"
     )
 
@@ -231,7 +249,7 @@ def canonical_of(name: str) -> Column:
 
 
 def key_of(name: str) -> str:
-    """SQL text: the comparison form of a parsed cell as one string."""
+    """SQL text: the comparison key of a parsed cell (see :func:`key_sql`)."""
     return key_sql(*parsed_refs(name))
 
 
@@ -258,7 +276,7 @@ def canonical(c: str) -> Column:
 
 
 def canonical_key(c: str) -> Column:
-    """Comparison form of a raw cell flattened to one string."""
+    """Comparison key of a raw cell: equal exactly when the forms are equal."""
     t = clean_sql(_x(c))
     return F.expr(key_sql(t, items_sql(json_sql(t))))
 

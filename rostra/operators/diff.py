@@ -111,8 +111,10 @@ def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
         F.max(F.when(old, F.col("line_no"))).alias("old_last_line"),
         F.min(F.when(new, F.col("line_no"))).alias("new_first_line"),
         F.max(F.when(new, F.col("line_no"))).alias("new_last_line"),
-        F.max(F.when(old, F.col("cells"))).alias("old"),
-        F.max(F.when(new, F.col("cells"))).alias("new"),
+        # Every candidate in a group is an exact copy of one line (two
+        # different lines fail the dup check), so any of them will do.
+        F.first(F.when(old, F.col("cells")), ignorenulls=True).alias("old"),
+        F.first(F.when(new, F.col("cells")), ignorenulls=True).alias("new"),
     )
     return agg.select(
         "pair_id",

@@ -31,6 +31,9 @@ CELLS = [
     "[1, 2]",
     " Em spaced　",
     "Şahin, Ilse",
+    "['it\\'s', \"x\"]",
+    '["a\\"b", "c"]',
+    "['A', 'B',]",
 ]
 
 
