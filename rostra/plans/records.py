@@ -62,6 +62,11 @@ def export_validation(spark: SparkSession, base_dir: str, out_dir: str | None =
     return storage.materialize(spark, ingest.quarantine(labeled), f"{out}/quarantine")
 
 
+def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined lines per export and reason, as validation reports them."""
+    return ingest.quarantine_counts(ingest.label_lines(tables.export_rows(spark, base_dir)))
+
+
 def canonical_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comparison form of every tracked cell of every line."""
     raw = tables.export_rows(spark, base_dir)
@@ -166,3 +171,17 @@ SELECT r.export_id, r.line_no, r.id, r.fields[p.i + 1] AS item, CAST(p.i AS INTE
 FROM {sql.records()} r, range(len(r.fields)) p(i)
 UNION ALL
 SELECT export_id, line_no, id, NULL AS item, NULL AS pos FROM {sql.records()} WHERE len(fields) = 0"""
+
+EXPORT_VALIDATION_SQL = f"""
+WITH t AS (SELECT export_id, line_no, id, {sql.as_id('id')} AS i FROM export_rows),
+     c AS (SELECT *, row_number() OVER (PARTITION BY export_id, line_no) AS copy,
+                  count(DISTINCT line_no) OVER (PARTITION BY export_id, i) AS n_lines
+           FROM t),
+     q AS (SELECT export_id, line_no, id AS raw_id,
+                  CASE WHEN i IS NULL THEN 'null_id' WHEN copy > 1 THEN 'repeated_line'
+                       WHEN n_lines > 1 THEN 'duplicate_id' END AS reason
+           FROM c)
+SELECT * FROM q WHERE reason IS NOT NULL"""
+
+VALIDATION_COUNTS_SQL = f"""
+SELECT export_id, reason, count(*) AS n_lines FROM ({EXPORT_VALIDATION_SQL}) GROUP BY export_id, reason"""

@@ -26,6 +26,8 @@ CASES = {
     "top_fields": (graphs.top_fields, graphs.TOP_FIELDS_SQL),
     "shared_ids": (diffs.shared_ids, diffs.SHARED_IDS_SQL),
     "preview": (records.preview, records.PREVIEW_SQL),
+    "export_validation": (lambda spark, d: records.export_validation(spark, d, None), records.EXPORT_VALIDATION_SQL),
+    "validation_counts": (records.validation_counts, records.VALIDATION_COUNTS_SQL),
     "short_name": (records.short_names, records.SHORT_NAME_SQL),
     "staff_search": (records.staff_search, records.STAFF_SEARCH_SQL),
     "explode_column": (records.explode_column, records.EXPLODE_COLUMN_SQL),
