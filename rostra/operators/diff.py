@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostra.functions.text import clean_text, key_of, ref, render_sql_of, to_id, with_parsed
+from rostra.functions.text import key_sql, parsed_refs, render_sql, to_id, with_parsed
 from rostra.operators.common import broadcast_if_small, require_columns
 
 # Raw columns compared between snapshots, in reporting order.
@@ -78,12 +78,13 @@ def upload_pairs(uploads: DataFrame) -> DataFrame:
 def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """One aggregated row per ``(pair_id, id)`` with both sides' cells.
 
-    ``old``/``new`` are structs holding, per tracked column ``c``, the raw
-    cell ``c`` and its comparison key ``k_c`` (null when the ID is absent
-    from that side); ``dup`` marks an ID found on two line numbers of one
-    export. Keys are computed map-side, once per line, so after the shuffle
-    comparing two cells is a string comparison. Lines without a usable ID
-    are dropped.
+    ``old``/``new`` are structs holding, per tracked column ``c``, the
+    cleaned text ``t_c`` and the list-literal items ``i_c`` (null when the
+    text is not a list literal); the struct is null when the ID is absent
+    from that side. ``dup`` marks an ID found on two line numbers of one
+    export. Cells are cleaned and parsed map-side, once per line, so the
+    comparison and rendering after the shuffle work on parsed values. Lines
+    without a usable ID are dropped.
     """
     require_columns(raw, ["export_id", "line_no", "id"], "paired_sides")
     tracked = [c for c in TRACKED_COLUMNS if c in raw.columns]
@@ -96,14 +97,11 @@ def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("id").isNotNull()
     )
     keyed = with_parsed(keyed, {f"p_{c}": c for c in tracked})
-    lines = keyed.select(
-        "export_id",
-        "line_no",
-        "id",
-        F.struct(*[F.col(c) for c in tracked], *[F.expr(key_of(f"p_{c}")).alias(f"k_{c}") for c in tracked]).alias(
-            "cells"
-        ),
-    )
+    cells = []
+    for c in tracked:
+        t, items = parsed_refs(f"p_{c}")
+        cells += [F.expr(t).alias(f"t_{c}"), F.expr(items).alias(f"i_{c}")]
+    lines = keyed.select("export_id", "line_no", "id", F.struct(*cells).alias("cells"))
     tagged = lines.join(broadcast_if_small(sides), "export_id")
     old, new = F.col("is_old"), ~F.col("is_old")
     agg = tagged.groupBy("pair_id", "id").agg(
@@ -137,6 +135,10 @@ def _fail_on_dup(message: str):
     )
 
 
+def _side(side: str, c: str) -> tuple[str, str]:
+    return f"{side}.t_{c}", f"{side}.i_{c}"
+
+
 def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """Diff rows for every pair: one row per new, removed or changed ID.
 
@@ -150,7 +152,11 @@ def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     sided = paired_sides(raw, pairs)
     both = "(in_old AND in_new)"
     flagged = sided.select(
-        "*", *[F.expr(f"{both} AND old.k_{c} != new.k_{c}").alias(f"d_{c}") for c in tracked]
+        "*",
+        *[
+            F.expr(f"{both} AND {key_sql(*_side('old', c))} != {key_sql(*_side('new', c))}").alias(f"d_{c}")
+            for c in tracked
+        ],
     )
     any_change = " OR ".join(f"d_{c}" for c in tracked) or "false"
     change_type = F.expr(
@@ -163,8 +169,8 @@ def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
         )
     )
     entries = ", ".join(
-        f"CASE WHEN d_{c} THEN named_struct('field', '{c}', 'old', {render_sql_of(f'old.{ref(c)}')}, "
-        f"'new', {render_sql_of(f'new.{ref(c)}')}) END"
+        f"CASE WHEN d_{c} THEN named_struct('field', '{c}', 'old', {render_sql(*_side('old', c))}, "
+        f"'new', {render_sql(*_side('new', c))}) END"
         for c in tracked
     )
     changes = (
@@ -179,7 +185,7 @@ def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     def ident_side(side: str):
         if not ident:
             return none
-        return F.expr(f"CASE WHEN d_{IDENTITY_COLUMN} THEN {render_sql_of(f'{side}.{ref(IDENTITY_COLUMN)}')} END")
+        return F.expr(f"CASE WHEN d_{IDENTITY_COLUMN} THEN {render_sql(*_side(side, IDENTITY_COLUMN))} END")
 
     division = "division" in tracked
     return kept.select(
@@ -190,8 +196,8 @@ def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
         (F.col(f"d_{IDENTITY_COLUMN}") if ident else F.lit(False)).alias("is_collision"),
         ident_side("old").alias("org_old"),
         ident_side("new").alias("org_new"),
-        (clean_text("old.division") if division else none).alias("division_old"),
-        (clean_text("new.division") if division else none).alias("division_new"),
+        (F.col("old.t_division") if division else none).alias("division_old"),
+        (F.col("new.t_division") if division else none).alias("division_new"),
     )
 
 
