@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra.functions.stamps import day_stamp, long_stamp, short_revision
+from rostra.functions.text import to_id
 from rostra.operators import diff as d
 from rostra.operators import ingest
 from rostra.sources import storage, tables
@@ -228,6 +229,75 @@ def stream_snapshot_diff(
     return run_stream(spark, uploads_path, tables.export_rows(spark, base_dir), out, max_files_per_trigger)
 
 
+STATE_COLUMNS = ["id", "line_no", *d.TRACKED_COLUMNS, "last_changed_upload_id"]
+
+
+def apply_upload(
+    spark: SparkSession, export_rows: DataFrame, state: DataFrame | None, upload_id: int, export_id: int
+) -> DataFrame:
+    """The current table after merging one upload into ``state``.
+
+    ``state`` holds one row per current ID with the raw tracked cells it was
+    last written with (None before the first upload). The upload's export is
+    diffed against it under the snapshot-diff rules: new IDs are inserted,
+    IDs whose tracked values changed in comparison form are rewritten, IDs
+    the export lacks are deleted, and unchanged IDs keep their row. Applying
+    the same upload again finds no change and returns the same table.
+    """
+    tracked = d.TRACKED_COLUMNS
+    new_lines = export_rows.where(F.col("export_id") == F.lit(export_id)).select(
+        "export_id", "line_no", "id", *tracked
+    )
+    if state is None:
+        state = spark.createDataFrame([], ", ".join(
+            ["id bigint", "line_no bigint", *[f"{c} string" for c in tracked], "last_changed_upload_id bigint"]
+        ))
+    old_lines = state.select(
+        F.lit(-1).cast("bigint").alias("export_id"), "line_no", F.col("id").cast("string").alias("id"), *tracked
+    )
+    pairs = d.pair_table(spark, [(upload_id, -1, export_id)])
+    diff = d.diff_pairs(old_lines.unionByName(new_lines), pairs)
+    touched = diff.where(F.col("change_type").isin("new", "changed")).select("id")
+    typed = new_lines.select(to_id("id").alias("id"), "line_no", *tracked).where(F.col("id").isNotNull())
+    present = typed.select("id").distinct()
+    kept = state.join(present, "id", "left_semi").join(touched, "id", "left_anti")
+    written = (
+        typed.dropDuplicates(["id"])
+        .join(touched, "id", "left_semi")
+        .withColumn("last_changed_upload_id", F.lit(upload_id).cast("bigint"))
+    )
+    return kept.select(*STATE_COLUMNS).unionByName(written.select(*STATE_COLUMNS))
+
+
+def current_records(state: DataFrame) -> DataFrame:
+    """A merge state as typed record values."""
+    typed = ingest.clean_records(
+        state.select(F.lit(0).cast("bigint").alias("export_id"), "line_no", F.col("id").cast("string").alias("id"),
+                     *d.TRACKED_COLUMNS)
+    )
+    return typed.join(state.select("id", "last_changed_upload_id"), "id").select(*MERGED_COLUMNS, "last_changed_upload_id")
+
+
+def replay_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge every upload in landing order, writing each state as a table.
+
+    State ``<out_dir>/state/upload=<id>`` is the current table after that
+    upload; each merge reads the previous state back, so lineage never grows
+    past one upload. Returns the final current table.
+    """
+    out = out_dir or storage.work_dir(spark, "replay_uploads")
+    raw = tables.export_rows(spark, base_dir)
+    order = tables.uploads(spark, base_dir).select("upload_id", "export_id", "landed_at").orderBy("landed_at", "upload_id")
+    state = None
+    for u in order.collect():
+        state = storage.materialize(
+            spark, apply_upload(spark, raw, state, u.upload_id, u.export_id), f"{out}/state/upload={u.upload_id}"
+        )
+    if state is None:
+        return spark.createDataFrame([], "id bigint").select("id")
+    return current_records(state)
+
+
 # DuckDB SQL stating what run_stamp returns, over the same tables.
 
 RUN_STAMP_SQL = """

@@ -127,3 +127,14 @@ def test_report_manifest_and_missing_taxonomy(spark, sf001, out_dir):
     bare = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     m2 = {r.dataset: r.status for r in report.report_publish(spark, sf001, taxonomy_dir=bare).collect()}
     assert m2["coverage"] == "skipped" and m2["tripartite_nodes"] == "skipped" and m2["top_orgs"] == "ok"
+
+
+def test_upload_by_upload_merge_matches_the_one_pass_table(spark, data_root, out_dir):
+    path = str(data_root / "sf0.001")
+    one_pass = history.latest_snapshot_merge(spark, path)
+    replayed = history.replay_uploads(spark, path, out_dir)
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, replayed.collect()))
+    # Applying the last upload again changes nothing.
+    last = spark.read.parquet(f"{out_dir}/state/upload=1013")
+    again = history.apply_upload(spark, spark.read.parquet(f"{path}/export_rows.parquet"), last, 1013, 12)
+    assert again.exceptAll(last).count() == 0 and last.exceptAll(again).count() == 0
