@@ -260,16 +260,18 @@ def tripartite_facts(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
 def tripartite_edges(facts: DataFrame) -> DataFrame:
     """Distinct field–staff and staff–division links, with first-seen order.
 
-    ``first_line``/``first_pos`` locate the first fact row of each edge.
+    Both layers come from one pass over the facts: each fact row yields its
+    field–staff and its staff–division pair, and one aggregation keeps the
+    distinct pairs with ``first_line``/``first_pos``, the first fact row of
+    each edge.
     """
-    first = F.min(F.struct("line_no", "pos")).alias("_first")
-    fs = facts.groupBy("field", "contact").agg(first).select(
-        F.lit("field_staff").alias("layer"), F.col("field").alias("src"), F.col("contact").alias("dst"), "_first"
-    )
-    sd = facts.groupBy("contact", "division").agg(first).select(
-        F.lit("staff_division").alias("layer"), F.col("contact").alias("src"), F.col("division").alias("dst"), "_first"
+    pos = F.struct("line_no", "pos")
+    both = F.array(
+        F.struct(F.lit("field_staff").alias("layer"), F.col("field").alias("src"), F.col("contact").alias("dst"), pos.alias("at")),
+        F.struct(F.lit("staff_division").alias("layer"), F.col("contact").alias("src"), F.col("division").alias("dst"), pos.alias("at")),
     )
-    return fs.unionByName(sd).select(
+    pairs = facts.select(F.explode(both).alias("e")).select("e.*")
+    return pairs.groupBy("layer", "src", "dst").agg(F.min("at").alias("_first")).select(
         "layer", "src", "dst", F.col("_first.line_no").alias("first_line"), F.col("_first.pos").alias("first_pos")
     )
 
