@@ -149,3 +149,28 @@ def diff_json_scan(
 SHARED_IDS_SQL = f"""
 SELECT DISTINCT a.id FROM {sql.records("export_id = 11")} a
 JOIN {sql.records("export_id = 12")} b ON a.id = b.id"""
+
+
+def new_ids(spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW) -> DataFrame:
+    """Distinct IDs found only in the new export."""
+    return diff_rows(spark, base_dir, old, new).where(F.col("change_type") == "new").select("id")
+
+
+def removed_ids(spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW) -> DataFrame:
+    """Distinct IDs found only in the old export."""
+    return diff_rows(spark, base_dir, old, new).where(F.col("change_type") == "removed").select("id")
+
+
+def field_changes(spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW) -> DataFrame:
+    """One flat row per changed tracked field of a shared ID."""
+    return diff_rows(spark, base_dir, old, new).select("id", F.inline("changes")).select("id", "field", "old", "new")
+
+
+def collision_warnings(spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW) -> DataFrame:
+    """Shared IDs whose organization changed: possible ID reuse."""
+    return id_warnings(spark, base_dir, old, new).where(F.col("kind") == "collision")
+
+
+def orphan_warnings(spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW) -> DataFrame:
+    """Removed IDs: deleted partnerships, or IDs that were reassigned."""
+    return id_warnings(spark, base_dir, old, new).where(F.col("kind") == "orphan")
