@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rostra.functions.text import join_list, join_text
 from rostra.operators.common import broadcast_if_small
 from rostra.operators.ordering import global_sequence, sequence_within
-from rostra.operators.taxonomy import UNCATEGORIZED, lookup_map
+from rostra.operators.taxonomy import UNCATEGORIZED
 
 DIVISION = "division"
 ORGANIZATION = "organization"
@@ -238,22 +238,25 @@ def tripartite_facts(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
 
     Each field carries its own taxonomy category, or ``Uncategorized``;
     ``first_category`` is the category of the line's first field, which is
-    the first entry of the line's category list.
+    the first entry of the line's category list. Categories come from joins
+    with the lookup, broadcast when its size is proven small.
     """
-    tax = F.col("_tax")
-    base = records.where(F.col("contact").isNotNull() & F.col("division").isNotNull()).withColumn(
-        "_tax", lookup_map(lookup_df)
-    )
-    first = F.coalesce(F.try_element_at(tax, F.col("fields")[0]), F.lit(UNCATEGORIZED))
-    exploded = base.select(
-        "export_id", "line_no", "contact", "division", "_tax",
-        F.when(F.size("fields") > 0, first).alias("first_category"),
+    lookup = broadcast_if_small(lookup_df.select("field", "category"))
+    first = lookup.select(F.col("field").alias("first_field"), F.col("category").alias("_first_cat"))
+    exploded = records.where(F.col("contact").isNotNull() & F.col("division").isNotNull()).select(
+        "export_id", "line_no", "contact", "division",
+        F.col("fields")[0].alias("first_field"),
         F.posexplode("fields").alias("pos", "field"),
     )
-    return exploded.select(
-        "export_id", "line_no", "contact", "division", "field", "pos",
-        F.coalesce(F.try_element_at(tax, F.col("field")), F.lit(UNCATEGORIZED)).alias("category"),
-        "first_category",
+    unknown = F.lit(UNCATEGORIZED)
+    return (
+        exploded.join(lookup, "field", "left")
+        .join(first, "first_field", "left")
+        .select(
+            "export_id", "line_no", "contact", "division", "field", "pos",
+            F.coalesce("category", unknown).alias("category"),
+            F.coalesce("_first_cat", unknown).alias("first_category"),
+        )
     )
 
 

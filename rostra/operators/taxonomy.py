@@ -100,13 +100,26 @@ def enrich(records: DataFrame, lookup_df: DataFrame, strategy: str = "auto") ->
 def uncategorized(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
     """Records with at least one field the lookup does not know.
 
-    ``unknown_fields`` keeps those items in order, with repeats.
+    ``unknown_fields`` keeps those items in order, with repeats. A small
+    lookup is shipped as one map value; a large one is anti-joined against
+    the exploded fields, and the unknown items are regrouped per line.
     """
-    known = F.col("_tax")
-    unknown = F.filter("fields", lambda f: ~F.map_contains_key(known, f))
-    return (
-        records.withColumn("_tax", lookup_map(lookup_df))
-        .withColumn("unknown_fields", unknown)
-        .where(F.size("unknown_fields") > 0)
-        .select("export_id", "line_no", "id", "unknown_fields")
+    if fits_in_map(lookup_df):
+        known = F.col("_tax")
+        unknown = F.filter("fields", lambda f: ~F.map_contains_key(known, f))
+        return (
+            records.withColumn("_tax", lookup_map(lookup_df))
+            .withColumn("unknown_fields", unknown)
+            .where(F.size("unknown_fields") > 0)
+            .select("export_id", "line_no", "id", "unknown_fields")
+        )
+    # Copies of a line agree in export_id and line_no: work per distinct line.
+    keyed = records.select("export_id", "line_no", "fields").dropDuplicates(["export_id", "line_no"])
+    items = keyed.select("export_id", "line_no", F.posexplode("fields").alias("pos", "field"))
+    missing = items.join(lookup_df.select("field"), "field", "left_anti")
+    per_line = missing.groupBy("export_id", "line_no").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "field"))).alias("_u")
+    )
+    return records.join(per_line, ["export_id", "line_no"]).select(
+        "export_id", "line_no", "id", F.transform("_u", lambda s: s["field"]).alias("unknown_fields")
     )

@@ -61,3 +61,15 @@ def test_count_labels(spark):
     c = spark.createDataFrame([(1, "A", "a", 1), (2, "B", "b", 5), (3, "B", "c", 0)], "line_no bigint, category string, field string, n_mentions bigint")
     got = {r.category: r.label for r in cov.count_labels(c).collect()}
     assert got == {"A": "1 partnership", "B": "5 partnerships · 1 gap", None: "2/3"}
+
+
+def test_unknown_fields_same_for_small_and_large_lookups(spark, monkeypatch):
+    t = spark.createDataFrame([(2, "C1", "f1"), (3, "C2", "f2")], TAX)
+    r = spark.createDataFrame(
+        [(12, 1, 1, ["x", "f1", "x", "y"]), (12, 1, 1, ["x", "f1", "x", "y"]), (12, 2, 2, ["f2"]), (12, 3, 3, [])],
+        "export_id bigint, line_no bigint, id bigint, fields array<string>",
+    )
+    small = sorted((x.line_no, x.unknown_fields) for x in tax.uncategorized(r, tax.lookup(t)).collect())
+    monkeypatch.setattr(tax, "fits_in_map", lambda *a, **k: False)
+    large = sorted((x.line_no, x.unknown_fields) for x in tax.uncategorized(r, tax.lookup(t)).collect())
+    assert small == large == [(1, ["x", "x", "y"]), (1, ["x", "x", "y"])]

@@ -118,3 +118,13 @@ def test_ordinals_dense_per_layer(spark, sf001):
     for graph in ["tripartite", "bipartite"]:
         nums = sorted(int(r.edge_id[1:]) for r in ids.where(f"graph = '{graph}'").collect())
         assert nums == list(range(len(nums)))
+
+
+def test_field_takes_its_own_category_and_first_seen_is_kept(spark):
+    lookup = spark.createDataFrame([("f1", "c1"), ("f2", "c2")], "field string, category string")
+    r = spark.createDataFrame(
+        [(12, 1, "s", "d", ["f1", "f2"]), (12, 2, "s", "d", ["f2", "zz"])],
+        "export_id bigint, line_no bigint, contact string, division string, fields array<string>",
+    )
+    cats = {x.field: (x.category, x.first_seen_category) for x in g.field_category(g.tripartite_facts(r, lookup)).collect()}
+    assert cats == {"f1": ("c1", "c1"), "f2": ("c2", "c1"), "zz": ("Uncategorized", "c2")}
