@@ -248,11 +248,6 @@ def canonical_of(name: str) -> Column:
     return F.expr(canonical_sql(*parsed_refs(name)))
 
 
-def key_of(name: str) -> str:
-    """SQL text: the comparison key of a parsed cell (see :func:`key_sql`)."""
-    return key_sql(*parsed_refs(name))
-
-
 def render_of(name: str) -> str:
     """SQL text: how a diff shows one side of a changed, parsed cell.
 
@@ -263,12 +258,6 @@ def render_of(name: str) -> str:
     return render_sql(*parsed_refs(name))
 
 
-def render_sql_of(x: str) -> str:
-    """SQL text: :func:`render_of` for raw SQL text ``x``, parsing it inline."""
-    t = clean_sql(x)
-    return render_sql(t, items_sql(json_sql(t)))
-
-
 def canonical(c: str) -> Column:
     """Comparison form of a raw cell (see :func:`canonical_of`)."""
     t = clean_sql(_x(c))

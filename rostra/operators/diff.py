@@ -37,10 +37,6 @@ IDENTITY_COLUMN = "org_name"
 CHANGE_TYPE = "array<struct<field:string,old:string,new:string>>"
 
 
-class DuplicateIdError(RuntimeError):
-    """An ID sits on two different lines of one export."""
-
-
 def pair_table(spark: SparkSession, pairs: list[tuple[int, int | None, int]]) -> DataFrame:
     """``(pair_id, old_export, new_export)`` rows from literal pairs."""
     return spark.createDataFrame(pairs, "pair_id bigint, old_export bigint, new_export bigint")

@@ -25,14 +25,6 @@ MANIFEST_SCHEMA = "dataset string, status string, n_rows bigint"
 
 COVERAGE_DATASETS = ["coverage", "coverage_tree", "category_totals", "coverage_summary"]
 TRIPARTITE_DATASETS = ["tripartite_nodes", "tripartite_edges", "adjacency"]
-BIPARTITE_DATASETS = [
-    "bipartite_nodes",
-    "bipartite_edges",
-    "edge_details",
-    "top_orgs",
-    "top_divisions",
-    "org_type_counts",
-]
 
 
 def latest_export_id(uploads: DataFrame) -> int | None:

@@ -51,8 +51,6 @@ TAXONOMY_HEADERS = [
     ("Description", "description"),
 ]
 
-RAW_EXPORT_COLUMNS = [name for _, name in EXPORT_HEADERS]
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<base_dir>/<name>.parquet``."""
@@ -81,13 +79,15 @@ def read_csv_export(
     path: str,
     export_id: int | None = None,
     multi_line: bool = True,
+    first_line: int = 1,
 ) -> DataFrame:
     """Read a headed CSV export as all-text columns named like ``export_rows``.
 
     Only ``.csv`` files (any case) are accepted, and a missing file is an
-    error. Headers are normalized first; known export headers are renamed to
-    the raw table's column names and unknown ones are kept as they are.
-    ``line_no`` numbers the data lines from 1 in file order, which holds
+    error. Headers are normalized first; known headers (matched ignoring
+    case) are renamed to the raw table's column names and unknown ones are
+    kept as they are. ``line_no`` numbers the data lines from ``first_line``
+    in file order, which holds
     because a multi-line CSV file is read by a single task; with
     ``multi_line=False`` large files split across tasks and ``line_no`` is
     then ordered but not dense.
@@ -103,10 +103,19 @@ def read_csv_export(
         .option("inferSchema", False)
         .csv(path)
     )
-    rename = {normalize_header(h): name for h, name in EXPORT_HEADERS + TAXONOMY_HEADERS}
-    names = [rename.get(normalize_header(c), normalize_header(c)) for c in df.columns]
+    rename = {normalize_header(h).lower(): name for h, name in EXPORT_HEADERS + TAXONOMY_HEADERS}
+    names = [rename.get(normalize_header(c).lower(), normalize_header(c)) for c in df.columns]
     df = df.toDF(*names)
-    df = df.withColumn("line_no", F.monotonically_increasing_id() + 1)
+    df = df.withColumn("line_no", F.monotonically_increasing_id() + first_line)
     if export_id is not None:
         df = df.withColumn("export_id", F.lit(export_id).cast("bigint"))
     return df
+
+
+def read_csv_taxonomy(spark: SparkSession, path: str) -> DataFrame:
+    """Read the taxonomy sheet exported as CSV into the ``taxonomy_rows`` shape.
+
+    Lines are numbered as in the sheet: the header is line 1, so the first
+    entry is line 2.
+    """
+    return read_csv_export(spark, path, first_line=2)

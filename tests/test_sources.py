@@ -34,3 +34,22 @@ def test_csv_suffix_and_missing_file(spark, tmp_path):
         tables.read_csv_export(spark, str(tmp_path / "export.xlsx"))
     with pytest.raises(FileNotFoundError):
         tables.read_csv_export(spark, str(tmp_path / "missing.CSV"))
+
+
+def test_taxonomy_csv(spark, tmp_path):
+    from rostra.operators import taxonomy as tax
+
+    # A made-up taxonomy sheet with a stray unnamed column and a blank line.
+    path = tmp_path / "taxonomy.csv"
+    path.write_text(
+        "1st Level (Science Category),2nd Level (Science Field),Description,\r\n"
+        "Hydrology,Snowpack ,About snow,\r\n"
+        " Ecology,Fish Passage,About fish,3\r\n"
+        ",,,\r\n",
+        encoding="utf-8",
+    )
+    rows = tables.read_csv_taxonomy(spark, str(path))
+    assert [tuple(r) for r in tax.catalog(rows).orderBy("line_no").collect()] == [
+        (2, "Hydrology", "Snowpack"),
+        (3, "Ecology", "Fish Passage"),
+    ]
