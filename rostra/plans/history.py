@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rostra.functions.stamps import day_stamp, long_stamp, short_revision
 from rostra.functions.text import to_id
+from rostra.operators import changelog
 from rostra.operators import diff as d
 from rostra.operators import ingest
 from rostra.sources import storage, tables
@@ -124,44 +125,7 @@ def changelog_entry(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = out_dir or storage.work_dir(spark, "changelog_entry")
     ups, pairs, diff = _upload_diff(spark, base_dir)
     based = pairs.where(F.col("old_export").isNotNull())
-    s = d.summary(diff, based)
-    parts = F.array_compact(
-        F.array(
-            F.when(F.col("n_new") > 0, F.format_string("+%d new", F.col("n_new"))),
-            F.when(F.col("n_removed") > 0, F.format_string("-%d removed", F.col("n_removed"))),
-            F.when(F.col("n_updated") > 0, F.format_string("~%d updated", F.col("n_updated"))),
-        )
-    )
-    body = F.when(F.size(parts) > 0, F.array_join(parts, ", ")).otherwise(F.lit("no changes"))
-    labels = F.array_compact(
-        F.array(
-            F.lit("data-update"),
-            F.when(F.col("n_new") > 0, F.lit("new-partnerships")),
-            F.when(F.col("n_removed") > 0, F.lit("removed-partnerships")),
-            F.when(F.col("n_updated") > 0, F.lit("updated-partnerships")),
-            F.when(F.col("n_collisions") > 0, F.lit("needs-review")),
-        )
-    )
-    entries = (
-        s.where(~F.col("is_empty") | F.col("has_warnings"))
-        .join(ups.select(F.col("upload_id").alias("pair_id"), "export_id", "landed_at", "revision"), "pair_id")
-        .select(
-            F.col("pair_id").alias("upload_id"),
-            "export_id",
-            F.concat(
-                F.lit("Data update "),
-                day_stamp("landed_at"),
-                F.lit(" — "),
-                body,
-                F.when(F.col("n_collisions") > 0, F.lit("!")).otherwise(F.lit("")),
-            ).alias("title"),
-            labels.alias("labels"),
-            "n_new",
-            "n_removed",
-            "n_updated",
-            short_revision("revision").alias("short_revision"),
-        )
-    )
+    entries = changelog.entries(d.summary(diff, based), ups)
     storage.write_parquet(entries, f"{out}/changelog", partition_by=["upload_id"], dynamic=True)
     return spark.read.parquet(f"{out}/changelog").select(
         "upload_id", "export_id", "title", "labels", "n_new", "n_removed", "n_updated", "short_revision"

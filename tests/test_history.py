@@ -138,3 +138,35 @@ def test_upload_by_upload_merge_matches_the_one_pass_table(spark, data_root, out
     last = spark.read.parquet(f"{out_dir}/state/upload=1013")
     again = history.apply_upload(spark, spark.read.parquet(f"{path}/export_rows.parquet"), last, 1013, 12)
     assert again.exceptAll(last).count() == 0 and last.exceptAll(again).count() == 0
+
+
+def test_changelog_titles_and_labels(spark):
+    import datetime
+
+    from rostra.operators import changelog
+
+    # Made-up diff summaries for four uploads.
+    summary = spark.createDataFrame(
+        [
+            (1, 2, 1, 1, 0, False, True),
+            (2, 0, 0, 1, 1, False, True),
+            (3, 0, 1, 0, 0, False, True),
+            (4, 0, 0, 0, 0, True, False),
+        ],
+        "pair_id bigint, n_new bigint, n_removed bigint, n_updated bigint, n_collisions bigint, "
+        "is_empty boolean, has_warnings boolean",
+    )
+    ts = datetime.datetime(2026, 4, 29, 12, 0)
+    ups = spark.createDataFrame(
+        [(i, 10 + i, ts, "abcdef0123456789") for i in range(1, 5)],
+        "upload_id bigint, export_id bigint, landed_at timestamp, revision string",
+    )
+    got = {r.upload_id: (r.title, r.labels, r.short_revision) for r in changelog.entries(summary, ups).collect()}
+    assert got[1] == (
+        "Data update 2026-04-29 — +2 new, -1 removed, ~1 updated",
+        ["data-update", "new-partnerships", "removed-partnerships", "updated-partnerships"],
+        "abcdef0",
+    )
+    assert got[2][0].endswith("~1 updated!") and got[2][1][-1] == "needs-review"
+    assert "needs-review" not in got[3][1]
+    assert 4 not in got
