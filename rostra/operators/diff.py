@@ -38,8 +38,14 @@ CHANGE_TYPE = "array<struct<field:string,old:string,new:string>>"
 
 
 def pair_table(spark: SparkSession, pairs: list[tuple[int, int | None, int]]) -> DataFrame:
-    """``(pair_id, old_export, new_export)`` rows from literal pairs."""
-    return spark.createDataFrame(pairs, "pair_id bigint, old_export bigint, new_export bigint")
+    """``(pair_id, old_export, new_export)`` rows from literal pairs, as an inline table."""
+    def lit(v):
+        return "CAST(NULL AS BIGINT)" if v is None else f"CAST({int(v)} AS BIGINT)"
+
+    rows = ", ".join(f"({lit(p)}, {lit(o)}, {lit(n)})" for p, o, n in pairs)
+    if not rows:
+        return spark.createDataFrame([], "pair_id bigint, old_export bigint, new_export bigint")
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS pairs(pair_id, old_export, new_export)")
 
 
 def consecutive_pairs(raw: DataFrame) -> DataFrame:
