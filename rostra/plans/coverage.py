@@ -119,3 +119,42 @@ WITH c AS {sql.catalog()},
 SELECT e.export_id, c.line_no, c.category, c.field, coalesce(n.n, 0)::BIGINT AS n_mentions,
        coalesce(n.n, 0) = 0 AS is_gap
 FROM e CROSS JOIN c LEFT JOIN n ON n.export_id = e.export_id AND n.field = c.field"""
+
+GAP_WEIGHTS_SQL = f"""
+WITH c AS ({COVERAGE_TREEMAP_SQL}),
+     m AS (SELECT coalesce(avg(n_mentions) FILTER (WHERE n_mentions > 0), 0) AS m FROM c),
+     mc AS (SELECT category, coalesce(avg(n_mentions) FILTER (WHERE n_mentions > 0), 0) AS m FROM c GROUP BY category),
+     w AS (
+       SELECT c.line_no, c.category, c.field,
+              CASE WHEN n_mentions > 0 THEN n_mentions::DOUBLE ELSE greatest(1.0, 0.18 * m.m) END AS weight,
+              CASE WHEN n_mentions > 0 THEN n_mentions::DOUBLE ELSE greatest(1.0, 0.18 * mc.m) END AS weight_in_category
+       FROM c CROSS JOIN m JOIN mc USING (category))
+SELECT line_no, category, field, weight, weight_in_category,
+       sum(weight) OVER (PARTITION BY category) AS category_weight
+FROM w"""
+
+COVERAGE_INTENSITY_SQL = f"""
+WITH c AS ({COVERAGE_TREEMAP_SQL}),
+     t AS (SELECT *, sum(n_mentions) OVER (PARTITION BY category) AS total FROM c)
+SELECT line_no, category,
+       CASE WHEN n_mentions > 0 THEN n_mentions / greatest(1, max(n_mentions) OVER ()) END AS field_intensity,
+       0.55 + 0.45 * total / greatest(1, max(total) OVER ()) AS category_intensity
+FROM t"""
+
+COVERAGE_RANK_SQL = f"""
+WITH w AS ({GAP_WEIGHTS_SQL}),
+     cats AS (SELECT category, any_value(category_weight) AS cw, min(line_no) AS first_line FROM w GROUP BY category),
+     cr AS (SELECT category, row_number() OVER (ORDER BY cw DESC, first_line) AS category_rank FROM cats)
+SELECT w.line_no, w.category, CAST(cr.category_rank AS INTEGER) AS category_rank,
+       CAST(row_number() OVER (PARTITION BY w.category ORDER BY w.weight DESC, w.line_no) AS INTEGER) AS field_rank
+FROM w JOIN cr USING (category)"""
+
+COUNT_LABELS_SQL = f"""
+WITH t AS ({CATEGORY_TOTALS_SQL}), s AS ({COVERAGE_SUMMARY_SQL})
+SELECT category,
+       total || ' partnership' || CASE WHEN total <> 1 THEN 's' ELSE '' END
+       || CASE WHEN n_gaps > 0 THEN ' · ' || n_gaps || ' gap' || CASE WHEN n_gaps <> 1 THEN 's' ELSE '' END ELSE '' END
+       AS label
+FROM t
+UNION ALL
+SELECT NULL, n_covered || '/' || n_entries FROM s"""

@@ -234,3 +234,98 @@ SELECT CAST(row_number() OVER (ORDER BY connections DESC, name) AS INTEGER) AS r
 FROM (SELECT src AS name, count(*) AS connections
       FROM ({TRIPARTITE_EDGES_SQL}) WHERE layer = 'field_staff' GROUP BY 1)
 ORDER BY connections DESC, name LIMIT 5"""
+
+EDGE_INDEX_SQL = f"""
+WITH e AS ({EDGE_WEIGHTS_SQL})
+SELECT 'division' AS a_type, division AS a, 'organization' AS b_type, org AS b, weight FROM e
+UNION ALL
+SELECT 'organization', org, 'division', division, weight FROM e"""
+
+PARTNER_TABLE_SQL = f"""
+SELECT i.a_type AS node_type, i.a AS name, i.b_type AS partner_type, i.b AS partner,
+       CASE WHEN i.b_type = 'organization' THEN t.org_type END AS partner_org_type, i.weight
+FROM ({EDGE_INDEX_SQL}) i LEFT JOIN ({ORG_TYPE_LOOKUP_SQL}) t ON i.b = t.org"""
+
+_DEGREES = f"""(
+SELECT 'division' AS node_type, division AS name, sum(weight)::BIGINT AS degree FROM ({EDGE_WEIGHTS_SQL}) GROUP BY division
+UNION ALL
+SELECT 'organization', org, sum(weight)::BIGINT FROM ({EDGE_WEIGHTS_SQL}) GROUP BY org)"""
+
+DOMINANT_DIVISION_SQL = f"""
+SELECT n.node_type, n.name, n.degree,
+       CASE WHEN n.node_type = 'organization' THEN
+         (SELECT division FROM ({EDGE_WEIGHTS_SQL}) e WHERE e.org = n.name ORDER BY weight DESC, division LIMIT 1)
+       END AS dominant_division
+FROM {_DEGREES} n"""
+
+BIPARTITE_NODES_SQL = f"""
+WITH n AS {_DEGREES}, m AS (SELECT max(degree) AS top FROM n)
+SELECT n.node_type, n.name, CASE WHEN n.node_type = 'organization' THEN t.org_type END AS org_type, n.degree,
+       CAST(CASE WHEN m.top <= 1 THEN 8 ELSE 8 + floor(20 * (n.degree - 1) / (m.top - 1)) END AS INTEGER) AS size
+FROM n CROSS JOIN m LEFT JOIN ({ORG_TYPE_LOOKUP_SQL}) t ON n.node_type = 'organization' AND n.name = t.org"""
+
+_TRI_FACTS_POS = f"""(
+SELECT r.line_no, r.contact, r.division, r.fields[p.i + 1] AS field, p.i AS pos, r.fields[1] AS first_field
+FROM {sql.records()} r, range(len(r.fields)) p(i)
+WHERE r.contact IS NOT NULL AND r.division IS NOT NULL)"""
+
+FIELD_CATEGORY_SQL = f"""
+WITH f AS {_TRI_FACTS_POS}, l AS {sql.lookup()}
+SELECT f.field, coalesce(any_value(l.category), 'Uncategorized') AS category,
+       arg_min(coalesce(lf.category, 'Uncategorized'), f.line_no) AS first_seen_category
+FROM f LEFT JOIN l ON f.field = l.field LEFT JOIN l lf ON f.first_field = lf.field
+GROUP BY f.field"""
+
+FIELDS_BY_CATEGORY_SQL = f"""
+SELECT category, list_sort(list(field)) AS fields
+FROM ({FIELD_CATEGORY_SQL}) GROUP BY category"""
+
+TRIPARTITE_NODES_SQL = f"""
+WITH e AS ({TRIPARTITE_EDGES_SQL}),
+     ends AS (
+       SELECT CASE WHEN layer = 'field_staff' THEN 'field' ELSE 'staff' END AS node_type, src AS name FROM e
+       UNION ALL
+       SELECT CASE WHEN layer = 'field_staff' THEN 'staff' ELSE 'division' END, dst FROM e)
+SELECT ends.node_type, ends.name, CASE WHEN ends.node_type = 'field' THEN c.category END AS category,
+       count(*) AS degree
+FROM ends LEFT JOIN ({FIELD_CATEGORY_SQL}) c ON ends.node_type = 'field' AND ends.name = c.field
+GROUP BY ALL"""
+
+EDGE_DETAILS_SQL = f"""
+SELECT division, org,
+       row_number() OVER (PARTITION BY division, org ORDER BY line_no, org_pos, type_pos) - 1 AS seq,
+       line_no, contact, programs, status, fields
+FROM (
+  SELECT f.*, coalesce(r.contact, '') AS contact,
+         array_to_string(r.programs, ', ') AS programs,
+         array_to_string(r.statuses, ', ') AS status,
+         array_to_string(r.fields, ', ') AS fields
+  FROM {_BI_FACTS} f JOIN (SELECT row_number() OVER () AS rid, * FROM {sql.records()}) r USING (rid)
+  WHERE f.division <> '' AND f.org <> '')"""
+
+NODE_ORDINALS_SQL = f"""
+WITH t AS ({TRIPARTITE_NODES_SQL}), b AS ({BIPARTITE_NODES_SQL}),
+     cats AS (SELECT category, row_number() OVER (ORDER BY category) - 1 AS g
+              FROM (SELECT DISTINCT category FROM t WHERE node_type = 'field'))
+SELECT 'tripartite' AS graph, t.node_type, t.name,
+       row_number() OVER (PARTITION BY t.node_type ORDER BY coalesce(t.category, ''), t.name) - 1 AS ordinal,
+       CAST(cats.g AS INTEGER) AS group_ordinal
+FROM t LEFT JOIN cats ON t.node_type = 'field' AND t.category = cats.category
+UNION ALL
+SELECT 'bipartite', node_type, name, row_number() OVER (PARTITION BY node_type ORDER BY name) - 1, NULL
+FROM b"""
+
+EDGE_IDS_SQL = f"""
+WITH f AS {_TRI_FACTS_POS},
+     e AS (
+       SELECT 'field_staff' AS layer, field AS src, contact AS dst, 0 AS lr, min(line_no * 100000 + pos) AS first_at
+       FROM f GROUP BY field, contact
+       UNION ALL
+       SELECT 'staff_division', contact, division, 1, min(line_no * 100000 + pos) FROM f GROUP BY contact, division)
+SELECT 'tripartite' AS graph, layer, src, dst,
+       'e' || CAST(row_number() OVER (ORDER BY lr, first_at, src, dst) - 1 AS VARCHAR) AS edge_id
+FROM e
+UNION ALL
+SELECT 'bipartite', 'division_org', division, org,
+       'e' || CAST(row_number() OVER (ORDER BY division, org) - 1 AS VARCHAR)
+FROM ({EDGE_WEIGHTS_SQL})"""

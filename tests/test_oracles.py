@@ -22,6 +22,20 @@ CASES = {
     "top_divisions": (graphs.top_divisions, graphs.TOP_DIVISIONS_SQL),
     "edge_width": (graphs.edge_width, graphs.EDGE_WIDTH_SQL),
     "tripartite_edges": (graphs.tripartite_edges, graphs.TRIPARTITE_EDGES_SQL),
+    "edge_index": (graphs.edge_index, graphs.EDGE_INDEX_SQL),
+    "partner_table": (graphs.partner_table, graphs.PARTNER_TABLE_SQL),
+    "dominant_division": (graphs.dominant_division, graphs.DOMINANT_DIVISION_SQL),
+    "bipartite_nodes": (graphs.bipartite_nodes, graphs.BIPARTITE_NODES_SQL),
+    "field_category": (graphs.field_category, graphs.FIELD_CATEGORY_SQL),
+    "fields_by_category": (graphs.fields_by_category, graphs.FIELDS_BY_CATEGORY_SQL),
+    "tripartite_nodes": (graphs.tripartite_nodes, graphs.TRIPARTITE_NODES_SQL),
+    "edge_details": (graphs.edge_details, graphs.EDGE_DETAILS_SQL),
+    "node_ordinals": (graphs.node_ordinals, graphs.NODE_ORDINALS_SQL),
+    "edge_ids": (graphs.edge_ids, graphs.EDGE_IDS_SQL),
+    "gap_weights": (coverage.gap_weights, coverage.GAP_WEIGHTS_SQL),
+    "coverage_intensity": (coverage.coverage_intensity, coverage.COVERAGE_INTENSITY_SQL),
+    "coverage_rank": (coverage.coverage_rank, coverage.COVERAGE_RANK_SQL),
+    "count_labels": (coverage.count_labels, coverage.COUNT_LABELS_SQL),
     "top_staff": (graphs.top_staff, graphs.TOP_STAFF_SQL),
     "top_fields": (graphs.top_fields, graphs.TOP_FIELDS_SQL),
     "shared_ids": (diffs.shared_ids, diffs.SHARED_IDS_SQL),
