@@ -174,3 +174,23 @@ def collision_warnings(spark: SparkSession, base_dir: str, old: int = DEFAULT_OL
 def orphan_warnings(spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW) -> DataFrame:
     """Removed IDs: deleted partnerships, or IDs that were reassigned."""
     return id_warnings(spark, base_dir, old, new).where(F.col("kind") == "orphan")
+
+_PAIR_11_12 = sql.diff("SELECT 12 AS v, 11 AS u")
+
+DIFF_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE change_type = 'new') AS n_new,
+       count(*) FILTER (WHERE change_type = 'removed') AS n_removed,
+       count(*) FILTER (WHERE change_type = 'changed') AS n_updated,
+       count(*) FILTER (WHERE change_type = 'removed') AS n_orphans,
+       count(*) FILTER (WHERE d_org_name) AS n_collisions,
+       count(*) FILTER (WHERE change_type IS NOT NULL) = 0 AS is_empty,
+       count(*) FILTER (WHERE change_type = 'removed' OR d_org_name) > 0 AS has_warnings
+FROM {_PAIR_11_12}"""
+
+PUBLISH_GATE_SQL = f"""
+SELECT count(*) FILTER (WHERE d_org_name) AS n_collisions, count(*) FILTER (WHERE d_org_name) > 0 AS blocked
+FROM {_PAIR_11_12}"""
+
+NEW_IDS_SQL = f"SELECT id FROM {_PAIR_11_12} WHERE change_type = 'new'"
+
+REMOVED_IDS_SQL = f"SELECT id FROM {_PAIR_11_12} WHERE change_type = 'removed'"

@@ -77,3 +77,59 @@ def lookup() -> str:
     FROM (SELECT line_no, {clean('category')} AS category, {clean('field')} AS field FROM taxonomy_rows)
     WHERE category IS NOT NULL AND field IS NOT NULL
     GROUP BY field)"""
+
+
+TRACKED = [
+    "org_name",
+    "org_type",
+    "programs",
+    "partnership_type",
+    "status",
+    "investments",
+    "science_fields",
+    "division",
+    "contact",
+]
+
+
+def key(c: str) -> str:
+    """A raw cell's comparison form as one exact string."""
+    t = clean(c)
+    it = items(t)
+    return (
+        f"(CASE WHEN {t} IS NULL OR {t} = '' THEN 'L[]' WHEN {it} IS NOT NULL "
+        f"THEN 'L' || to_json(list_sort({it})) ELSE 'T' || {t} END)"
+    )
+
+
+def diff(pairs: str) -> str:
+    """Per (pair, id): presence on each side, a changed flag per tracked column,
+    the change type and both sides' cleaned divisions. ``pairs`` is SQL with
+    columns ``v`` (new export, the pair's name) and ``u`` (old export)."""
+    keyed = f"""(SELECT DISTINCT export_id, line_no, {as_id('id')} AS id, {clean('division')} AS division,
+                 {", ".join(f"{key(c)} AS k_{c}" for c in TRACKED)}
+          FROM export_rows)"""
+    sides = f"""(
+      SELECT p.v AS pair, true AS is_old, k.* FROM {keyed} k JOIN ({pairs}) p ON k.export_id = p.u WHERE k.id IS NOT NULL
+      UNION ALL
+      SELECT p.v AS pair, false AS is_old, k.* FROM {keyed} k JOIN ({pairs}) p ON k.export_id = p.v WHERE k.id IS NOT NULL)"""
+    per = ", ".join(
+        f"max(CASE WHEN is_old THEN k_{c} END) AS o_{c}, max(CASE WHEN NOT is_old THEN k_{c} END) AS n_{c}"
+        for c in TRACKED
+    )
+    flags = ", ".join(f"(in_old AND in_new AND o_{c} <> n_{c}) AS d_{c}" for c in TRACKED)
+    any_change = " OR ".join(f"d_{c}" for c in TRACKED)
+    return f"""(
+    SELECT *, CASE WHEN in_old AND NOT in_new THEN 'removed' WHEN in_new AND NOT in_old THEN 'new'
+                   WHEN {any_change} THEN 'changed' END AS change_type
+    FROM (SELECT pair, id, in_old, in_new, division_old, division_new, {flags}
+          FROM (SELECT pair, id, bool_or(is_old) AS in_old, bool_or(NOT is_old) AS in_new,
+                       max(CASE WHEN is_old THEN division END) AS division_old,
+                       max(CASE WHEN NOT is_old THEN division END) AS division_new, {per}
+                FROM {sides} GROUP BY pair, id)))"""
+
+
+CONSECUTIVE_PAIRS = """
+    SELECT v, u FROM (SELECT export_id AS v, lag(export_id) OVER (ORDER BY export_id) AS u
+                      FROM (SELECT DISTINCT export_id FROM export_rows))
+    WHERE u IS NOT NULL"""

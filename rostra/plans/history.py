@@ -17,6 +17,7 @@ from rostra.functions.text import to_id
 from rostra.operators import changelog
 from rostra.operators import diff as d
 from rostra.operators import ingest
+from rostra.plans import duckdb_sql as sql
 from rostra.sources import storage, tables
 
 
@@ -270,3 +271,34 @@ SELECT upload_id,
        strftime(timezone('UTC', landed_at), '%Y-%m-%d') AS day,
        left(revision, 7) AS short_revision
 FROM uploads"""
+
+_HISTORY = sql.diff(sql.CONSECUTIVE_PAIRS)
+
+FIELD_CHANGE_FREQUENCY_SQL = f"""
+SELECT pair AS export_id, field, count(*) AS n_changes
+FROM ({" UNION ALL ".join(f"SELECT pair, '{c}' AS field FROM {_HISTORY} WHERE d_{c}" for c in sql.TRACKED)})
+GROUP BY pair, field"""
+
+CHANGES_BY_DIVISION_SQL = f"""
+SELECT pair AS export_id, CASE WHEN change_type = 'removed' THEN division_old ELSE division_new END AS division,
+       count(*) FILTER (WHERE change_type = 'new') AS n_new,
+       count(*) FILTER (WHERE change_type = 'removed') AS n_removed,
+       count(*) FILTER (WHERE change_type = 'changed') AS n_changed
+FROM {_HISTORY} WHERE change_type IS NOT NULL
+GROUP BY ALL"""
+
+RECORD_LIFECYCLE_SQL = f"""
+WITH seen AS (
+  SELECT id, min(export_id) AS first_export, max(export_id) AS last_export, count(DISTINCT export_id) AS n_exports
+  FROM (SELECT export_id, {sql.as_id('id')} AS id FROM export_rows) WHERE id IS NOT NULL GROUP BY id),
+     ch AS (
+  SELECT id, count(*) FILTER (WHERE change_type = 'new') AS n_new,
+         count(*) FILTER (WHERE change_type = 'changed') AS n_changed,
+         count(*) FILTER (WHERE change_type = 'removed') AS n_removed,
+         count(*) FILTER (WHERE change_type = 'changed' AND d_org_name) AS n_collisions
+  FROM {_HISTORY} WHERE change_type IS NOT NULL GROUP BY id)
+SELECT s.id, s.first_export, s.last_export, s.n_exports,
+       coalesce(ch.n_new, 0) AS n_new, coalesce(ch.n_changed, 0) AS n_changed,
+       coalesce(ch.n_removed, 0) AS n_removed, coalesce(ch.n_collisions, 0) AS n_collisions,
+       s.last_export = (SELECT max(export_id) FROM export_rows) AS present_at_end
+FROM seen s LEFT JOIN ch USING (id)"""

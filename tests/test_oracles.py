@@ -39,6 +39,13 @@ CASES = {
     "top_staff": (graphs.top_staff, graphs.TOP_STAFF_SQL),
     "top_fields": (graphs.top_fields, graphs.TOP_FIELDS_SQL),
     "shared_ids": (diffs.shared_ids, diffs.SHARED_IDS_SQL),
+    "diff_summary": (diffs.diff_summary, diffs.DIFF_SUMMARY_SQL),
+    "publish_gate": (lambda spark, d: diffs.publish_gate(spark, d), diffs.PUBLISH_GATE_SQL),
+    "new_ids": (diffs.new_ids, diffs.NEW_IDS_SQL),
+    "removed_ids": (diffs.removed_ids, diffs.REMOVED_IDS_SQL),
+    "field_change_frequency": (history.field_change_frequency, history.FIELD_CHANGE_FREQUENCY_SQL),
+    "changes_by_division": (history.changes_by_division, history.CHANGES_BY_DIVISION_SQL),
+    "record_lifecycle": (history.record_lifecycle, history.RECORD_LIFECYCLE_SQL),
     "preview": (records.preview, records.PREVIEW_SQL),
     "export_validation": (lambda spark, d: records.export_validation(spark, d, None), records.EXPORT_VALIDATION_SQL),
     "validation_counts": (records.validation_counts, records.VALIDATION_COUNTS_SQL),
