@@ -59,18 +59,24 @@ def coverage(records: DataFrame, catalog: DataFrame) -> DataFrame:
 def coverage_by_export(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`coverage` of every export present in ``records`` at once.
 
-    The (export, catalog line) grid is built by exploding the catalog,
-    shipped as one array value, over the distinct exports; then a single
-    aggregation counts mentions for all exports.
+    The (export, catalog line) grid is laid out without a join: the list of
+    exports, once its size is checked, is shipped as one array value and
+    exploded over the catalog lines (or, if there are too many exports, the
+    checked catalog over the exports). A single aggregation then counts
+    mentions for all exports.
     """
-    if catalog.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
-        raise ValueError("catalog too large to lay out per export")
-    entries = catalog.agg(F.collect_list(F.struct("line_no", "category", "field"))).scalar()
-    grid = (
-        records.select("export_id").distinct()
-        .select("export_id", F.explode(entries).alias("e"))
-        .select("export_id", "e.line_no", "e.category", "e.field")
-    )
+    exports = records.select("export_id").distinct()
+    lines = catalog.select("line_no", "category", "field")
+    if exports.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        ids = exports.agg(F.collect_list("export_id")).scalar()
+        grid = lines.select(F.explode(ids).alias("export_id"), "line_no", "category", "field")
+    elif lines.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        entries = lines.agg(F.collect_list(F.struct("line_no", "category", "field"))).scalar()
+        grid = exports.select("export_id", F.explode(entries).alias("e")).select(
+            "export_id", "e.line_no", "e.category", "e.field"
+        )
+    else:
+        raise ValueError("both the export list and the catalog are too large to lay out a grid")
     counts = _catalog_mentions(records, catalog, ["export_id"])
     out = grid.join(counts, ["export_id", "field"], "left").select(
         "export_id",

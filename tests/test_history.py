@@ -170,3 +170,13 @@ def test_changelog_titles_and_labels(spark):
     assert got[2][0].endswith("~1 updated!") and got[2][1][-1] == "needs-review"
     assert "needs-review" not in got[3][1]
     assert 4 not in got
+
+
+def test_report_on_empty_inputs_gives_empty_datasets(spark, sf001, tmp_path):
+    empty = tmp_path / "tables"
+    for name in ["export_rows", "uploads"]:
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(str(empty / f"{name}.parquet"))
+    spark.read.parquet(f"{sf001}/taxonomy_rows.parquet").write.parquet(str(empty / "taxonomy_rows.parquet"))
+    m = {r.dataset: (r.status, r.n_rows) for r in report.report_publish(spark, str(empty)).collect()}
+    assert all(status == "ok" for status, _ in m.values()), m
+    assert m["top_orgs"] == ("ok", 0) and m["coverage"][1] > 0
