@@ -158,3 +158,26 @@ SELECT category,
 FROM t
 UNION ALL
 SELECT NULL, n_covered || '/' || n_entries FROM s"""
+
+_ITEMS = f"""(
+SELECT r.rid, r.export_id, r.line_no, r.id, p.i AS pos, r.fields[p.i + 1] AS field, l.category
+FROM (SELECT row_number() OVER () AS rid, * FROM {sql.records()}) r
+     JOIN range(len(r.fields)) p(i) ON true
+     LEFT JOIN {sql.lookup()} l ON l.field = r.fields[p.i + 1])"""
+
+UNCATEGORIZED_RECORDS_SQL = f"""
+SELECT export_id, line_no, id, list(field ORDER BY pos) AS unknown_fields
+FROM {_ITEMS} WHERE category IS NULL
+GROUP BY rid, export_id, line_no, id"""
+
+TAXONOMY_ENRICH_SQL = f"""
+WITH firsts AS (
+  SELECT rid, coalesce(category, 'Uncategorized') AS c, min(pos) AS first_pos
+  FROM {_ITEMS} GROUP BY rid, coalesce(category, 'Uncategorized')),
+     per AS (
+  SELECT rid, list(c ORDER BY first_pos) AS categories FROM firsts GROUP BY rid),
+     unknown AS (
+  SELECT rid, count(*) FILTER (WHERE category IS NULL) AS n_uncategorized FROM {_ITEMS} GROUP BY rid),
+     r AS (SELECT row_number() OVER () AS rid, * FROM {sql.records()})
+SELECT r.export_id, r.line_no, r.id, r.fields, per.categories, coalesce(unknown.n_uncategorized, 0) AS n_uncategorized
+FROM r LEFT JOIN per USING (rid) LEFT JOIN unknown USING (rid)"""

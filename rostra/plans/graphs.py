@@ -329,3 +329,18 @@ UNION ALL
 SELECT 'bipartite', 'division_org', division, org,
        'e' || CAST(row_number() OVER (ORDER BY division, org) - 1 AS VARCHAR)
 FROM ({EDGE_WEIGHTS_SQL})"""
+
+BIPARTITE_FACTS_SQL = f"""
+SELECT r.export_id, r.line_no, r.division, r.orgs[o.i + 1] AS org,
+       CASE WHEN len(r.org_types) > 0 THEN r.org_types[t.j + 1] END AS org_type,
+       CAST(o.i AS INTEGER) AS org_pos,
+       CAST(CASE WHEN len(r.org_types) > 0 THEN t.j END AS INTEGER) AS type_pos
+FROM {sql.records()} r, range(len(r.orgs)) o(i), range(greatest(len(r.org_types), 1)) t(j)
+WHERE r.division IS NOT NULL"""
+
+TRIPARTITE_FACTS_SQL = f"""
+SELECT r.export_id, r.line_no, r.contact, r.division, r.fields[p.i + 1] AS field,
+       coalesce(l.category, 'Uncategorized') AS category
+FROM {sql.records()} r JOIN range(len(r.fields)) p(i) ON true
+     LEFT JOIN {sql.lookup()} l ON l.field = r.fields[p.i + 1]
+WHERE r.contact IS NOT NULL AND r.division IS NOT NULL"""

@@ -42,7 +42,10 @@ def hierarchy_attribute(
         [
             F.count(F.lit(1)).alias("n"),
             h.shared_value("engagement_level").alias("shared_engagement"),
-            F.avg("_amount").cast("double").alias("mean_amount"),
+            # The exact decimal sum divided by the count, in double.
+            F.when(F.count("_amount") > 0, F.sum("_amount").cast("double") / F.count("_amount")).alias(
+                "mean_amount"
+            ),
         ],
     )
     return out.select("depth", "division", "status", "n", "shared_engagement", "mean_amount")
@@ -87,3 +90,15 @@ WITH x AS (
 SELECT CAST(2 - grouping(division) - grouping(program) AS INTEGER) AS depth, division, program,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount_total, count(*) AS n_rows
 FROM x GROUP BY ROLLUP (division, program)"""
+
+HIERARCHY_ATTRIBUTE_SQL = f"""
+WITH x AS (
+  SELECT r.division, r.statuses[s.j + 1] AS status, r.engagement_level AS e,
+         try_cast(regexp_replace(r.contract_amount, '[$,]', '', 'g') AS DECIMAL(38,6)) AS amount
+  FROM {sql.records()} r, range(len(r.statuses)) s(j)
+  WHERE r.division IS NOT NULL)
+SELECT CAST(2 - grouping(division) - grouping(status) AS INTEGER) AS depth, division, status, count(*) AS n,
+       CASE WHEN count(e) = 0 THEN NULL WHEN count(e) = count(*) AND min(e) = max(e) THEN min(e) ELSE '(?)' END
+         AS shared_engagement,
+       CASE WHEN count(amount) > 0 THEN CAST(sum(amount) AS DOUBLE) / count(amount) END AS mean_amount
+FROM x GROUP BY ROLLUP (division, status)"""

@@ -185,3 +185,30 @@ SELECT * FROM q WHERE reason IS NOT NULL"""
 
 VALIDATION_COUNTS_SQL = f"""
 SELECT export_id, reason, count(*) AS n_lines FROM ({EXPORT_VALIDATION_SQL}) GROUP BY export_id, reason"""
+
+EXPLODE_DIMENSIONS_SQL = f"""
+SELECT r.export_id, r.line_no, r.id, r.division, r.programs[p.i + 1] AS program, r.kinds[k.j + 1] AS kind
+FROM {sql.records()} r, range(len(r.programs)) p(i), range(len(r.kinds)) k(j)
+WHERE r.division IS NOT NULL"""
+
+JOIN_LIST_SQL = f"""
+SELECT export_id, line_no,
+       CASE WHEN contact IS NULL OR contact = 'nan' THEN '' ELSE contact END AS contact,
+       array_to_string(programs, ', ') AS programs,
+       array_to_string(statuses, ', ') AS status,
+       array_to_string(fields, ', ') AS fields
+FROM {sql.records()}"""
+
+
+def _canonical_column(c: str) -> str:
+    t = sql.clean(c)
+    it = sql.items(t)
+    is_list = f"({t} IS NULL OR {t} = '' OR {it} IS NOT NULL)"
+    return (
+        f"""SELECT export_id, line_no, '{c}' AS "column", {is_list} AS is_list, """
+        f"CASE WHEN {is_list} THEN list_sort(coalesce({it}, []::VARCHAR[])) END AS items, "
+        f"CASE WHEN NOT {is_list} THEN {t} END AS text FROM export_rows"
+    )
+
+
+CANONICAL_VALUE_SQL = "\nUNION ALL\n".join(_canonical_column(c) for c in sql.TRACKED)

@@ -52,6 +52,14 @@ CASES = {
     "short_name": (records.short_names, records.SHORT_NAME_SQL),
     "staff_search": (records.staff_search, records.STAFF_SEARCH_SQL),
     "explode_column": (records.explode_column, records.EXPLODE_COLUMN_SQL),
+    "explode_dimensions": (records.explode_dimensions, records.EXPLODE_DIMENSIONS_SQL),
+    "join_list": (records.join_list_view, records.JOIN_LIST_SQL),
+    "canonical_value": (records.canonical_value, records.CANONICAL_VALUE_SQL),
+    "uncategorized_records": (coverage.uncategorized_records, coverage.UNCATEGORIZED_RECORDS_SQL),
+    "taxonomy_enrich": (coverage.taxonomy_enrich, coverage.TAXONOMY_ENRICH_SQL),
+    "bipartite_facts": (graphs.bipartite_facts, graphs.BIPARTITE_FACTS_SQL),
+    "tripartite_facts": (graphs.tripartite_facts, graphs.TRIPARTITE_FACTS_SQL),
+    "hierarchy_attribute": (hierarchy.hierarchy_attribute, hierarchy.HIERARCHY_ATTRIBUTE_SQL),
     "run_stamp": (history.run_stamp, history.RUN_STAMP_SQL),
     "hierarchy_treemap": (hierarchy.hierarchy_treemap, hierarchy.HIERARCHY_TREEMAP_SQL),
     "contract_amount_rollup": (hierarchy.contract_amount_rollup, hierarchy.CONTRACT_AMOUNT_ROLLUP_SQL),
