@@ -39,7 +39,7 @@ def snapshot_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """
     out = out_dir or storage.work_dir(spark, "snapshot_ingest")
     records = ingest.clean_records(tables.export_rows(spark, base_dir))
-    return storage.materialize(spark, records, f"{out}/records", partition_by=["export_id"]).select(
+    return storage.materialize(spark, records, f"{out}/records", partition_by=["export_id"], dynamic=True).select(
         *ingest.RECORD_COLUMNS
     )
 
@@ -56,7 +56,7 @@ def export_validation(spark: SparkSession, base_dir: str, out_dir: str | None =
         spark, ingest.label_lines(tables.export_rows(spark, base_dir)), f"{out}/labeled"
     )
     storage.write_parquet(
-        ingest.clean_records(ingest.valid_lines(labeled)), f"{out}/valid", partition_by=["export_id"]
+        ingest.clean_records(ingest.valid_lines(labeled)), f"{out}/valid", partition_by=["export_id"], dynamic=True
     )
     storage.write_parquet(ingest.quarantine_counts(labeled), f"{out}/counts")
     return storage.materialize(spark, ingest.quarantine(labeled), f"{out}/quarantine")

@@ -58,7 +58,7 @@ def document_fragments(diff: DataFrame, warnings: DataFrame) -> DataFrame:
 
 def write_document(diff: DataFrame, warnings: DataFrame, path: str) -> None:
     """Write the diff document of one pair as JSON-line fragments."""
-    document_fragments(diff, warnings).write.mode("overwrite").option(
+    document_fragments(diff, warnings).write.mode("errorifexists").option(
         "ignoreNullFields", True
     ).json(path)
 

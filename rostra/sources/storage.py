@@ -41,10 +41,18 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def write_parquet(
     df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False
 ) -> None:
-    """Write a table; with ``dynamic``, replace only the partitions written."""
-    w = df.write.mode("overwrite")
+    """Write a new table at ``path``; an existing one is an error.
+
+    With ``dynamic`` (for tables partitioned by the unit a job re-runs, such
+    as an export or an upload), a re-run replaces exactly the partitions it
+    writes again and leaves every other partition alone.
+    """
     if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
+        if not partition_by:
+            raise ValueError("dynamic partition overwrite needs partition columns")
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -24,6 +24,8 @@ rows: restarts neither lose nor duplicate anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -93,13 +95,16 @@ class SnapshotDiffSink:
             F.desc("landed_at"), F.desc("upload_id")
         ).limit(1)
         pairs = d.upload_pairs(before.unionByName(batch)).join(batch.select(F.col("upload_id").alias("pair_id")), "pair_id")
-        pairs = storage.materialize(self.spark, pairs, self._path(f"pairs/epoch={epoch_id}"))
+        # Scratch tables get a fresh folder per attempt, so a replayed batch
+        # never meets the leftovers of an earlier attempt.
+        attempt = uuid.uuid4().hex
+        pairs = storage.materialize(self.spark, pairs, self._path(f"scratch/{epoch_id}-{attempt}/pairs"))
         based = pairs.where(F.col("old_export").isNotNull())
         diff = d.diff_pairs(self.export_rows, based)
         diff = storage.materialize(
             self.spark,
             diff.withColumnRenamed("pair_id", "upload_id"),
-            self._path(f"diff_epoch/epoch={epoch_id}"),
+            self._path(f"scratch/{epoch_id}-{attempt}/diff"),
         )
         storage.write_parquet(
             diff.select("upload_id", "id", "change_type", "changes", "is_collision"),
