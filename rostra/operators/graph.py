@@ -121,7 +121,8 @@ def edge_width(edges: DataFrame) -> DataFrame:
     return edges.select("division", "org", "weight", (hundredths / 100.0).alias("width"))
 
 
-def _node_degrees(edges: DataFrame) -> DataFrame:
+def node_degrees(edges: DataFrame) -> DataFrame:
+    """``(node_type, name, degree)``: summed edge weight on both sides."""
     div = edges.groupBy("division").agg(F.sum("weight").alias("degree")).select(
         F.lit(DIVISION).alias("node_type"), F.col("division").alias("name"), "degree"
     )
@@ -137,7 +138,7 @@ def bipartite_nodes(edges: DataFrame, org_types: DataFrame) -> DataFrame:
     ``size = floor(8 + 20 (degree − 1) / (M − 1))`` with ``M`` the largest
     degree over both layers, or 8 when ``M ≤ 1``.
     """
-    nodes = _node_degrees(edges)
+    nodes = node_degrees(edges)
     top = nodes.agg(F.max("degree")).scalar()
     size = F.when(top <= 1, F.lit(SIZE_MIN)).otherwise(
         F.lit(SIZE_MIN) + F.floor(F.lit(SIZE_SPAN) * (F.col("degree") - 1) / (top - 1))
@@ -185,7 +186,7 @@ def dominant_division(edges: DataFrame) -> DataFrame:
     heavy = edges.groupBy("org").agg(
         F.min(F.struct((-F.col("weight")).alias("w"), F.col("division").alias("d"))).alias("_m")
     ).select(F.lit(ORGANIZATION).alias("node_type"), F.col("org").alias("name"), F.col("_m.d").alias("dominant_division"))
-    return _node_degrees(edges).join(heavy, ["node_type", "name"], "left").select(
+    return node_degrees(edges).join(heavy, ["node_type", "name"], "left").select(
         "node_type", "name", F.col("degree").cast("bigint"), "dominant_division"
     )
 

@@ -194,3 +194,16 @@ FROM {_PAIR_11_12}"""
 NEW_IDS_SQL = f"SELECT id FROM {_PAIR_11_12} WHERE change_type = 'new'"
 
 REMOVED_IDS_SQL = f"SELECT id FROM {_PAIR_11_12} WHERE change_type = 'removed'"
+
+
+def diff_json_sink(
+    spark: SparkSession, base_dir: str, old: int = DEFAULT_OLD, new: int = DEFAULT_NEW, out_dir: str | None = None
+) -> DataFrame:
+    """Write the diff document of two exports; return its fragments as written.
+
+    Each returned row is one JSON line of the document, with exactly one of
+    ``new_ids``, ``removed_ids``, ``changed_rows`` or ``warnings`` set.
+    """
+    out = out_dir or storage.work_dir(spark, "diff_json_sink")
+    run_diff(spark, export_lines(spark, base_dir), old, new, out)
+    return spark.read.schema(diff_document.DOCUMENT_SCHEMA).json(f"{out}/document")

@@ -344,3 +344,10 @@ SELECT r.export_id, r.line_no, r.contact, r.division, r.fields[p.i + 1] AS field
 FROM {sql.records()} r JOIN range(len(r.fields)) p(i) ON true
      LEFT JOIN {sql.lookup()} l ON l.field = r.fields[p.i + 1]
 WHERE r.contact IS NOT NULL AND r.division IS NOT NULL"""
+
+
+def node_degree(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT) -> DataFrame:
+    """Each bipartite node's degree: the summed weight of its edges."""
+    return g.node_degrees(edge_weights(spark, base_dir, export_id))
+
+NODE_DEGREE_SQL = f"SELECT node_type, name, degree FROM {_DEGREES}"

@@ -25,6 +25,7 @@ CASES = {
     "edge_index": (graphs.edge_index, graphs.EDGE_INDEX_SQL),
     "partner_table": (graphs.partner_table, graphs.PARTNER_TABLE_SQL),
     "dominant_division": (graphs.dominant_division, graphs.DOMINANT_DIVISION_SQL),
+    "node_degree": (graphs.node_degree, graphs.NODE_DEGREE_SQL),
     "bipartite_nodes": (graphs.bipartite_nodes, graphs.BIPARTITE_NODES_SQL),
     "field_category": (graphs.field_category, graphs.FIELD_CATEGORY_SQL),
     "fields_by_category": (graphs.fields_by_category, graphs.FIELDS_BY_CATEGORY_SQL),
