@@ -1,0 +1 @@
+"""DataFrame operators: ingest, taxonomy, coverage, diff, hierarchy, graphs, numbering."""

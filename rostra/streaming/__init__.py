@@ -1,0 +1 @@
+"""The upload stream: diff, log and gate each arriving upload."""
