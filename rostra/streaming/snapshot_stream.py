@@ -100,7 +100,17 @@ class SnapshotDiffSink:
         attempt = uuid.uuid4().hex
         pairs = storage.materialize(self.spark, pairs, self._path(f"scratch/{epoch_id}-{attempt}/pairs"))
         based = pairs.where(F.col("old_export").isNotNull())
-        diff = d.diff_pairs(self.export_rows, based)
+        # Read only the exports this batch compares: a handful of ids, so a
+        # literal filter lets the scan skip every other export's files.
+        ids = [
+            r[0]
+            for r in based.select(F.col("old_export").alias("e"))
+            .union(based.select(F.col("new_export").alias("e")))
+            .distinct()
+            .collect()
+        ]
+        rows = self.export_rows.where(F.col("export_id").isin(ids))
+        diff = d.diff_pairs(rows, based)
         diff = storage.materialize(
             self.spark,
             diff.withColumnRenamed("pair_id", "upload_id"),
