@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.llm import bpe, credentials, decontamination, embedding_dedup, simhash, token_counts
+from rostra.llm import bpe, credentials, decontamination, embedding_dedup, language_id, simhash, token_counts
 from rostra.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +82,19 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and component of every embedding at cosine 0.95."""
     return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
+
+
+def held_out(id_col: str) -> Column:
+    """A fixed quarter of the documents that no language model learns from."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.learn(docs.where(~held_out("doc_id")))
+    return docs.select(
+        "doc_id", held_out("doc_id").alias("held_out"), language_id.predict(F.col("text"), model).alias("p")
+    ).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"), F.col("p.accepted").alias("accepted")
+    )
