@@ -3,9 +3,7 @@
 Each of several tables hashes a vector to the signs of its products with
 random planes; vectors that share a bucket in any table are compared by cosine
 in double precision. Exact copies are folded into one vector with a count
-first. A bucket is compared in blocks of bounded size, one pair of blocks at a
-time, so a crowded bucket becomes many small units of work instead of one big
-one. A pair counts in the first table where it meets, so links are counted in
+first. A bucket is compared in pairs of blocks of bounded size. A pair counts in the first table where it meets, so links are counted in
 place and no list of pairs is ever written.
 
 With the default 20 planes and 60 tables a pair at cosine 0.95 meets with
@@ -22,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostra.llm.components import connected_components
+from rostra.llm.crowds import comparison_units, gather_units, matrix, units
 from rostra.sources.storage import materialize, work_dir
 
 PLANES = 20
@@ -78,36 +77,20 @@ def unit_links(
 
 
 def link_units(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Compare the rows of each unit; a unit's rows follow each other, over batch borders too."""
+    """Compare the rows of each unit."""
 
     def solve(rows: pa.Table) -> tuple:
-        order = np.argsort(rows["id"].to_numpy(), kind="stable")
-        rows = rows.take(order)
-
-        def matrix(name: str) -> np.ndarray:
-            return np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]).reshape(len(rows), -1)
-
+        rows = rows.take(np.argsort(rows["id"].to_numpy(), kind="stable"))
         unit = rows["unit"][0].as_py()
         return unit_links(
             unit["table"], unit["a"] == unit["b"], rows["id"].to_numpy(), rows["block"].to_numpy(),
-            rows["copies"].to_numpy(), matrix("vector").astype(np.float64), matrix("buckets"), least,
+            rows["copies"].to_numpy(), matrix(rows, "vector").astype(np.float64), matrix(rows, "buckets"), least,
         )
 
-    def result(found: list[tuple]) -> pa.RecordBatch:
+    for ended in units(batches):
+        found = [solve(rows) for rows in ended]
         columns = [np.concatenate([f[i] for f in found]) if found else np.array([], np.int64) for i in range(3)]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "n", "root"])
-
-    open_rows: pa.Table | None = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if open_rows is not None:
-            rows = pa.concat_tables([open_rows, rows])
-        keys = np.stack([f.to_numpy() for f in rows["unit"].combine_chunks().flatten()], axis=1)
-        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))).tolist()
-        yield result([solve(rows.slice(a, b - a)) for a, b in zip(starts, starts[1:])])
-        open_rows = rows.slice(starts[-1]).combine_chunks()
-    if open_rows is not None:
-        yield result([solve(open_rows)])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "n", "root"])
 
 
 def near_duplicates(
@@ -159,27 +142,13 @@ def near_duplicates(
         f"{folder}/distinct",
     )
     entries = distinct.select(F.posexplode("buckets").alias("table", "bucket"), "id", F.size("vector").alias("size"))
-    crowded = entries.groupBy("table", "bucket", "size").agg(F.count("*").alias("members")).where("members > 1")
-    n_blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
-    units = (
-        entries.join(crowded.withColumn("n_blocks", n_blocks), ["table", "bucket", "size"])
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            "id",
-            "block",
-            F.struct(
-                "table", "bucket", "size", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")
-            ).alias("unit"),
-        )
-    )
     found = materialize(
         spark,
-        units.join(distinct.select("id", "copies", "vector", "buckets"), "id")
-        .repartition("unit")
-        .sortWithinPartitions("unit")
-        .mapInArrow(lambda batches: link_units(batches, least_cosine), "id bigint, n bigint, root bigint"),
+        gather_units(
+            comparison_units(entries, ["table", "bucket", "size"], BLOCK).join(
+                distinct.select("id", "copies", "vector", "buckets"), "id"
+            )
+        ).mapInArrow(lambda batches: link_units(batches, least_cosine), "id bigint, n bigint, root bigint"),
         f"{folder}/found",
     )
     links = found.groupBy("id").agg(F.sum("n").alias("others"))

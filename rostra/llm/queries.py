@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.llm import bpe, credentials, decontamination, embedding_dedup, language_id, simhash, token_counts
+from rostra.llm import bpe, credentials, decontamination, embedding_dedup, language_id, line_dedup, simhash, token_counts
 from rostra.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -98,3 +98,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"), F.col("p.accepted").alias("accepted")
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every document with the line that is kept for it."""
+    found = line_dedup.line_classes(read_table(spark, tables_dir, "documents"))
+    own = F.col("doc").eqNullSafe(F.col("kept_doc")) & (F.col("line_no") == F.col("kept_line_no"))
+    return found.select(
+        F.col("doc").alias("doc_id"), "line_no", F.col("kept_doc").alias("kept_doc_id"), "kept_line_no", own.alias("kept")
+    )
