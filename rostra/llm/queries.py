@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostra.llm import bpe, credentials, decontamination, embedding_dedup, language_id, line_dedup, simhash, token_counts
+from rostra.llm import (
+    bpe,
+    credentials,
+    decontamination,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    simhash,
+    suffix_dedup,
+    token_counts,
+)
 from rostra.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -107,3 +117,16 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("doc").alias("doc_id"), "line_no", F.col("kept_doc").alias("kept_doc_id"), "kept_line_no", own.alias("kept")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes seen before."""
+    found = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    gone = F.aggregate("removed", F.lit(0), lambda n, r: n + r[1] - r[0])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        gone.cast("bigint").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -120,3 +120,19 @@ def near_duplicates(
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component_id"
     )
+
+
+def keep_one_of_each(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 3,
+    max_distance: int = 2,
+) -> DataFrame:
+    """The document with the smallest id of each near-duplicate component, all columns kept.
+
+    Of rows that repeat an id one stays; rows with a null id are dropped.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle, max_distance)
+    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
