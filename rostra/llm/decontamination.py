@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 
 from rostra.sources.storage import materialize, work_dir
 
-# After lower-casing: ASCII digits and letters, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words before lower-casing, for counting them.
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What separates words: ASCII other than digits and letters.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE = 5
 WINDOWS_AT_ONCE = 100_000
 
@@ -35,7 +33,7 @@ WINDOWS_AT_ONCE = 100_000
 def words(text: Column) -> Column:
     """Lower-cased words (A-Z only) of a text."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -149,7 +147,7 @@ def contamination(
         .groupBy("doc", "text_key")
         .agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
-    n_words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_ANY_CASE)), F.lit(0))
+    n_words = F.coalesce(F.size(F.array_remove(F.split(text_col, BETWEEN_WORDS), "")), F.lit(0))
     rows = docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), n_words.cast("bigint").alias("n_words")
     ).alias("r")

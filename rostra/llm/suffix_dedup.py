@@ -4,7 +4,7 @@ Every byte covered by a string of ``length`` bytes that also starts in a
 document with a smaller id is removed. The suffixes of a large corpus can't be
 sorted in one place, so they are dealt out by content first:
 
-1. Each window of ``length`` bytes has an anchor, the 16-byte string inside it
+1. Each window of ``length`` bytes has an anchor, the 12-byte string inside it
    with the lowest hash. Equal windows have equal anchors, so anchors that occur
    in one document only can't belong to a repeat.
 2. The text around the remaining anchors is sent to the anchor's bucket. All
@@ -29,17 +29,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostra.llm.blocks import slices
 from rostra.llm.crowds import gather_units, units
-from rostra.sources.storage import materialize, work_dir
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 12  # between 8 and 16
 # Text whose suffixes are sorted together; only a single anchor's may be longer.
-SORTED_BYTES = 4_000_000
+SORTED_BYTES = 1 << 20
 BUCKETS_PER_PARTITION = 4
 M1, M2, M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -59,7 +59,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray
     if len(data) < length:
         return (np.array([], np.uint64), *[np.array([], np.int64)] * 4)
     value = words_at(data)
-    value = (value * M1) ^ ((np.append(value[8:], np.zeros(8, np.uint64)) * M2) >> np.uint64(7))
+    rest = np.append(value[8:], np.zeros(8, np.uint64)) >> np.uint64(8 * (16 - ANCHOR))
+    value = (value * M1) ^ ((rest * M2) >> np.uint64(7))
     value *= M3
     value ^= value >> np.uint64(32)
     # Hash above, position below: the minimum of a window names its anchor.
@@ -93,18 +94,25 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 
 def packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket with its part of every column as raw bytes."""
+    """One row per bucket with its part of every column as compressed bytes."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
     ends = np.append(cuts[1:], len(bucket))
     unit = pa.StructArray.from_arrays([pa.array(bucket[cuts], pa.int32())], ["bucket"])
-    blobs = [pa.array([c[order[a:b]].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in columns.values()]
+    press = zstandard.ZstdCompressor().compress
+    blobs = [
+        pa.array([press(c[order[a:b]].tobytes()) for a, b in zip(cuts, ends)], pa.binary()) for c in columns.values()
+    ]
     return pa.RecordBatch.from_arrays([unit, *blobs], ["unit", *columns])
 
 
 def unpacked(rows: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
+    return np.frombuffer(unpressed(rows, column), kind)
+
+
+def unpressed(rows: pa.Table, column: str) -> bytes:
+    return b"".join(map(zstandard.ZstdDecompressor().decompress, rows[column].to_pylist()))
 
 
 def deal_anchors(batches: Iterator[pa.RecordBatch], buckets: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -159,24 +167,34 @@ def deal_pieces(batches: Iterator[pa.RecordBatch], buckets: int, length: int) ->
             "size": (last - first + length).astype(np.int32),
         }
         sent = packed(bucket, numbers)
-        counts = [len(k) // 4 for k in sent["key"].to_pylist()]
-        cuts = np.cumsum([0, *counts])
-        texts = pa.array([b"".join(pieces[order[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary())
-        yield sent.append_column("piece", texts)
+        cuts = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[: len(order)]), len(order))
+        press = zstandard.ZstdCompressor().compress
+        texts = [press(b"".join(pieces[order[a:b]])) for a, b in zip(cuts, cuts[1:])]
+        yield sent.append_column("piece", pa.array(texts, pa.binary()))
 
 
 def sorted_rotations(data: np.ndarray, length: int) -> np.ndarray:
-    """Positions of the text, read as a circle, by the next ``length`` bytes at least."""
-    n, known = len(data), 8
-    around = words_at(np.append(data, np.resize(data, 8)))[:n]
+    """Positions of the text, read as a circle, by the next ``length`` bytes at least.
+
+    Ranks by a few bytes give ranks by twice as many. Rank pairs and positions
+    of up to ``SORTED_BYTES`` share one number, which sorts fastest.
+    """
+    n, known = len(data), 5
+    bits, places = np.uint64(max(1, (n - 1).bit_length())), np.arange(n, dtype=np.uint64)
+    around = words_at(np.append(data, np.resize(data, 8)))[:n] >> np.uint64(24)
     while True:
-        order = np.argsort(around)
+        if 3 * int(bits) <= 64:
+            ranked = np.sort(around << bits | places)
+            order = (ranked & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+            ranked >>= bits
+        else:
+            order = np.argsort(around)
+            ranked = around[order]
         if known >= length:
             return order
-        ranked = around[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))
-        around = rank * np.uint64(n) + np.roll(rank, -known)
+        around = rank << bits | np.roll(rank, -known)
         known *= 2
 
 
@@ -188,31 +206,31 @@ def common_prefix_groups(data: np.ndarray, length: int) -> np.ndarray:
     n = len(data)
     order = sorted_rotations(data, length)
     before = data[order - 1]  # the Burrows-Wheeler transform
-    back = np.empty(n, np.int64)  # where a suffix goes when its previous byte is put in front
-    back[np.argsort(before, kind="stable")] = np.arange(n)
+    back = np.empty(n, np.int32)  # where a suffix goes when its previous byte is put in front
+    back[np.argsort(before, kind="stable")] = np.arange(n, dtype=np.int32)
     head = data[order]
     border = np.zeros(n + 1, dtype=bool)
     border[[0, n]] = True
-    rows, interval = np.arange(n), np.zeros(n, np.int64)
-    owner, reached = np.empty(n, np.int64), np.zeros(n, dtype=bool)
-    for _ in range(length):
+    rows, interval = np.arange(n, dtype=np.int32), np.zeros(n, np.int32)
+    owner, reached = np.empty(n, np.int32), np.zeros(n, dtype=bool)
+    for depth in range(length):
         target = back[rows]
         owner[target] = interval
         reached[target] = True
-        place = np.flatnonzero(reached)
+        place = np.flatnonzero(reached).astype(np.int32)
         reached[place] = False
         own, first = owner[place], head[place]
-        starts = np.flatnonzero(
-            np.append(True, (place[1:] != place[:-1] + 1) | (own[1:] != own[:-1]) | (first[1:] != first[:-1]))
-        )
+        apart = np.ones(len(place), dtype=bool)
+        apart[1:] = (own[1:] != own[:-1]) | (place[1:] != place[:-1] + 1) | (first[1:] != first[:-1])
+        starts = np.flatnonzero(apart)
         sizes = np.diff(np.append(starts, len(place)))
         ends = place[starts] + sizes
         new = ~border[ends]
         # The last interval of a first byte ends at a border of its own making, too.
-        new |= (ends == n) & (_ == 0)
+        new |= (ends == n) & (depth == 0)
         border[ends] = True
         kept = np.repeat(new, sizes)
-        rows, interval = place[kept], np.repeat(np.arange(len(starts)), sizes)[kept]
+        rows, interval = place[kept], np.repeat(np.arange(len(starts), dtype=np.int32), sizes)[kept]
         if not len(rows):
             break
     group = np.empty(n, np.int64)
@@ -255,7 +273,7 @@ def repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         for rows in ended:
             key, size = unpacked(rows, "key", np.uint32), unpacked(rows, "size", np.int32).astype(np.int64)
             doc, text_key = unpacked(rows, "doc", np.int64), unpacked(rows, "text_key", np.int64)
-            start, text = unpacked(rows, "start", np.int32), b"".join(rows["piece"].to_pylist())
+            start, text = unpacked(rows, "start", np.int32), unpressed(rows, "piece")
             begins = np.cumsum(size) - size
             order = np.argsort(key, kind="stable")
             # Anchors are sorted together up to a bound, but never torn apart.
@@ -303,34 +321,32 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     spark = docs.sparkSession
-    folder = work_dir(spark, "suffix-dedup")
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    known = texts.where("doc is not null and text is not null").withColumn("doc", F.col("doc").cast("bigint"))
+    known = F.col(id_col).isNotNull() & F.col(text_col).isNotNull()
+    texts = docs.where(known).select(
+        F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
+    )
     unit = "unit struct<bucket:int>"
     shared = gather_units(
-        known.select("doc", "text").mapInArrow(
+        texts.select("doc", "text").mapInArrow(
             lambda batches: deal_anchors(batches, buckets, length), f"{unit}, key binary, doc binary, at binary"
         )
     ).mapInArrow(shared_anchors, "doc bigint, places array<int>")
     places = shared.groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
-    pieces = known.join(places, "doc").select("doc", "text_key", "text", "places").mapInArrow(
+    pieces = texts.join(places, "doc").select("doc", "text_key", "text", "places").mapInArrow(
         lambda batches: deal_pieces(batches, buckets, length),
         f"{unit}, key binary, doc binary, text_key binary, start binary, size binary, piece binary",
     )
-    found = materialize(
-        spark,
-        gather_units(pieces).mapInArrow(
-            lambda batches: repeats(batches, length), "doc bigint, text_key bigint, start int, stop int"
-        ),
-        f"{folder}/found",
-    )
-    ranges = found.groupBy(F.col("doc").alias("cut_doc"), F.col("text_key").alias("cut_key")).agg(
-        F.collect_list(F.struct("start", "stop")).alias("ranges")
+    found = gather_units(pieces).mapInArrow(
+        lambda batches: repeats(batches, length), "doc bigint, text_key bigint, start int, stop int"
     )
+    # Both joins need the texts by document, so Spark deals them out once.
+    ranges = found.groupBy("doc").agg(F.collect_list(F.struct("text_key", "start", "stop")).alias("ranges"))
+    own = F.filter("ranges", lambda r: r["text_key"] == F.col("text_key"))
     cut = F.arrow_udf(cut_out, "struct<n_bytes:bigint,removed:array<array<int>>,kept:binary>")
-    return (
-        texts.join(ranges, (F.col("doc") == F.col("cut_doc")) & (F.col("text_key") == F.col("cut_key")), "left")
-        .select("doc", cut("text", "ranges").alias("c"))
-        .select(F.col("doc").alias(id_col), "c.n_bytes", "c.removed", "c.kept")
+    result = texts.join(ranges, "doc", "left").select("doc", cut("text", own).alias("c"))
+    apart = docs.where(~known).select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    none = F.lit(None).cast("array<struct<text_key:bigint,start:int,stop:int>>")
+    return result.union(apart.select("doc", cut("text", none).alias("c"))).select(
+        F.col("doc").alias(id_col), "c.n_bytes", "c.removed", "c.kept"
     )
