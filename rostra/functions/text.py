@@ -47,7 +47,7 @@ NULL_MARKERS = [
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
     + "".join(chr(c) for c in range(0x2000, 0x200B))
-    + "    　"
+    + "\u1680\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -90,10 +90,11 @@ def clean_sql(x: str) -> str:
 
 
 def id_sql(t: str) -> str:
-    dec = f"try_cast({t} AS DECIMAL(38,6))"
+    # The double tells tiny fractions from zero, the decimal keeps every digit.
+    dec, dbl = f"try_cast({t} AS DECIMAL(38,18))", f"try_cast({t} AS DOUBLE)"
     return (
         f"(CASE WHEN {t} RLIKE '^[+-]?[0-9]{{1,18}}$' THEN try_cast({t} AS BIGINT) "
-        f"WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END)"
+        f"WHEN {dec} = floor({dec}) AND {dbl} = floor({dbl}) THEN try_cast({dec} AS BIGINT) END)"
     )
 
 
@@ -103,11 +104,18 @@ def json_sql(t: str) -> str:
     The whole cell must be ``[`` + quoted strings (either quote style)
     separated by commas + ``]``. Each item is taken from between its quotes;
     an item holding a backslash escape is decoded by the JSON reader, which
-    accepts both quote styles.
+    accepts both quote styles, after the two-digit code and the bell and tab
+    escapes that JSON lacks are spelled as four-digit codes. An item with any
+    other escape keeps its text as written.
     """
+    odd = r"((?<!\\)(?:\\\\)*)\\"  # an odd number of backslashes ends here
+    known = f"regexp_replace(x, {sql_str(odd + 'x([0-9a-fA-F]{2})')}, {sql_str('$1' + chr(92) * 2 + 'u00$2')})"
+    for letter, code in (("a", "0007"), ("v", "000b")):
+        known = f"regexp_replace({known}, {sql_str(odd + letter)}, {sql_str('$1' + chr(92) * 2 + 'u' + code)})"
     decode = (
         f"CASE WHEN contains(x, {sql_str(chr(92))}) "
-        f"THEN try_element_at(from_json(concat('[', x, ']'), 'array<string>'), 1) "
+        f"THEN coalesce(try_element_at(from_json(concat('[', {known}, ']'), 'array<string>'), 1), "
+        f"substring(x, 2, length(x) - 2)) "
         f"ELSE substring(x, 2, length(x) - 2) END"
     )
     return (

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostra.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small
+from rostra.operators.common import broadcast_if_small
 
 # Share of the mean covered count that a coverage gap is drawn with.
 GAP_WEIGHT_FACTOR = 0.18
@@ -59,24 +59,11 @@ def coverage(records: DataFrame, catalog: DataFrame) -> DataFrame:
 def coverage_by_export(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`coverage` of every export present in ``records`` at once.
 
-    The (export, catalog line) grid is laid out without a join: the list of
-    exports, once its size is checked, is shipped as one array value and
-    exploded over the catalog lines (or, if there are too many exports, the
-    checked catalog over the exports). A single aggregation then counts
-    mentions for all exports.
+    The short list of exports is shipped as one array value and exploded over
+    the catalog lines; a single aggregation then counts mentions for all exports.
     """
-    exports = records.select("export_id").distinct()
-    lines = catalog.select("line_no", "category", "field")
-    if exports.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        ids = exports.agg(F.collect_list("export_id")).scalar()
-        grid = lines.select(F.explode(ids).alias("export_id"), "line_no", "category", "field")
-    elif lines.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        entries = lines.agg(F.collect_list(F.struct("line_no", "category", "field"))).scalar()
-        grid = exports.select("export_id", F.explode(entries).alias("e")).select(
-            "export_id", "e.line_no", "e.category", "e.field"
-        )
-    else:
-        raise ValueError("both the export list and the catalog are too large to lay out a grid")
+    ids = records.select("export_id").distinct().agg(F.collect_list("export_id")).scalar()
+    grid = catalog.select(F.explode(ids).alias("export_id"), "line_no", "category", "field")
     counts = _catalog_mentions(records, catalog, ["export_id"])
     out = grid.join(counts, ["export_id", "field"], "left").select(
         "export_id",
@@ -160,7 +147,10 @@ def gap_weights(cov: DataFrame) -> DataFrame:
         "line_no", "category", "field", "n_mentions",
         weight(m_all).alias("weight"), weight(m_cat).alias("weight_in_category"),
     )
-    return out.withColumn("category_weight", F.sum("weight").over(by_cat))
+    # Counts plus equal gap weights: the same sum whatever the order of the rows.
+    gaps = F.count_if(F.col("n_mentions") == 0).over(by_cat)
+    gap_weight = F.coalesce(F.max(F.when(F.col("n_mentions") == 0, F.col("weight"))).over(by_cat), F.lit(0.0))
+    return out.withColumn("category_weight", F.sum("n_mentions").over(by_cat) + gaps * gap_weight)
 
 
 def coverage_intensity(cov: DataFrame) -> DataFrame:

@@ -34,9 +34,14 @@ def rollup(expanded: DataFrame, path: list[str], measures: list[Column]) -> Data
 
 def count_rollup(expanded: DataFrame, path: list[str]) -> DataFrame:
     """Row counts at every level with each node's share of the total."""
-    total = expanded.agg(F.count(F.lit(1))).scalar()
-    out = rollup(expanded, path, [F.count(F.lit(1)).alias("n")])
-    return out.select("depth", *path, "n", (F.col("n") / total).alias("share"))
+    return with_share(rollup(expanded, path, [F.count(F.lit(1)).alias("n")]), "n").select("depth", *path, "n", "share")
+
+
+def with_share(nodes: DataFrame, value: str) -> DataFrame:
+    """Add each node's ``share`` of the total, which is the row at depth 0."""
+    total = nodes.where("depth = 0").select(F.col(value).cast("double").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.col(value).cast("double") / F.col("_total"))
+    return nodes.crossJoin(F.broadcast(total)).withColumn("share", share).drop("_total")  # one row
 
 
 def shared_value(c: str) -> Column:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostra.functions.text import clean_text
-from rostra.operators.common import BROADCAST_MAX_ROWS
+from rostra.functions.text import strip_ws
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -14,8 +13,8 @@ UNCATEGORIZED = "Uncategorized"
 def _clean(tax_rows: DataFrame) -> DataFrame:
     return tax_rows.select(
         F.col("line_no").cast("bigint").alias("line_no"),
-        clean_text("category").alias("category"),
-        clean_text("field").alias("field"),
+        strip_ws("category").alias("category"),
+        strip_ws("field").alias("field"),
     )
 
 
@@ -37,51 +36,14 @@ def catalog(tax_rows: DataFrame) -> DataFrame:
     return t.where(ok)
 
 
-def lookup_map(lookup_df: DataFrame) -> Column:
-    """The lookup as one ``map<field, category>`` value, as a scalar subquery.
-
-    Spark evaluates the subquery once and ships the map to every task with
-    the plan, so enrichment needs no join. Only for lookups of a checked size.
-    """
-    return lookup_df.agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "category")))
-    ).scalar()
-
-
-def fits_in_map(lookup_df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    return lookup_df.limit(max_rows + 1).count() <= max_rows
-
-
-def categorize(items: Column, tax_map: Column) -> Column:
-    """Each item's category, or ``Uncategorized``, item order kept."""
-    return F.transform(items, lambda f: F.coalesce(F.try_element_at(tax_map, f), F.lit(UNCATEGORIZED)))
-
-
-def enrich(records: DataFrame, lookup_df: DataFrame, strategy: str = "auto") -> DataFrame:
+def enrich(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
     """Add ``categories`` and ``n_uncategorized`` to every record row.
 
     ``categories`` lists the distinct categories of the record's fields in
     order of first appearance, ``Uncategorized`` standing for any field the
     lookup does not know (exact, case-sensitive match); it is null for a
-    record without fields. ``strategy``: ``map`` ships the lookup as one map
-    value, ``join`` explodes fields and joins the lookup (for a lookup too
-    large to ship), ``auto`` picks ``map`` when the lookup is small.
+    record without fields.
     """
-    if strategy == "auto":
-        strategy = "map" if fits_in_map(lookup_df) else "join"
-    if strategy == "map":
-        # Bind the map to a column: array lambdas cannot hold a subquery.
-        tax_map = F.col("_tax")
-        cats = F.array_distinct(categorize(F.col("fields"), tax_map))
-        unknown = F.size(F.filter("fields", lambda f: ~F.map_contains_key(tax_map, f)))
-        return (
-            records.withColumn("_tax", lookup_map(lookup_df))
-            .withColumn("categories", F.when(F.size("fields") > 0, cats))
-            .withColumn("n_uncategorized", unknown.cast("bigint"))
-            .drop("_tax")
-        )
-    if strategy != "join":
-        raise ValueError(f"unknown strategy {strategy!r}")
     # Lines are exact copies when export_id and line_no agree, so the
     # categories are worked out once per distinct line and joined back.
     keyed = records.select("export_id", "line_no", "fields").dropDuplicates(["export_id", "line_no"])
@@ -100,19 +62,8 @@ def enrich(records: DataFrame, lookup_df: DataFrame, strategy: str = "auto") ->
 def uncategorized(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
     """Records with at least one field the lookup does not know.
 
-    ``unknown_fields`` keeps those items in order, with repeats. A small
-    lookup is shipped as one map value; a large one is anti-joined against
-    the exploded fields, and the unknown items are regrouped per line.
+    ``unknown_fields`` keeps those items in order, with repeats.
     """
-    if fits_in_map(lookup_df):
-        known = F.col("_tax")
-        unknown = F.filter("fields", lambda f: ~F.map_contains_key(known, f))
-        return (
-            records.withColumn("_tax", lookup_map(lookup_df))
-            .withColumn("unknown_fields", unknown)
-            .where(F.size("unknown_fields") > 0)
-            .select("export_id", "line_no", "id", "unknown_fields")
-        )
     # Copies of a line agree in export_id and line_no: work per distinct line.
     keyed = records.select("export_id", "line_no", "fields").dropDuplicates(["export_id", "line_no"])
     items = keyed.select("export_id", "line_no", F.posexplode("fields").alias("pos", "field"))

@@ -22,11 +22,11 @@ def taxonomy_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def taxonomy_enrich(
-    spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT, strategy: str = "auto"
+    spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT
 ) -> DataFrame:
     """One export's records with the distinct categories of their fields."""
     records = export_records(spark, base_dir, export_id).select("export_id", "line_no", "id", "fields")
-    out = tax.enrich(records, taxonomy_lookup(spark, base_dir), strategy)
+    out = tax.enrich(records, taxonomy_lookup(spark, base_dir))
     return out.select("export_id", "line_no", "id", "fields", "categories", "n_uncategorized")
 
 

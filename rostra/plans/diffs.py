@@ -103,18 +103,18 @@ def run_diff(
 
     The diff is computed once and written as Parquet (``diff``), the document
     is written from that table (``document``) and the gate is decided only
-    from what was written, so a blocked run still leaves its diff behind.
+    from what was written, so a blocked run still leaves its diff behind. The
+    decision is stored beside them (``gate``) for publishing to obey.
     """
     pairs = d.pair_table(spark, [(new, old, new)])
     raw = raw.where(F.col("export_id").isin(old, new))
     diff = storage.materialize(spark, d.diff_pairs(raw, pairs), f"{out_dir}/diff")
     warns = d.warnings(diff)
     diff_document.write_document(diff, warns, f"{out_dir}/document")
-    gate = (
-        spark.read.parquet(f"{out_dir}/diff")
-        .agg(F.count_if(F.col("is_collision")).alias("n_collisions"))
-        .select("n_collisions", (F.col("n_collisions") > 0).alias("blocked"))
+    gate = diff.agg(F.count_if(F.col("is_collision")).alias("n_collisions")).select(
+        "n_collisions", (F.col("n_collisions") > 0).alias("blocked")
     )
+    gate = storage.materialize(spark, gate, f"{out_dir}/gate")
     return DiffRun(out_dir, diff, warns, gate)
 
 

@@ -9,9 +9,11 @@ literals in either quote style read as lists.
 
 from __future__ import annotations
 
-from rostra.functions.text import NULL_MARKERS, WHITESPACE
+from rostra.functions.text import NULL_MARKERS
 
-WS = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
+# Code points of Unicode white space.
+WHITE_SPACE = [*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+WS = " || ".join(f"chr({code})" for code in WHITE_SPACE)
 MARKERS = ", ".join("'" + m.replace("'", "''") + "'" for m in NULL_MARKERS)
 
 
@@ -66,15 +68,15 @@ def records(where: str = "export_id = 12") -> str:
 
 def catalog() -> str:
     return f"""(
-    SELECT line_no, {clean('category')} AS category, {clean('field')} AS field
+    SELECT line_no, trim(category, {WS}) AS category, trim(field, {WS}) AS field
     FROM taxonomy_rows
-    WHERE coalesce({clean('category')}, '') <> '' AND coalesce({clean('field')}, '') <> '')"""
+    WHERE coalesce(trim(category, {WS}), '') <> '' AND coalesce(trim(field, {WS}), '') <> '')"""
 
 
 def lookup() -> str:
     return f"""(
     SELECT field, arg_max(category, line_no) AS category
-    FROM (SELECT line_no, {clean('category')} AS category, {clean('field')} AS field FROM taxonomy_rows)
+    FROM (SELECT line_no, trim(category, {WS}) AS category, trim(field, {WS}) AS field FROM taxonomy_rows)
     WHERE category IS NOT NULL AND field IS NOT NULL
     GROUP BY field)"""
 

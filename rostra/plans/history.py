@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra.functions.stamps import day_stamp, long_stamp, short_revision
-from rostra.functions.text import to_id
 from rostra.operators import changelog
 from rostra.operators import diff as d
 from rostra.operators import ingest
@@ -21,11 +20,13 @@ from rostra.plans import duckdb_sql as sql
 from rostra.sources import storage, tables
 
 
-def _history_diff(raw: DataFrame, new_exports: list[int] | None = None) -> DataFrame:
+def _history_pairs(raw: DataFrame, new_exports: list[int] | None = None) -> DataFrame:
     pairs = d.consecutive_pairs(raw)
-    if new_exports is not None:
-        pairs = pairs.where(F.col("new_export").isin(list(new_exports)))
-    return d.diff_pairs(raw, pairs).withColumnRenamed("pair_id", "export_id")
+    return pairs if new_exports is None else pairs.where(F.col("new_export").isin(list(new_exports)))
+
+
+def _history_diff(raw: DataFrame, new_exports: list[int] | None = None) -> DataFrame:
+    return d.diff_pairs(raw, _history_pairs(raw, new_exports)).withColumnRenamed("pair_id", "export_id")
 
 
 def history_changelog(
@@ -41,9 +42,10 @@ def history_changelog(
     just their rows.
     """
     out = out_dir or storage.work_dir(spark, "history_changelog")
-    diff = _history_diff(tables.export_rows(spark, base_dir), exports)
-    storage.write_parquet(diff, f"{out}/changelog", partition_by=["export_id"], dynamic=True)
-    return spark.read.parquet(f"{out}/changelog").select("export_id", "id", "change_type", "changes")
+    raw = tables.export_rows(spark, base_dir)
+    diff = _history_diff(raw, exports).select("export_id", "id", "change_type", "changes")
+    run = _history_pairs(raw, exports).select(F.col("new_export").alias("export_id"))
+    return storage.replace_partitions(diff, f"{out}/changelog", "export_id", run, "change_type")
 
 
 def record_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,10 +106,13 @@ def changes_by_division(spark: SparkSession, base_dir: str) -> DataFrame:
 def warning_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every ID warning over the history, written partitioned by export."""
     out = out_dir or storage.work_dir(spark, "warning_history")
-    diff = _history_diff(tables.export_rows(spark, base_dir)).withColumnRenamed("export_id", "pair_id")
+    raw = tables.export_rows(spark, base_dir)
+    diff = _history_diff(raw).withColumnRenamed("export_id", "pair_id")
     warns = d.warnings(diff).withColumnRenamed("pair_id", "export_id")
-    storage.write_parquet(warns, f"{out}/warnings", partition_by=["export_id"], dynamic=True)
-    return spark.read.parquet(f"{out}/warnings").select("export_id", "kind", "id", "message")
+    run = _history_pairs(raw).select(F.col("new_export").alias("export_id"))
+    return storage.replace_partitions(
+        warns.select("export_id", "kind", "id", "message"), f"{out}/warnings", "export_id", run, "kind"
+    )
 
 
 def _upload_diff(spark: SparkSession, base_dir: str):
@@ -127,10 +132,11 @@ def changelog_entry(spark: SparkSession, base_dir: str, out_dir: str | None = No
     ups, pairs, diff = _upload_diff(spark, base_dir)
     based = pairs.where(F.col("old_export").isNotNull())
     entries = changelog.entries(d.summary(diff, based), ups)
-    storage.write_parquet(entries, f"{out}/changelog", partition_by=["upload_id"], dynamic=True)
-    return spark.read.parquet(f"{out}/changelog").select(
+    entries = entries.select(
         "upload_id", "export_id", "title", "labels", "n_new", "n_removed", "n_updated", "short_revision"
     )
+    run = based.select(F.col("pair_id").alias("upload_id"))
+    return storage.replace_partitions(entries, f"{out}/changelog", "upload_id", run, "title")
 
 
 def run_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,35 +153,60 @@ def run_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
 MERGED_COLUMNS = ["id"] + [name for name, _ in ingest.LIST_COLUMNS] + ["division", "contact"]
 
 
-def latest_snapshot_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current record table after merging every upload in landing order.
+def merge_uploads(spark: SparkSession, export_rows: DataFrame, uploads: DataFrame, out_dir: str) -> DataFrame:
+    """Merge the uploads that the current record table has not seen yet.
 
-    Merging an upload inserts its new IDs, updates IDs whose tracked values
-    changed in comparison form, and deletes IDs it lacks; unchanged IDs keep
-    the values they were last written with. The outcome is computed in one
-    pass: the final IDs are those of the last upload's export, and each takes
-    its values from the export of the upload that last inserted or changed
-    it (``last_changed_upload_id``). Re-applying an upload diffs an export
-    against itself, which changes nothing.
+    The table in ``out_dir`` is kept by the upload it was last merged with, and
+    uploads are merged in landing order. The last one decides which IDs are
+    there and all their values; the upload at which an ID was last new or changed
+    comes from the diffs of the new uploads or else from the table as it was.
+    Merging uploads again changes nothing.
     """
-    ups, pairs, diff = _upload_diff(spark, base_dir)
-    order = Window.orderBy(F.desc("landed_at"), F.desc("upload_id"))
-    last = ups.select("export_id", F.row_number().over(order).alias("_r")).where("_r = 1")
-    last_export = last.agg(F.first("export_id")).scalar()
-    touched = diff.where(F.col("change_type").isin("new", "changed")).join(
-        pairs.select("pair_id", "landed_at", F.col("new_export").alias("source_export")), "pair_id"
-    )
-    latest = touched.groupBy("id").agg(
-        F.max_by(F.struct("pair_id", "source_export"), F.struct("landed_at", "pair_id")).alias("_l")
-    ).select("id", F.col("_l.pair_id").alias("last_changed_upload_id"), F.col("_l.source_export").alias("export_id"))
-    records = ingest.clean_records(tables.export_rows(spark, base_dir)).where(F.col("id").isNotNull())
-    current_ids = records.where(F.col("export_id") == last_export).select("id").distinct()
-    values = records.select("export_id", *MERGED_COLUMNS).dropDuplicates(["export_id", "id"])
-    return (
-        current_ids.join(latest, "id")
-        .join(values, ["export_id", "id"])
-        .select(*MERGED_COLUMNS, "last_changed_upload_id")
-    )
+    path = f"{out_dir}/current"
+    columns = [*MERGED_COLUMNS, "last_changed_upload_id"]
+    order = Window.orderBy("landed_at", "upload_id")
+    log = uploads.select("upload_id", "export_id", "landed_at").withColumn("step", F.row_number().over(order))
+    table = storage.if_exists(lambda: spark.read.parquet(path))
+    seen = 0
+    if table is not None:
+        merged = table.select(F.col("merged_upload_id").alias("upload_id")).distinct()
+        seen = log.join(merged, "upload_id").agg(F.max("step")).first()[0] or 0
+    last = log.orderBy(F.desc("step")).first()  # one row of the upload log
+    if last is None:
+        return ingest.clean_records(export_rows.limit(0)).select(*MERGED_COLUMNS, F.lit(0).cast("bigint").alias(columns[-1]))
+    if last.step > seen:
+        new = log.where(F.col("step") >= seen)
+        pairs = d.upload_pairs(new)
+        pairs = pairs.where(F.col("old_export").isNotNull()) if seen else pairs
+        touched = d.diff_pairs(export_rows, pairs).where(F.col("change_type").isin("new", "changed"))
+        changed = (
+            touched.join(log.select(F.col("upload_id").alias("pair_id"), "step"), "pair_id")
+            .groupBy("id")
+            .agg(F.max_by("pair_id", "step").alias("changed_at"))
+        )
+        records = ingest.clean_records(export_rows.where(F.col("export_id") == last.export_id))
+        values = records.where(F.col("id").isNotNull()).select(*MERGED_COLUMNS).dropDuplicates(["id"])
+        merged = values.join(changed, "id", "left")
+        if seen:
+            before = log.where(F.col("step") == seen).first().upload_id
+            kept = table.where(F.col("merged_upload_id") == before).select("id", F.col("last_changed_upload_id").alias("kept_at"))
+            merged = merged.join(kept, "id", "left")
+        else:
+            merged = merged.withColumn("kept_at", F.lit(None).cast("bigint"))
+        merged = merged.select(
+            *MERGED_COLUMNS,
+            F.coalesce("changed_at", "kept_at").alias("last_changed_upload_id"),
+            F.lit(last.upload_id).cast("bigint").alias("merged_upload_id"),
+        )
+        run = merged.sparkSession.range(1).select(F.lit(last.upload_id).cast("bigint").alias("merged_upload_id"))
+        table = storage.replace_partitions(merged, path, "merged_upload_id", run, "id")
+    return table.where((F.col("merged_upload_id") == last.upload_id) & F.col("id").isNotNull()).select(*columns)
+
+
+def latest_snapshot_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current record table after merging every upload in landing order."""
+    out = out_dir or storage.work_dir(spark, "latest_snapshot_merge")
+    return merge_uploads(spark, tables.export_rows(spark, base_dir), tables.uploads(spark, base_dir), out)
 
 
 def stream_snapshot_diff(
@@ -194,75 +225,6 @@ def stream_snapshot_diff(
     return run_stream(spark, uploads_path, tables.export_rows(spark, base_dir), out, max_files_per_trigger)
 
 
-STATE_COLUMNS = ["id", "line_no", *d.TRACKED_COLUMNS, "last_changed_upload_id"]
-
-
-def apply_upload(
-    spark: SparkSession, export_rows: DataFrame, state: DataFrame | None, upload_id: int, export_id: int
-) -> DataFrame:
-    """The current table after merging one upload into ``state``.
-
-    ``state`` holds one row per current ID with the raw tracked cells it was
-    last written with (None before the first upload). The upload's export is
-    diffed against it under the snapshot-diff rules: new IDs are inserted,
-    IDs whose tracked values changed in comparison form are rewritten, IDs
-    the export lacks are deleted, and unchanged IDs keep their row. Applying
-    the same upload again finds no change and returns the same table.
-    """
-    tracked = d.TRACKED_COLUMNS
-    new_lines = export_rows.where(F.col("export_id") == F.lit(export_id)).select(
-        "export_id", "line_no", "id", *tracked
-    )
-    if state is None:
-        state = spark.createDataFrame([], ", ".join(
-            ["id bigint", "line_no bigint", *[f"{c} string" for c in tracked], "last_changed_upload_id bigint"]
-        ))
-    old_lines = state.select(
-        F.lit(-1).cast("bigint").alias("export_id"), "line_no", F.col("id").cast("string").alias("id"), *tracked
-    )
-    pairs = d.pair_table(spark, [(upload_id, -1, export_id)])
-    diff = d.diff_pairs(old_lines.unionByName(new_lines), pairs)
-    touched = diff.where(F.col("change_type").isin("new", "changed")).select("id")
-    typed = new_lines.select(to_id("id").alias("id"), "line_no", *tracked).where(F.col("id").isNotNull())
-    present = typed.select("id").distinct()
-    kept = state.join(present, "id", "left_semi").join(touched, "id", "left_anti")
-    written = (
-        typed.dropDuplicates(["id"])
-        .join(touched, "id", "left_semi")
-        .withColumn("last_changed_upload_id", F.lit(upload_id).cast("bigint"))
-    )
-    return kept.select(*STATE_COLUMNS).unionByName(written.select(*STATE_COLUMNS))
-
-
-def current_records(state: DataFrame) -> DataFrame:
-    """A merge state as typed record values."""
-    typed = ingest.clean_records(
-        state.select(F.lit(0).cast("bigint").alias("export_id"), "line_no", F.col("id").cast("string").alias("id"),
-                     *d.TRACKED_COLUMNS)
-    )
-    return typed.join(state.select("id", "last_changed_upload_id"), "id").select(*MERGED_COLUMNS, "last_changed_upload_id")
-
-
-def replay_uploads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every upload in landing order, writing each state as a table.
-
-    State ``<out_dir>/state/upload=<id>`` is the current table after that
-    upload; each merge reads the previous state back, so lineage never grows
-    past one upload. Returns the final current table.
-    """
-    out = out_dir or storage.work_dir(spark, "replay_uploads")
-    raw = tables.export_rows(spark, base_dir)
-    order = tables.uploads(spark, base_dir).select("upload_id", "export_id", "landed_at").orderBy("landed_at", "upload_id")
-    state = None
-    for u in order.collect():
-        state = storage.materialize(
-            spark, apply_upload(spark, raw, state, u.upload_id, u.export_id), f"{out}/state/upload={u.upload_id}"
-        )
-    if state is None:
-        return spark.createDataFrame([], "id bigint").select("id")
-    return current_records(state)
-
-
 # DuckDB SQL stating what run_stamp returns, over the same tables.
 
 RUN_STAMP_SQL = """

@@ -9,13 +9,14 @@ coverage and tripartite datasets are ``skipped``.
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra.operators import coverage as cov
+from rostra.operators import diff as d
 from rostra.operators import graph as g
 from rostra.operators import ingest
 from rostra.operators import taxonomy as tax
@@ -105,8 +106,59 @@ def report_publish(
     """
     out = out_dir or storage.work_dir(spark, "report_publish")
     tax_dir = taxonomy_dir or base_dir
-    has_taxonomy = "://" in tax_dir or os.path.exists(f"{tax_dir.rstrip('/')}/taxonomy_rows.parquet")
-    taxonomy = tables.taxonomy_rows(spark, tax_dir) if has_taxonomy else None
+    taxonomy = storage.if_exists(lambda: tables.taxonomy_rows(spark, tax_dir))
     return publish(
         spark, tables.export_rows(spark, base_dir), tables.uploads(spark, base_dir), taxonomy, out
     )
+
+
+def gated_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the upload cycle: diff every upload, then publish what no collision blocks.
+
+    All diffs are written first, blocked uploads included. A published upload
+    replaces the live report, so the report of the last one is what stays: its
+    datasets are written under its upload ID, once. Returns per upload whether it
+    was published and which report is live after it; a blocked upload is a row
+    with ``published`` false, a failure is an error.
+    """
+    out = out_dir or storage.work_dir(spark, "gated_publish")
+    raw, ups = tables.export_rows(spark, base_dir), tables.uploads(spark, base_dir)
+    pairs = d.upload_pairs(ups)
+    based = pairs.where(F.col("old_export").isNotNull())
+    diff = d.diff_pairs(raw, based).withColumnRenamed("pair_id", "upload_id")
+    run = based.select(F.col("pair_id").alias("upload_id"))
+    diff = storage.replace_partitions(
+        diff.select("upload_id", "id", "change_type", "changes", "is_collision"), f"{out}/diffs", "upload_id", run, "change_type"
+    )
+    collisions = diff.groupBy("upload_id").agg(F.count_if("is_collision").alias("n"))
+    so_far = Window.orderBy("landed_at", "upload_id").rowsBetween(Window.unboundedPreceding, 0)  # the upload log
+
+    def live(column: str) -> Column:
+        return F.last(F.when(F.col("published"), F.col(column)), ignorenulls=True).over(so_far)
+
+    decided = (
+        ups.select("upload_id", "export_id", "landed_at")
+        .join(collisions, "upload_id", "left")
+        .withColumn("n_collisions", F.coalesce("n", F.lit(0)))
+        .withColumn("published", F.col("n_collisions") == 0)
+        .withColumn("live_upload_id", live("upload_id"))
+        .withColumn("live_export_id", live("export_id"))
+    )
+    decided = spark.createDataFrame(decided.collect(), decided.schema)  # one row per upload
+    current = decided.orderBy(F.desc("landed_at"), F.desc("upload_id")).first()
+    taxonomy = tables.taxonomy_rows(spark, base_dir)
+    if current and current.live_upload_id is not None:
+        report = f"{out}/reports/upload-{current.live_upload_id}"
+        if storage.if_exists(lambda: spark.read.parquet(f"{report}/manifest")) is None:
+            # A fresh folder per attempt; the manifest names it once all datasets are there.
+            attempt = f"{report}/{uuid.uuid4().hex}"
+            manifest = publish(spark, raw, ups.where(F.col("upload_id") == current.live_upload_id), taxonomy, attempt)
+            storage.write_parquet(manifest.withColumn("folder", F.lit(attempt)), f"{report}/manifest")
+    mentions = (
+        cov.coverage_by_export(ingest.clean_records(raw), tax.catalog(taxonomy))
+        .groupBy(F.col("export_id").alias("live_export_id"))
+        .agg(F.sum("n_mentions").alias("live_mentions"))
+    )
+    return decided.join(mentions, "live_export_id", "left").select(
+        "upload_id", "export_id", "n_collisions", "published", "live_upload_id", "live_export_id", "live_mentions"
+    )

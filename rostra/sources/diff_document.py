@@ -11,12 +11,11 @@ reads the same way.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.operators.diff import CHANGE_TYPE
+from rostra.sources.storage import if_exists
 
 WARNING_TYPE = "struct<kind:string,id:bigint,message:string>"
 CHANGED_ROW_TYPE = f"struct<id:bigint,changes:{CHANGE_TYPE}>"
@@ -69,9 +68,9 @@ def read_document(spark: SparkSession, path: str, multi_line: bool = False) -> D
     Keys missing from the document read as empty lists, and a missing
     document gives an empty diff.
     """
-    if "://" not in path and not os.path.exists(path):
+    doc = if_exists(lambda: spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", multi_line).json(path))
+    if doc is None:
         return spark.createDataFrame([], ROWS_SCHEMA)
-    doc = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", multi_line).json(path)
     no_changes = F.lit(None).cast(CHANGE_TYPE)
     no_kind = F.lit(None).cast("string")
 

@@ -7,32 +7,47 @@ driver) sees the same files. Nothing here deletes data.
 
 from __future__ import annotations
 
-import tempfile
+import logging
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rostra.functions.text import ref
+
+log = logging.getLogger(__name__)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    On a cluster it must be set (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``). A ``local[...]`` session runs on one
-    machine, so when nothing is set it gets a fresh local folder.
+    ``spark.checkpoint.dir`` or the folder given to ``setCheckpointDir``; a
+    session with neither uses ``checkpoints`` in its warehouse, which a cluster
+    shares as well.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
-            "shared by the cluster; jobs write their tables there"
-        )
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path does not exist.
+
+    Spark itself looks the path up, so every spelling and file system counts.
+    """
+    try:
+        return read()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/rostra/{job}/{run_id or uuid.uuid4().hex}"
@@ -61,7 +76,23 @@ def write_parquet(
 def materialize(spark: SparkSession, df: DataFrame, path: str, **kw) -> DataFrame:
     """Write ``df`` and read it back, cutting its lineage at a shared table."""
     write_parquet(df, path, **kw)
-    return spark.read.parquet(path)
+    # With its own schema a table without rows reads back as well.
+    return spark.read.schema(df.schema).parquet(path).select(*map(ref, df.columns))
+
+
+def replace_partitions(df: DataFrame, path: str, key: str, run: DataFrame, never_null: str) -> DataFrame:
+    """Write the rows of the ``key`` values in ``run`` and return the whole table.
+
+    The partition of every such value is replaced, also when it has no rows
+    now: each holds a marker row without ``never_null``, which reading skips.
+    """
+    markers = run.select(F.col(key)).distinct()
+    for name, kind in df.dtypes:
+        if name != key:
+            markers = markers.withColumn(name, F.lit(None).cast(kind))
+    write_parquet(df.unionByName(markers), path, partition_by=[key], dynamic=True)
+    table = df.sparkSession.read.schema(df.schema).parquet(path).select(*map(ref, df.columns))
+    return table.where(F.col(never_null).isNotNull())
 
 
 def write_all(
@@ -85,6 +116,7 @@ def write_all(
             write_parquet(df, path)
             return path, ("ok", spark.read.parquet(path).count())
         except Exception:
+            log.exception("could not write %s", path)
             return path, ("failed", None)
 
     with ThreadPoolExecutor(max_workers=max_workers) as pool:

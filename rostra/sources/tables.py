@@ -6,12 +6,13 @@ and filter pushdown down to Parquet.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostra.sources.storage import if_exists
+
 # Headers of the partnership export sheet, in file order, with the column
 # name each one lands under in the raw record table.
 EXPORT_HEADERS = [
@@ -94,15 +95,15 @@ def read_csv_export(
     """
     if not re.search(r"\.csv$", path, flags=re.IGNORECASE):
         raise ValueError(f"not a CSV file: {path}")
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(path)
-    df = (
-        spark.read.option("header", True)
+    df = if_exists(
+        lambda: spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", False)
         .csv(path)
     )
+    if df is None:
+        raise FileNotFoundError(path)
     rename = {normalize_header(h).lower(): name for h, name in EXPORT_HEADERS + TAXONOMY_HEADERS}
     names = [rename.get(normalize_header(c).lower(), normalize_header(c)) for c in df.columns]
     df = df.toDF(*names)

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -87,18 +87,18 @@ class SnapshotDiffSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select("upload_id", "export_id", "landed_at").dropDuplicates(["upload_id"])
         known = self.handled().join(batch.select("upload_id"), "upload_id", "left_anti")
-        first_landed = batch.agg(F.min("landed_at")).first()[0]
-        if first_landed is None:
+        if batch.isEmpty():
             return
-        # Only the last handled upload before this batch matters as baseline.
-        before = known.where(F.col("landed_at") < F.lit(first_landed)).orderBy(
-            F.desc("landed_at"), F.desc("upload_id")
-        ).limit(1)
-        pairs = d.upload_pairs(before.unionByName(batch)).join(batch.select(F.col("upload_id").alias("pair_id")), "pair_id")
-        # Scratch tables get a fresh folder per attempt, so a replayed batch
-        # never meets the leftovers of an earlier attempt.
-        attempt = uuid.uuid4().hex
-        pairs = storage.materialize(self.spark, pairs, self._path(f"scratch/{epoch_id}-{attempt}/pairs"))
+        # The new uploads, and those that follow one of them: their baseline is new.
+        order = Window.orderBy("landed_at", "upload_id")
+        follows = known.unionByName(batch).select(
+            F.col("upload_id").alias("pair_id"), F.lag("upload_id").over(order).alias("previous")
+        )
+        ids = batch.select(F.col("upload_id").alias("new_id"))
+        run = follows.join(ids, F.col("new_id").isin(F.col("pair_id"), F.col("previous")), "left_semi")
+        pairs = d.upload_pairs(known.unionByName(batch)).join(run.select("pair_id"), "pair_id")
+        # A fresh folder per attempt, so a replayed batch never meets leftovers.
+        pairs = storage.materialize(self.spark, pairs, self._path(f"scratch/{epoch_id}-{uuid.uuid4().hex}/pairs"))
         based = pairs.where(F.col("old_export").isNotNull())
         # Read only the exports this batch compares: a handful of ids, so a
         # literal filter lets the scan skip every other export's files.
@@ -111,16 +111,12 @@ class SnapshotDiffSink:
         ]
         rows = self.export_rows.where(F.col("export_id").isin(ids))
         diff = d.diff_pairs(rows, based)
-        diff = storage.materialize(
-            self.spark,
-            diff.withColumnRenamed("pair_id", "upload_id"),
-            self._path(f"scratch/{epoch_id}-{attempt}/diff"),
+        run = based.select(F.col("pair_id").alias("upload_id"))
+        changes = diff.withColumnRenamed("pair_id", "upload_id").select(
+            "upload_id", "id", "change_type", "changes", "is_collision"
         )
-        storage.write_parquet(
-            diff.select("upload_id", "id", "change_type", "changes", "is_collision"),
-            self._path("changes"),
-            partition_by=["upload_id"],
-            dynamic=True,
+        diff = storage.replace_partitions(changes, self._path("changes"), "upload_id", run, "change_type").join(
+            run, "upload_id", "left_semi"
         )
         counts = diff.groupBy("upload_id").agg(
             F.count_if(F.col("change_type") == "new").alias("n_new"),

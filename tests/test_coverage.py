@@ -22,15 +22,29 @@ def test_lookup_last_wins_and_trims(spark):
     ]
 
 
-def test_enrich_both_strategies(spark):
+def test_markers_are_names_in_the_taxonomy(spark):
+    # Made up: fields and categories that look like missing values.
+    t = spark.createDataFrame([(2, "None", " NA "), (3, " ", "x")], TAX)
+    assert dict(tax.lookup(t).collect()) == {"NA": "None", "x": ""}
+    assert [tuple(r) for r in tax.catalog(t).collect()] == [(2, "None", "NA")]
+
+
+def test_equal_categories_keep_sheet_order(spark):
+    # Made up: both categories weigh the same, with gaps between other counts.
+    rows = [(i, c, f"{c}{i}", n) for i, (c, n) in enumerate([("B", 0), ("B", 7), ("A", 7), ("A", 0), ("B", 0), ("A", 0), ("B", 1), ("A", 1)])]
+    for seed in range(3):
+        c = spark.createDataFrame(rows, "line_no bigint, category string, field string, n_mentions bigint").orderBy(F.rand(seed))
+        assert {r.category: r.category_rank for r in cov.coverage_rank(c).collect()} == {"B": 1, "A": 2}
+
+
+def test_enrich(spark):
     t = spark.createDataFrame([(2, "C1", "f1"), (3, "C2", "f2"), (4, "C1", "f3")], TAX)
     r = spark.createDataFrame(
         [(12, 1, 1, ["f1", "f3"]), (12, 2, 2, ["f2", "x", "f1"]), (12, 3, 3, []), (12, 3, 3, [])],
         "export_id bigint, line_no bigint, id bigint, fields array<string>",
     )
-    for strategy in ["map", "join"]:
-        got = sorted((x.line_no, x.categories, x.n_uncategorized) for x in tax.enrich(r, tax.lookup(t), strategy).collect())
-        assert got == [(1, ["C1"], 0), (2, ["C2", "Uncategorized", "C1"], 1), (3, None, 0), (3, None, 0)]
+    got = sorted((x.line_no, x.categories, x.n_uncategorized) for x in tax.enrich(r, tax.lookup(t)).collect())
+    assert got == [(1, ["C1"], 0), (2, ["C2", "Uncategorized", "C1"], 1), (3, None, 0), (3, None, 0)]
 
 
 def test_gap_weights(spark):
@@ -63,13 +77,11 @@ def test_count_labels(spark):
     assert got == {"A": "1 partnership", "B": "5 partnerships · 1 gap", None: "2/3"}
 
 
-def test_unknown_fields_same_for_small_and_large_lookups(spark, monkeypatch):
+def test_unknown_fields_keep_order_and_repeats(spark):
     t = spark.createDataFrame([(2, "C1", "f1"), (3, "C2", "f2")], TAX)
     r = spark.createDataFrame(
         [(12, 1, 1, ["x", "f1", "x", "y"]), (12, 1, 1, ["x", "f1", "x", "y"]), (12, 2, 2, ["f2"]), (12, 3, 3, [])],
         "export_id bigint, line_no bigint, id bigint, fields array<string>",
     )
-    small = sorted((x.line_no, x.unknown_fields) for x in tax.uncategorized(r, tax.lookup(t)).collect())
-    monkeypatch.setattr(tax, "fits_in_map", lambda *a, **k: False)
-    large = sorted((x.line_no, x.unknown_fields) for x in tax.uncategorized(r, tax.lookup(t)).collect())
-    assert small == large == [(1, ["x", "x", "y"]), (1, ["x", "x", "y"])]
+    got = sorted((x.line_no, x.unknown_fields) for x in tax.uncategorized(r, tax.lookup(t)).collect())
+    assert got == [(1, ["x", "x", "y"]), (1, ["x", "x", "y"])]

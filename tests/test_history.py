@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plain import TRACKED, as_id, as_list, canonical, clean
 from rostra.plans import diffs, history, report
+from rostra.sources import storage, tables
 from rostra.streaming import snapshot_stream
 
 
@@ -22,10 +23,28 @@ def test_changelog_is_the_union_of_consecutive_diffs(spark, sf001, out_dir):
         assert at_v.exceptAll(one).count() == 0 and one.exceptAll(at_v).count() == 0
 
 
-def test_rerunning_an_export_replaces_its_rows(spark, sf001, out_dir):
-    first = history.history_changelog(spark, sf001, out_dir).count()
-    again = history.history_changelog(spark, sf001, out_dir, exports=[5]).count()
-    assert again == first
+def _exports(spark, folder, exports: dict[int, str], renamed: str = "B") -> str:
+    """Made-up exports of the records 1 and 2; each text is record 1's organization."""
+    rows = [(e, n, str(n), org if n == 1 else "Z") for e, org in exports.items() for n in (1, 2)]
+    blank = [c for c in TRACKED if c != "org_name"]
+    table = spark.createDataFrame(rows, "export_id bigint, line_no bigint, id string, org_name string")
+    table.select("*", *[F.lit(None).cast("string").alias(c) for c in blank]).write.parquet(f"{folder}/export_rows.parquet")
+    return str(folder)
+
+
+def test_rerunning_an_export_without_changes_leaves_no_old_rows(spark, out_dir, tmp_path):
+    changed = _exports(spark, tmp_path / "a", {1: "A", 2: "B", 3: "B"})
+    same = _exports(spark, tmp_path / "b", {1: "A", 2: "A", 3: "B"})
+    assert [r.export_id for r in history.history_changelog(spark, changed, out_dir).collect()] == [2]
+    assert history.history_changelog(spark, same, out_dir, exports=[2]).count() == 0
+    assert [r.kind for r in history.warning_history(spark, changed, out_dir).collect()] == ["collision"]
+    assert [r.export_id for r in history.warning_history(spark, same, out_dir).collect()] == [3]
+
+
+def test_one_export_is_only_a_baseline(spark, out_dir, tmp_path):
+    one = _exports(spark, tmp_path / "one", {1: "A"})
+    assert history.history_changelog(spark, one, out_dir).collect() == []
+    assert history.warning_history(spark, one, out_dir).collect() == []
 
 
 def test_lifecycle_counts_agree_with_changelog(spark, sf001, out_dir):
@@ -38,7 +57,7 @@ def test_lifecycle_counts_agree_with_changelog(spark, sf001, out_dir):
 
 
 def _plain_merge(rows, uploads):
-    """Merge uploads one by one in landing order, row by row."""
+    """Merge uploads one by one in landing order; every upload brings its own values."""
     by_export = {}
     for r in rows:
         i = as_id(r["id"])
@@ -51,8 +70,8 @@ def _plain_merge(rows, uploads):
             if i not in snap:
                 del state[i]
         for i, r in snap.items():
-            if i not in state or any(canonical(state[i][0][c]) != canonical(r[c]) for c in TRACKED):
-                state[i] = (r, u["upload_id"])
+            known = i in state and all(canonical(state[i][0][c]) == canonical(r[c]) for c in TRACKED)
+            state[i] = (r, state[i][1] if known else u["upload_id"])
     return state
 
 
@@ -129,15 +148,59 @@ def test_report_manifest_and_missing_taxonomy(spark, sf001, out_dir):
     assert m2["coverage"] == "skipped" and m2["tripartite_nodes"] == "skipped" and m2["top_orgs"] == "ok"
 
 
-def test_upload_by_upload_merge_matches_the_one_pass_table(spark, data_root, out_dir):
+def test_merging_in_steps_or_again_changes_nothing(spark, data_root, out_dir):
     path = str(data_root / "sf0.001")
-    one_pass = history.latest_snapshot_merge(spark, path)
-    replayed = history.replay_uploads(spark, path, out_dir)
-    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, replayed.collect()))
-    # Applying the last upload again changes nothing.
-    last = spark.read.parquet(f"{out_dir}/state/upload=1013")
-    again = history.apply_upload(spark, spark.read.parquet(f"{path}/export_rows.parquet"), last, 1013, 12)
-    assert again.exceptAll(last).count() == 0 and last.exceptAll(again).count() == 0
+    rows, ups = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("export_rows", "uploads"))
+    whole = sorted(map(tuple, history.latest_snapshot_merge(spark, path).collect()))
+    for first in (3, 7, 13, 13):
+        landed = ups.orderBy("landed_at", "upload_id").limit(first)
+        got = history.merge_uploads(spark, rows, landed, out_dir)
+    assert sorted(map(tuple, got.collect())) == whole
+
+
+def test_stream_does_not_depend_on_arrival_order(spark, sf001):
+    landing, rows = _split_uploads(spark, sf001), spark.read.parquet(f"{sf001}/export_rows.parquet")
+    results = []
+    for order in ([[0, 1, 2, 3]], [[0], [1], [3], [2]]):
+        seen, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+        for batch in order:
+            for n in batch:
+                shutil.copytree(f"{landing}/part={n:03d}", f"{seen}/part={n:03d}")
+            summary = snapshot_stream.run_stream(spark, f"{seen}/*", rows, out, 20)
+        changes = spark.read.parquet(f"{out}/changes").where("change_type is not null")
+        results.append((_summary_rows(summary), sorted(map(str, changes.select("upload_id", "id", "change_type").collect()))))
+    assert results[0] == results[1]
+
+
+def test_collision_blocks_publishing_but_not_the_diff(spark, sf001, out_dir, tmp_path):
+    folder = _exports(spark, tmp_path / "x", {1: "A", 2: "B", 3: "B"})  # made up: record 1 is renamed at export 2
+    full = spark.read.parquet(f"{sf001}/export_rows.parquet")
+    have = spark.read.parquet(f"{folder}/export_rows.parquet")
+    missing = [F.lit(None).cast(t).alias(c) for c, t in full.dtypes if c not in have.columns]
+    have.select("*", *missing).write.parquet(f"{folder}/t/export_rows.parquet")
+    ups = spark.read.parquet(f"{sf001}/uploads.parquet").where("export_id <= 3").dropDuplicates(["export_id"])
+    ups.withColumn("upload_id", F.col("export_id")).withColumn(
+        "landed_at", F.timestamp_seconds(F.col("export_id"))
+    ).write.parquet(f"{folder}/t/uploads.parquet")
+    spark.read.parquet(f"{sf001}/taxonomy_rows.parquet").write.parquet(f"{folder}/t/taxonomy_rows.parquet")
+    for _ in range(2):
+        got = report.gated_publish(spark, f"{folder}/t", out_dir).orderBy("upload_id").collect()
+        assert [(r.published, r.n_collisions, r.live_upload_id) for r in got] == [(True, 0, 1), (False, 1, 1), (True, 0, 3)]
+    assert spark.read.parquet(f"{out_dir}/diffs").where("is_collision").count() == 1
+    run = diffs.run_diff(spark, have, 1, 2, f"{out_dir}/one")
+    with pytest.raises(diffs.PublishBlocked):
+        run.enforce_gate()
+    assert spark.read.parquet(f"{out_dir}/one/gate").first().blocked
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_path_spelling_never_hides_a_table(spark, sf001, prefix, tmp_path):
+    out = f"{prefix}{tmp_path}/diff"
+    run = diffs.run_diff(spark, spark.read.parquet(f"{sf001}/export_rows.parquet"), 11, 12, out)
+    assert diffs.diff_document.read_document(spark, f"{out}/document").count() == run.diff.count() + run.warnings.count()
+    assert diffs.diff_document.read_document(spark, f"{out}/nothing").count() == 0
+    assert storage.if_exists(lambda: tables.taxonomy_rows(spark, f"{prefix}{sf001}")) is not None
+    assert storage.if_exists(lambda: tables.taxonomy_rows(spark, f"{prefix}{tmp_path}")) is None
 
 
 def test_changelog_titles_and_labels(spark):

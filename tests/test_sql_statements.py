@@ -57,6 +57,7 @@ CASES = {
     "join_list": (records.join_list_view, records.JOIN_LIST_SQL),
     "canonical_value": (records.canonical_value, records.CANONICAL_VALUE_SQL),
     "uncategorized_records": (coverage.uncategorized_records, coverage.UNCATEGORIZED_RECORDS_SQL),
+    "hierarchy_rollup": (hierarchy.hierarchy_rollup, hierarchy.HIERARCHY_ROLLUP_SQL),
     "taxonomy_enrich": (coverage.taxonomy_enrich, coverage.TAXONOMY_ENRICH_SQL),
     "bipartite_facts": (graphs.bipartite_facts, graphs.BIPARTITE_FACTS_SQL),
     "tripartite_facts": (graphs.tripartite_facts, graphs.TRIPARTITE_FACTS_SQL),

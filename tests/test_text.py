@@ -113,3 +113,17 @@ def test_parse_amount(spark):
     df = spark.createDataFrame([("$250,000",), ("250000",), ("250,000.00",), ("TBD",), ("250.0K",), (None,)], "a string")
     got = [None if r.v is None else float(r.v) for r in df.select(T.parse_amount("a").alias("v")).collect()]
     assert got == [250000.0, 250000.0, 250000.0, None, None, None]
+
+
+def test_cells_with_known_results(spark):
+    # Made-up cells with the results written out.
+    spaces = "\u1680\u2028\u2029\u202f\u205f\u3000"
+    ids = {"123.0": 123, "007": 7, "123.0000001": None, "1e-7": None, "1e-30": None, "12.5": None, "1e3": 1000, "TBD": None}
+    lists = {
+        r"['Caf\xe9']": ["Café"], r"['a\\x41']": [r"a\x41"], r'["tab\tend", "\u00e9"]': ["tab\tend", "é"],
+        r"['\d+']": [r"\d+"], f"{spaces}A{spaces}": ["A"],
+    }
+    cells = spark.createDataFrame([(c,) for c in [*ids, *lists]], "c string")
+    got = {r.c: r for r in cells.select("c", T.to_id("c").alias("i"), T.parse_list(T.clean_sql("`c`")).alias("l")).collect()}
+    assert {c: got[c].i for c in ids} == ids
+    assert {c: got[c].l for c in lists} == lists
