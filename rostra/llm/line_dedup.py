@@ -150,11 +150,13 @@ def verified_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
 
 def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc``, ``text_key``, ``line_no`` (from 0) and ``line`` of all lines that are not blank."""
-    return docs.select(
-        F.col(id_col).alias("doc"),
-        F.xxhash64(text_col).alias("text_key"),
-        F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"),
-    ).where(F.col("line").rlike(r"\S"))
+    # The hash is taken before the lines are dealt out, or each would carry the whole text.
+    cut = docs.select(
+        F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.split(text_col, "\n").alias("lines")
+    )
+    return cut.select("doc", "text_key", F.posexplode("lines").alias("line_no", "line")).where(
+        F.col("line").rlike(r"\S")
+    )
 
 
 def line_classes(
