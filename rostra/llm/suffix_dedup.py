@@ -4,7 +4,7 @@ Every byte covered by a string of ``length`` bytes that also starts in a
 document with a smaller id is removed. The suffixes of a large corpus can't be
 sorted in one place, so they are dealt out by content first:
 
-1. Each window of ``length`` bytes has an anchor, the 12-byte string inside it
+1. Each window of ``length`` bytes has an anchor, the 16-byte string inside it
    with the lowest hash. Equal windows have equal anchors, so anchors that occur
    in one document only can't belong to a repeat.
 2. The text around the remaining anchors is sent to the anchor's bucket. All
@@ -37,7 +37,7 @@ from rostra.llm.blocks import slices
 from rostra.llm.crowds import gather_units, units
 
 LENGTH = 50
-ANCHOR = 12  # between 8 and 16
+ANCHOR = 16  # between 8 and 16; shorter ones are shared by chance too often
 # Text whose suffixes are sorted together; only a single anchor's may be longer.
 SORTED_BYTES = 1 << 20
 BUCKETS_PER_PARTITION = 4
