@@ -67,50 +67,63 @@ def window_hits(docs: DataFrame, windows: DataFrame, id_col: str, text_col: str)
     cut = docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), words(F.col(text_col)).alias("w")
     )
-    passes = max(1, -(-windows.count() // WINDOWS_AT_ONCE))
+    # One shingle of each size in use starts at every word. The outer form keeps
+    # Spark from cutting the words once more just to skip texts without any.
+    inside = (
+        cut.select("doc", "text_key", "w", F.posexplode_outer("w").alias("at", "word"))
+        .where(F.col("at").isNotNull())
+        .withColumn(
+            "shingle",
+            F.explode(
+                F.array(*[F.when(F.col("at") + k <= F.size("w"), shingle_at("w", F.col("at"), k)) for k in sizes])
+            ),
+        )
+        if sizes
+        else None
+    )
+    # Every shingle of every window, with its place inside the window.
+    k = F.col("k")
+    places = F.transform(
+        F.sequence(F.lit(0), length - k),
+        lambda i: F.struct(
+            F.coalesce(*[F.when(k == n, shingle_at("window", i, n)) for n in sizes] or [F.lit(0)]).alias("shingle"),
+            i.alias("offset"),
+        ),
+    )
+    passes = -(-windows.count() // WINDOWS_AT_ONCE)
     hits = None
     for part in range(passes):
-        for k in sizes:
-            # Every shingle of every window, with its place inside the window.
-            places = F.transform(
-                F.sequence(F.lit(0), length - k),
-                lambda i: F.struct(shingle_at("window", i, k).alias("shingle"), i.alias("offset")),
-            )
-            own = (
-                shingled.where((F.col("k") == k) & (F.pmod(F.xxhash64("window"), F.lit(passes)) == part))
-                .select("window", "items", F.explode(places).alias("p"))
-                .select("window", "items", "p.shingle", "p.offset")
-            )
-            inside = cut.select("doc", "text_key", "w", F.posexplode("w").alias("at", "word")).where(
-                F.col("at") <= F.size("w") - k
-            )
-            inside = inside.withColumn("shingle", shingle_at("w", F.col("at"), k))
-            counts = (
-                inside.select("shingle")
-                .join(F.broadcast(own.select("shingle").distinct()), "shingle")
-                .groupBy("shingle")
-                .agg(F.count("*").alias("n"))
-            )
-            counts = materialize(spark, counts, f"{folder}/counts-{part}-{k}")
-            # A window with a shingle that no document has cannot occur: no count, no join.
-            rarest = (
-                own.join(counts, "shingle", "left")
-                .groupBy("window")
-                .agg(
-                    F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rare"),
-                    F.first("items").alias("items"),
-                )
-                .where("rare.n > 0")
-                .select("window", "items", "rare.shingle", "rare.offset")
-            )
-            start = F.col("at") - F.col("offset")
-            found = (
-                inside.join(F.broadcast(rarest), "shingle")
-                .where((start >= 0) & (start + F.size("window") <= F.size("w")))
-                .where(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
-                .select("doc", "text_key", start.alias("start"), (start + F.size("window")).alias("stop"), "items")
+        own = (
+            shingled.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == part)
+            .select("window", "items", F.explode(places).alias("p"))
+            .select("window", "items", "p.shingle", "p.offset")
+        )
+        counts = (
+            inside.select("shingle")
+            .join(F.broadcast(own.select("shingle").distinct()), "shingle")
+            .groupBy("shingle")
+            .agg(F.count("*").alias("n"))
+        )
+        counts = materialize(spark, counts, f"{folder}/counts-{part}")
+        # A window with a shingle that no document has cannot occur: no count, no join.
+        rarest = (
+            own.join(counts, "shingle", "left")
+            .groupBy("window")
+            .agg(
+                F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rare"),
+                F.first("items").alias("items"),
             )
-            hits = found if hits is None else hits.union(found)
+            .where("rare.n > 0")
+            .select("window", "items", "rare.shingle", "rare.offset")
+        )
+        start = F.col("at") - F.col("offset")
+        found = (
+            inside.join(F.broadcast(rarest), "shingle")
+            .where((start >= 0) & (start + F.size("window") <= F.size("w")))
+            .where(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
+            .select("doc", "text_key", start.alias("start"), (start + F.size("window")).alias("stop"), "items")
+        )
+        hits = found if hits is None else hits.union(found)
     if hits is None:
         hits = cut.where(F.lit(False)).select(
             "doc", "text_key", F.lit(0).alias("start"), F.lit(0).alias("stop"), F.array(F.lit("")).alias("items")
