@@ -154,7 +154,8 @@ def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     cut = docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.split(text_col, "\n").alias("lines")
     )
-    return cut.select("doc", "text_key", F.posexplode("lines").alias("line_no", "line")).where(
+    # The outer form keeps Spark from splitting texts once more just to skip nulls.
+    return cut.select("doc", "text_key", F.posexplode_outer("lines").alias("line_no", "line")).where(
         F.col("line").rlike(r"\S")
     )
 
