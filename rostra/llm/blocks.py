@@ -1,8 +1,8 @@
 """Bounded work units inside Arrow batches.
 
 An Arrow batch holds a fixed number of rows, so with long texts its Python
-strings can take gigabytes. The helpers here walk a batch in slices whose
-total text size is bounded; a single text is never cut.
+objects can take gigabytes. The helpers here walk a batch in slices whose
+total size is bounded; a single row is never cut.
 """
 
 from __future__ import annotations
@@ -16,9 +16,24 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4_000_000
 
 
+def row_bytes(column: pa.Array) -> np.ndarray:
+    """Size of every row in bytes: texts by length, lists and structs with all they hold."""
+    kind = column.type
+    if pa.types.is_list(kind):
+        size = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        before = np.append(0, np.cumsum(row_bytes(column.flatten())))
+        ends = np.cumsum(size)
+        return before[ends] - before[ends - size] + 8
+    if pa.types.is_struct(kind):
+        return sum((row_bytes(field) for field in column.flatten()), np.zeros(len(column), np.int64))
+    if pa.types.is_string(kind) or pa.types.is_binary(kind):
+        return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.full(len(column), 8)
+
+
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of a text column of at most ``most`` bytes, or one row."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    """Consecutive slices of a column of at most ``most`` bytes, or one row."""
+    ends = np.cumsum(row_bytes(column))
     start = 0
     while start < len(column):
         before = ends[start - 1] if start else 0
@@ -28,8 +43,8 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def by_slices(
-    column: pa.Array, work: Callable[[list[str | None]], pa.Array], kind: pa.DataType
+    column: pa.Array, work: Callable[[list], pa.Array], kind: pa.DataType, most: int = SLICE_BYTES
 ) -> pa.Array:
-    """Apply ``work`` to the texts slice by slice and join its arrays."""
-    done = [work(part.to_pylist()) for part in slices(column)]
+    """Apply ``work`` to the values slice by slice and join its arrays."""
+    done = [work(part.to_pylist()) for part in slices(column, most)]
     return pa.concat_arrays(done) if done else pa.array([], kind)

@@ -21,6 +21,8 @@ from rostra.llm import (
     simhash,
     suffix_dedup,
     token_counts,
+    vector_search,
+    whitening,
 )
 from rostra.sources.tables import read_table
 
@@ -94,6 +96,28 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), least_cosine=0.95)
 
 
+def whole_numbers(vector: str, scale: int) -> Column:
+    """Every component times ``scale``, rounded down; null unless all are finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+
+
+def best_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners by inner product for every fiftieth embedding."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), whole_numbers("embedding", 256).alias("vector"))
+    found = vector_search.largest_products(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    grid = F.transform(whole_numbers("embedding", 64), lambda x: x + 1_000_000)
+    found = whitening.whiten(embeddings.select(F.col("vec_id").alias("id"), grid.alias("vector")), components=32)
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
 def held_out(id_col: str) -> Column:
     """A fixed quarter of the documents that no language model learns from."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
