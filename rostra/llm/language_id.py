@@ -35,6 +35,7 @@ HELD_BACK = 5  # every fifth text of the sample calibrates
 PIECE_WORDS = 6  # longest short text
 REJECTED_SHARE = 0.002  # of the held-back texts, lowest scores
 UNKNOWN = "und"
+PREDICTED_BYTES = 250_000  # text looked at together; its n-grams take some sixty times as much
 
 # Letters as they are (A-Z lowered), everything else in ASCII as a space.
 FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower()], np.uint8)
@@ -128,13 +129,16 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """Train on a bounded sample of the rows that have a label and a letter.
 
     Ids only decide which rows are in the sample: those with the lowest hashes,
-    about ``SAMPLE`` divided by the number of languages for each.
+    about ``SAMPLE`` divided by the number of languages for each. A table without
+    rows gives a model that knows no language.
     """
     rows = labelled.where(F.col(label_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}  # one row per language
+    if not sizes and labelled.isEmpty():
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     if not sizes:
         raise ValueError("no labelled rows to learn languages from")
-    draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) / 1_000_000
+    draw = F.shiftrightunsigned(F.xxhash64(id_col), 11) / float(1 << 53)
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, SAMPLE / len(sizes) / n)])
     sample = (
         rows.where((draw < shares[F.col(label_col)]) & F.col(text_col).rlike(r"\p{L}"))
@@ -151,7 +155,8 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """``lang``, ``score`` (0 to 1) and ``accepted`` of a text column.
 
     Null texts and those without a letter are ``und`` with score 0, and
-    rejected like all texts whose best score is below the calibrated limit.
+    rejected like all texts whose best score is below the calibrated limit. A model
+    that knows no language finds all texts ``und``.
     """
 
     def best(texts: list[str | None]) -> pa.Array:
@@ -167,8 +172,10 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double,accepted:boolean>")
     def compute(column: pa.Array) -> pa.Array:
-        return by_slices(column, best, kind)
+        return by_slices(column, best, kind, PREDICTED_BYTES)
 
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+    if not model.languages:
+        return nothing
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.when(has_letter, compute(text)).otherwise(nothing)
