@@ -12,7 +12,8 @@ With 8 bands of 4 bins, a pair with similarity 0.8 becomes a candidate with
 probability 0.985, one with 0.9 with probability above 0.9999.
 
 Blank lines separate paragraphs: they are never duplicates. Lines shorter than
-a shingle equal only themselves. Null texts have no lines.
+a shingle equal only themselves. Null texts have no lines. Documents with a null
+id take part: their lines go if another document has them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostra.functions.text import ref
 from rostra.llm.blocks import by_slices
 from rostra.llm.components import connected_components
 from rostra.llm.crowds import comparison_units, gather_units, matrix, units
@@ -174,7 +176,7 @@ def line_classes(
     # Two independent hashes stand for the line's text.
     same = F.struct(F.xxhash64("line").alias("x"), F.xxhash64(F.lit(1), "line").alias("y"))
     lines = split_lines(docs, id_col, text_col).withColumn("same", same)
-    place = F.struct("doc", "line_no", "text_key")
+    place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "line_no", "text_key")
     distinct = materialize(
         spark,
         lines.select("same", place.alias("first"), bands(F.col("line")).alias("bands"))
@@ -195,9 +197,10 @@ def line_classes(
         f"{folder}/candidates",
     )
     wanted = candidates.select("id").distinct().join(distinct.select("id", "first"), "id").select("id", "first.*")
+    own, asked = split_lines(docs, id_col, text_col).alias("own"), wanted.alias("asked")
+    same_line = (F.col("own.text_key") == F.col("asked.text_key")) & (F.col("own.line_no") == F.col("asked.line_no"))
     texts = (
-        split_lines(docs, id_col, text_col)
-        .join(wanted, ["doc", "text_key", "line_no"])
+        own.join(asked, same_line & F.col("own.doc").eqNullSafe(F.col("asked.doc")))
         .groupBy("id")
         .agg(F.first("line").alias("line"))
     )
@@ -223,20 +226,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that had none to begin with stay as they are.
     """
     classes = line_classes(docs, id_col, text_col)
-    moved = (F.col("doc") != F.col("kept_doc")) | (F.col("line_no") != F.col("kept_line_no"))
-    gone = (
-        classes.where(moved)
-        .groupBy(F.col("doc").alias("gone_doc"), F.col("text_key").alias("gone_key"))
-        .agg(F.collect_set("line_no").alias("gone"))
-    )
-    joined = docs.join(
-        gone, docs[id_col].eqNullSafe(gone["gone_doc"]) & (F.xxhash64(docs[text_col]) == gone["gone_key"]), "left"
-    )
-    numbered = F.transform(F.split(docs[text_col], "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
-    left = F.filter(numbered, lambda x: ~F.array_contains("gone", x["i"]))
-    text = F.when(F.col("gone").isNull(), docs[text_col]).otherwise(
-        F.array_join(F.transform(left, lambda x: x["line"]), "\n")
+    moved = ~F.col("doc").eqNullSafe(F.col("kept_doc")) | (F.col("line_no") != F.col("kept_line_no"))
+    gone = classes.where(moved).groupBy("doc", "text_key").agg(F.collect_set("line_no").alias("gone")).alias("g")
+    # The document's own columns stay in a struct, so their names can't clash with these.
+    rows = docs.select(
+        F.struct(*map(ref, docs.columns)).alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key")
+    ).alias("r")
+    same = F.col("r.doc").eqNullSafe(F.col("g.doc")) & (F.col("r.text_key") == F.col("g.text_key"))
+    text = F.col("row")[text_col]
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
+    left = F.transform(F.filter(numbered, lambda x: ~F.array_contains("gone", x["i"])), lambda x: x["line"])
+    kept = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(left, "\n"))
+    return (
+        rows.join(gone, same, "left")
+        .select("row", "gone", kept.alias("kept"))
+        .where(F.col("gone").isNull() | F.col("kept").rlike(r"\S"))
+        .select(*[(F.col("kept") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
     )
-    return joined.withColumn("left_text", text).where(
-        F.col("gone").isNull() | F.col("left_text").rlike(r"\S")
-    ).select(*[F.col("left_text").alias(c) if c == text_col else docs[c] for c in docs.columns])
