@@ -67,16 +67,32 @@ def spans(text: Column, kind: str) -> Column:
     )
     none = F.array().cast(f"array<{SPAN}>")
 
+    def length(part: Column) -> Column:
+        return F.char_length(part["gap"]) + F.coalesce(F.char_length(part["whole"]), F.lit(0))
+
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.char_length(part["gap"])
-        stop = start + F.coalesce(F.char_length(part["whole"]), F.lit(0))
+        stop = state["at"] + length(part)
         good = (stop - start >= shortest) & (F.char_length(part["value"]) >= (shortest_value or 1))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), stop.alias("stop"))
         found = F.when(good, F.array_append(state["found"], span)).otherwise(state["found"])
         return F.struct(stop.alias("at"), found.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda s: s["found"])).otherwise(none)
+    def block(state: Column, own: Column) -> Column:
+        first = F.struct(state["at"].alias("at"), none.alias("found"))
+        inside = F.aggregate(own, first, step)
+        return F.struct(inside["at"].alias("at"), F.array_append(state["found"], inside["found"]).alias("found"))
+
+    def locate(parts: Column) -> Column:
+        # Every append copies its list, so long lists grow in blocks of about the square root.
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), width), lambda i: F.slice(parts, i, width))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("found"))
+        return F.aggregate(blocks, start, block, lambda s: F.flatten(s["found"]))
+
+    # Inside a transform the matches are found once, however often they are used.
+    found = F.get(F.transform(F.array(parts), locate), F.lit(0))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def show(found: Column) -> Column:
