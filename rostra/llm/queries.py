@@ -24,6 +24,7 @@ from rostra.llm import (
     vector_search,
     whitening,
 )
+from rostra.sources.storage import materialize, work_dir
 from rostra.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -55,9 +56,9 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that fit or remain at every context limit."""
     docs = read_table(spark, tables_dir, "documents")
-    return token_counts.limits(
-        token_counts.length_histogram(docs, bpe.count_tokens("text", tokenizer_path()))
-    )
+    lengths = token_counts.length_histogram(docs, bpe.count_tokens("text", tokenizer_path()))
+    # The limits read the histogram several times; the texts are encoded once.
+    return token_counts.limits(materialize(spark, lengths, f"{work_dir(spark, 'token-counts')}/lengths"))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

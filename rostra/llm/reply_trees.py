@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostra.llm.blocks import by_slices
 from rostra.sources.storage import materialize, work_dir
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -131,14 +132,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 def format_paths(paths: DataFrame) -> DataFrame:
     """One conversation per path: ``tree``, ``leaf``, ``rank``, ``formatted``, ``loss_spans``."""
 
+    kind = pa.struct([("formatted", pa.string()), ("loss_spans", pa.list_(pa.list_(pa.int32())))])
+
+    def chats(conversations: list[list[dict]]) -> pa.Array:
+        return pa.array([dict(zip(("formatted", "loss_spans"), write_chat(turns))) for turns in conversations], kind)
+
     @F.arrow_udf("struct<formatted:string,loss_spans:array<array<int>>>")
     def write(turns: pa.Array) -> pa.Array:
-        done = [write_chat(turn.as_py()) for turn in turns]
-        kind = pa.list_(pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays(
-            [pa.array([d[0] for d in done], pa.string()), pa.array([d[1] for d in done], kind)],
-            ["formatted", "loss_spans"],
-        )
+        return by_slices(turns, chats, kind)
 
     turns = F.array_sort(F.collect_list(F.struct("depth", "role", "text")))
     return (
@@ -177,18 +178,21 @@ def chat_digests(formatted: Column, loss_spans: Column) -> Column:
         [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
     )
 
-    @F.arrow_udf("struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,formatted_chars:bigint>")
-    def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def digests(chats: list[dict]) -> pa.Array:
         rows = []
-        for text, places in zip(texts, spans):
-            text = text.as_py()
+        for chat in chats:
+            text = chat["text"]
             turns = read_chat(text)
-            loss = "".join(unescape(text[a:b]) for a, b in places.as_py())
+            loss = "".join(unescape(text[a:b]) for a, b in chat["spans"])
             said = "".join(f"{role}\n{turn}\n" for role, turn in turns)
-            digests = [hashlib.sha256(t.encode()).hexdigest() for t in (said, loss)]
-            rows.append(dict(zip([f.name for f in kind], (len(turns), digests[0], len(loss), digests[1], len(text)))))
+            hashes = [hashlib.sha256(t.encode()).hexdigest() for t in (said, loss)]
+            rows.append(dict(zip([f.name for f in kind], (len(turns), hashes[0], len(loss), hashes[1], len(text)))))
         return pa.array(rows, kind)
 
+    @F.arrow_udf("struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,formatted_chars:bigint>")
+    def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return by_slices(pa.StructArray.from_arrays([texts, spans], ["text", "spans"]), digests, kind)
+
     return read(formatted, loss_spans)
 
 

@@ -41,6 +41,7 @@ ANCHOR = 16  # between 8 and 16; shorter ones are shared by chance too often
 # Text whose suffixes are sorted together; only a single anchor's may be longer.
 SORTED_BYTES = 1 << 20
 BUCKETS_PER_PARTITION = 4
+DEALT_BYTES = 4_000_000  # text whose anchors are dealt out together; less makes smaller, more numerous pieces
 M1, M2, M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -86,7 +87,7 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
     """Bounded slices of batches, with the bytes of all their texts and where each text ends."""
     for batch in batches:
         start = 0
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], DEALT_BYTES):
             rows = batch.slice(start, len(part))
             start += len(part)
             texts = pc.fill_null(part, "").cast(pa.binary()).to_pylist()
@@ -267,6 +268,30 @@ def repeated_windows(
     return piece[cuts], place[cuts], place[np.append(cuts[1:], len(place)) - 1] if len(cuts) else cuts
 
 
+def equal_surroundings(
+    key: np.ndarray, doc: np.ndarray, text: bytes, begins: np.ndarray, size: np.ndarray, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per piece, whether all pieces of its anchor are equal, and the smallest document with the anchor.
+
+    ``order`` sorts the pieces by ``key``, their anchor.
+    """
+    starts = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[: len(key)])
+    counts = np.diff(np.append(starts, len(key)))
+    cuts = pa.array(np.append(begins, len(text)), pa.int64())
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(size), [None, cuts.buffers()[1], pa.py_buffer(text)])
+    same = pieces.dictionary_encode().indices.to_numpy()[order]
+    alike, least = np.empty(len(key), bool), np.empty(len(key), np.int64)
+    alike[order] = np.repeat(np.minimum.reduceat(same, starts) == np.maximum.reduceat(same, starts), counts)
+    least[order] = np.repeat(np.minimum.reduceat(doc[order], starts), counts)
+    return alike, least
+
+
+def removed(doc: np.ndarray, text_key: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    """Byte ranges to remove as a batch."""
+    columns = [pa.array(doc), pa.array(text_key), pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "text_key", "start", "stop"])
+
+
 def repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Byte ranges to remove: ``doc``, ``text_key``, ``start``, ``stop``."""
     for ended in units(batches):
@@ -276,6 +301,13 @@ def repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             start, text = unpacked(rows, "start", np.int32), unpressed(rows, "piece")
             begins = np.cumsum(size) - size
             order = np.argsort(key, kind="stable")
+            alike, least = equal_surroundings(key, doc, text, begins, size, order)
+            # In equal surroundings the smallest document alone decides about all windows.
+            again = alike & (doc > least)
+            yield removed(doc[again], text_key[again], start[again], start[again] + size[again])
+            order = order[~alike[order]]
+            if not len(order):
+                continue
             # Anchors are sorted together up to a bound, but never torn apart.
             filled = np.cumsum(size[order])
             new_key = np.append(True, key[order][1:] != key[order][:-1])
@@ -286,15 +318,7 @@ def repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 pieces = [text[i : i + n] for i, n in zip(begins[own].tolist(), size[own].tolist())]
                 piece, first, last = repeated_windows(pieces, doc[own], length)
                 piece = own[piece]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc[piece]),
-                        pa.array(text_key[piece]),
-                        pa.array(start[piece] + first, pa.int32()),
-                        pa.array(start[piece] + last + length, pa.int32()),
-                    ],
-                    ["doc", "text_key", "start", "stop"],
-                )
+                yield removed(doc[piece], text_key[piece], start[piece] + first, start[piece] + last + length)
 
 
 def cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:

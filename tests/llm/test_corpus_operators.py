@@ -13,6 +13,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -105,6 +106,16 @@ def test_lines_join_the_first_similar_line(docs, no_docs, texts):
     assert line_dedup.line_classes(no_docs).count() == 0
 
 
+def test_lines_without_a_document_id_give_way(spark):
+    schema = "doc_id bigint, text string, gone int, kept string, row int, doc int, line_no int"
+    line = "the same long line stands in all of them"
+    rows = [(None, line), (3, f"first\n{line}"), (7, line), (None, "a line of its own")]
+    docs = spark.createDataFrame([(*r, 1, "x", 2, 3, 4) for r in rows], schema).repartition(2)
+    left = line_dedup.drop_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(*r, 1, "x", 2, 3, 4) for r in (rows[1], rows[3])], key=str)
+
+
 def test_reply_trees_follow_the_best_branch(spark):
     # Made up: one tree with two branches, a tie, an orphan, a circle and repeats.
     rows = [
@@ -183,7 +194,9 @@ def test_languages_are_learned_and_held_out(spark):
     assert all(got[i][0].asDict() == {"lang": "und", "score": 0.0, "accepted": False} for i in (900, 901, 902))
     assert all(0 <= p.score <= 1 for p, _ in got.values())
     with pytest.raises(ValueError):
-        language_id.learn(learned.where("false"))
+        language_id.learn(tested.where("lang is null"))
+    nothing = language_id.predict(F.col("text"), language_id.learn(learned.where("false")))
+    assert {r.p.lang for r in tested.select(nothing.alias("p")).collect()} == {"und"}
 
 
 def test_credentials_are_found_in_place_and_linked(spark, docs, no_docs):
@@ -203,6 +216,27 @@ def test_credentials_are_found_in_place_and_linked(spark, docs, no_docs):
     assert credentials.find_credentials(no_docs).count() == 0 and credentials.find_credentials(docs).count() == docs.count()
 
 
+def plain_spans(text: str) -> str:
+    """The secrets that count by themselves, found with Python's own patterns."""
+    found = []
+    for order, (kind, (pattern, _, shortest, shortest_value)) in enumerate(credentials.REPORTED.items()):
+        for m in re.finditer(pattern, text, re.ASCII):
+            if len(m[0]) >= shortest and len(m[2 if shortest_value else 0]) >= (shortest_value or 1):
+                found.append((m.start(), order, f"{kind}:{m.start()}:{m.end()}"))
+    return ",".join(span for _, _, span in sorted(found))
+
+
+def test_credentials_equal_a_plain_search(spark):
+    # Made-up fragments that join into credentials of all kinds, too short ones among them.
+    parts = ["token=", "API_KEY: ", "'secret' = '", "AKIA", "AKIAZ9", "A" * 15, "0f" * 13, "9a", "abc", "Qx/7+w==", " ", "\n", "é", "😀", '"']
+    rnd = random.Random(8)
+    rows = [(i, "".join(rnd.choices(parts, k=rnd.randint(1, 60)))) for i in range(300)]
+    rows.append((300, "token=abcdef1 " * 40_000))
+    found = credentials.find_credentials(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {r.doc_id: r.spans for r in found.select("doc_id", credentials.show(F.col("reported")).alias("spans")).collect()}
+    assert got == {i: plain_spans(text) for i, text in rows}
+
+
 def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -218,6 +252,26 @@ def test_bpe_equals_the_tokenizers_library(docs, no_docs, texts):
     assert no_docs.select(bpe.encode("text", vocabulary())).count() == 0
 
 
+def test_bpe_cuts_rare_characters_like_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    peer, own, rnd = Tokenizer.from_file(vocabulary()), bpe.vocabulary(vocabulary()), random.Random(6)
+    ranges = [(32, 127), (32, 0x3000), (0xA700, 0xAC00), (0x10000, 0x20000), (0x1C, 0x21)]
+    texts = ["".join(chr(rnd.randrange(*rnd.choice(ranges))) for _ in range(rnd.randint(0, 30))) for _ in range(5000)]
+    texts += [f"a{chr(c)} 1{chr(c)}" for c in range(0x1C80, 0x1C90)] + ["y" * 500 + " z" * 90]
+    starts, sizes, words = own.encode(texts)
+    ids = own.tokens[bpe.places(starts, sizes)]
+    ends = [0, *sizes.cumsum()]
+    ends = [int(ends[n]) for n in [0, *words.cumsum()]]
+    expected = [e.ids for e in peer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == expected
+    # Cut anywhere, tokens may end inside a character.
+    halves = [i[: len(i) // 2] for i in expected]
+    joined = [t for i in halves for t in i]
+    got = own.decode(np.array(joined, int), np.cumsum(list(map(len, halves)))).to_pylist()
+    assert got == [peer.decode(i, skip_special_tokens=False) for i in halves]
+
+
 def test_simhash_components_equal_all_pairs(docs, no_docs, texts):
     def mark(text):
         words = (text or "").encode().lower().split()
