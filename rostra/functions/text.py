@@ -61,8 +61,17 @@ _MARKERS = ", ".join(sql_str(m) for m in NULL_MARKERS)
 _EMPTY = "CAST(array() AS array<string>)"
 # A bracketed list whose every element is a double- or single-quoted string.
 _QUOTED_ITEM = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
-_STRING_LIST = sql_str(rf"^\[\s*(?:{_QUOTED_ITEM}\s*(?:,\s*{_QUOTED_ITEM}\s*)*,?\s*)?\]$")
-_QUOTED_GROUP = sql_str(f"({_QUOTED_ITEM})")
+_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+
+def _list_of_items(item: str) -> str:
+    # The possessive repeat keeps no way back, so a list may be of any length.
+    return sql_str(rf"^\[\s*(?:{item}\s*(?:,\s*{item}\s*)*+,?\s*)?\]$")
+
+
+_STRING_LIST, _STRING = _list_of_items(_QUOTED_ITEM), sql_str(f"({_QUOTED_ITEM})")
+_VALUE_ITEM = f"(?:{_QUOTED_ITEM}|{_NUMBER})"
+_VALUE_LIST, _VALUE = _list_of_items(_VALUE_ITEM), sql_str(f"({_VALUE_ITEM})")
 _QUOTE = sql_str("'")
 _DQUOTE = sql_str('"')
 _BRACKETS_AND_QUOTES = sql_str("[]'\"")
@@ -98,9 +107,12 @@ def id_sql(t: str) -> str:
     )
 
 
-def json_sql(t: str) -> str:
+def json_sql(t: str, numbers: bool = False) -> str:
     """The raw items of a bracketed list of quoted strings, or null.
 
+    With ``numbers``, items may be numbers as well; they become text without
+    trailing zeros.
+
     The whole cell must be ``[`` + quoted strings (either quote style)
     separated by commas + ``]``. Each item is taken from between its quotes;
     an item holding a backslash escape is decoded by the JSON reader, which
@@ -118,9 +130,16 @@ def json_sql(t: str) -> str:
         f"substring(x, 2, length(x) - 2)) "
         f"ELSE substring(x, 2, length(x) - 2) END"
     )
+    if numbers:
+        whole = "x RLIKE '^-?[0-9]+$'"
+        decode = (
+            f"CASE WHEN startswith(x, {_QUOTE}) OR startswith(x, {_DQUOTE}) THEN {decode} "
+            f"WHEN {whole} THEN x ELSE CAST(CAST(x AS DOUBLE) AS STRING) END"
+        )
+    full, item = (_VALUE_LIST, _VALUE) if numbers else (_STRING_LIST, _STRING)
     return (
-        f"(CASE WHEN startswith({t}, '[') AND endswith({t}, ']') AND {t} RLIKE {_STRING_LIST} "
-        f"THEN transform(regexp_extract_all({t}, {_QUOTED_GROUP}, 1), x -> {decode}) END)"
+        f"(CASE WHEN startswith({t}, '[') AND endswith({t}, ']') AND {t} RLIKE {full} "
+        f"THEN transform(regexp_extract_all({t}, {item}, 1), x -> {decode}) END)"
     )
 
 
@@ -151,9 +170,11 @@ def key_sql(t: str, items: str) -> str:
 
 
 def render_sql(t: str, items: str) -> str:
+    escaped = f"replace(x, {_QUOTE}, {sql_str(chr(92) + chr(39))})"
     quoted = (
-        f"transform(coalesce({items}, {_EMPTY}), x -> CASE WHEN contains(x, {_QUOTE}) "
-        f"THEN concat({_DQUOTE}, x, {_DQUOTE}) ELSE concat({_QUOTE}, x, {_QUOTE}) END)"
+        f"transform(coalesce({items}, {_EMPTY}), x -> CASE WHEN NOT contains(x, {_QUOTE}) "
+        f"THEN concat({_QUOTE}, x, {_QUOTE}) WHEN NOT contains(x, {_DQUOTE}) THEN concat({_DQUOTE}, x, {_DQUOTE}) "
+        f"ELSE concat({_QUOTE}, {escaped}, {_QUOTE}) END)"
     )
     return (
         f"(CASE WHEN {_blank(t)} OR {items} IS NOT NULL "
@@ -213,7 +234,9 @@ def parse_list(c: str) -> Column:
     return F.expr(list_sql(t, items_sql(json_sql(t))))
 
 
-def with_parsed(df: DataFrame, cells: dict[str, str], only_if: dict[str, str] | None = None) -> DataFrame:
+def with_parsed(
+    df: DataFrame, cells: dict[str, str], only_if: dict[str, str] | None = None, numbers: bool = False
+) -> DataFrame:
     """Add ``<name>__t`` (cleaned text) and ``<name>__items`` for each cell.
 
     ``cells`` maps a name to a raw column name. ``__items`` holds the items
@@ -221,7 +244,8 @@ def with_parsed(df: DataFrame, cells: dict[str, str], only_if: dict[str, str] |
     separate projections so that every cell is cleaned and JSON-parsed
     exactly once, however often later expressions use the result. With
     ``only_if`` (name → boolean column name), a cell is cleaned and parsed
-    only where its condition holds; both columns are null elsewhere.
+    only where its condition holds; both columns are null elsewhere. With
+    ``numbers``, lists may hold numbers too, as the comparison form wants it.
     """
     only_if = only_if or {}
 
@@ -230,7 +254,7 @@ def with_parsed(df: DataFrame, cells: dict[str, str], only_if: dict[str, str] |
         return sql if cond is None else f"(CASE WHEN {ref(cond)} THEN {sql} END)"
 
     staged = df.select("*", *[F.expr(gate(n, clean_sql(_x(c)))).alias(f"{n}__t") for n, c in cells.items()])
-    staged = staged.select("*", *[F.expr(json_sql(ref(f"{n}__t"))).alias(f"{n}__j") for n in cells])
+    staged = staged.select("*", *[F.expr(json_sql(ref(f"{n}__t"), numbers)).alias(f"{n}__j") for n in cells])
     staged = staged.select("*", *[F.expr(items_sql(ref(f"{n}__j"))).alias(f"{n}__items") for n in cells])
     return staged.drop(*[f"{n}__j" for n in cells])
 
@@ -261,7 +285,8 @@ def render_of(name: str) -> str:
 
     A list-form, missing or blank cell shows as ``['a', 'b']`` with items in
     their original order, each in single quotes (double quotes when it holds
-    a single quote); any other text shows trimmed.
+    a single quote, escaped single quotes when it holds both kinds); any other
+    text shows trimmed.
     """
     return render_sql(*parsed_refs(name))
 
@@ -269,19 +294,19 @@ def render_of(name: str) -> str:
 def canonical(c: str) -> Column:
     """Comparison form of a raw cell (see :func:`canonical_of`)."""
     t = clean_sql(_x(c))
-    return F.expr(canonical_sql(t, items_sql(json_sql(t))))
+    return F.expr(canonical_sql(t, items_sql(json_sql(t, numbers=True))))
 
 
 def canonical_key(c: str) -> Column:
     """Comparison key of a raw cell: equal exactly when the forms are equal."""
     t = clean_sql(_x(c))
-    return F.expr(key_sql(t, items_sql(json_sql(t))))
+    return F.expr(key_sql(t, items_sql(json_sql(t, numbers=True))))
 
 
 def render_value(c: str) -> Column:
     """How a diff shows a raw cell (see :func:`render_of`)."""
     t = clean_sql(_x(c))
-    return F.expr(render_sql(t, items_sql(json_sql(t))))
+    return F.expr(render_sql(t, items_sql(json_sql(t, numbers=True))))
 
 
 def display_value(c: str) -> Column:

@@ -98,7 +98,7 @@ def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     keyed = raw.select("export_id", "line_no", to_id("id").alias("id"), *tracked).where(
         F.col("id").isNotNull()
     )
-    keyed = with_parsed(keyed, {f"p_{c}": c for c in tracked})
+    keyed = with_parsed(keyed, {f"p_{c}": c for c in tracked}, numbers=True)
     cells = []
     for c in tracked:
         t, items = parsed_refs(f"p_{c}")
@@ -150,8 +150,15 @@ def diff_pairs(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     divisions). The query fails with a duplicate-ID error when a compared
     export has an ID on two lines. Only changed cells are rendered.
     """
-    tracked = [c for c in TRACKED_COLUMNS if c in raw.columns]
-    sided = paired_sides(raw, pairs)
+    return compare_sides(paired_sides(raw, pairs), [c for c in TRACKED_COLUMNS if c in raw.columns])
+
+
+def compare_sides(sided: DataFrame, tracked: list[str]) -> DataFrame:
+    """The diff rows of :func:`diff_pairs` from both sides of every ID.
+
+    ``sided`` has the columns of :func:`paired_sides`, with cells that are known
+    to be equal left null on both sides.
+    """
     both = "(in_old AND in_new)"
     flagged = sided.select(
         "*",

@@ -1,10 +1,9 @@
 """Jobs over the whole export history and the upload log.
 
-All consecutive pairs are diffed in one pass (see
-:func:`rostra.operators.diff.diff_pairs`): each line is tagged once as the new
-side of its own export and once as the old side of the next, and one
-aggregation keyed by ``(pair, id)`` does the rest, so the history costs one
-shuffle of the record table however many exports it holds.
+Jobs over successive exports read each record's lines in order (see
+:mod:`rostra.operators.timeline`), so the history costs one shuffle of the record
+table however many exports it holds. Uploads may bring exports in any order and
+more than once; their diffs are made pair by pair.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from rostra.functions.stamps import day_stamp, long_stamp, short_revision
 from rostra.operators import changelog
 from rostra.operators import diff as d
-from rostra.operators import ingest
+from rostra.operators import ingest, timeline
 from rostra.plans import duckdb_sql as sql
 from rostra.sources import storage, tables
 
@@ -26,7 +25,7 @@ def _history_pairs(raw: DataFrame, new_exports: list[int] | None = None) -> Data
 
 
 def _history_diff(raw: DataFrame, new_exports: list[int] | None = None) -> DataFrame:
-    return d.diff_pairs(raw, _history_pairs(raw, new_exports)).withColumnRenamed("pair_id", "export_id")
+    return timeline.changes(raw, new_exports).withColumnRenamed("pair_id", "export_id")
 
 
 def history_changelog(
@@ -115,6 +114,30 @@ def warning_history(spark: SparkSession, base_dir: str, out_dir: str | None = No
     )
 
 
+def record_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every record and the exports over which it held.
+
+    The versions that hold at an export are exactly its records, so any past
+    export can be rebuilt from this table.
+    """
+    return timeline.versions(tables.export_rows(spark, base_dir))
+
+
+def reused_id_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each ID collision of the history, the record before and after."""
+    return timeline.reused_ids(tables.export_rows(spark, base_dir))
+
+
+def reassigned_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each removed ID, the new IDs that may carry its partnership on."""
+    return timeline.reassigned_ids(tables.export_rows(spark, base_dir))
+
+
+def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long partnerships stay in each status and what follows."""
+    return timeline.status_stays(tables.export_rows(spark, base_dir))
+
+
 def _upload_diff(spark: SparkSession, base_dir: str):
     ups = tables.uploads(spark, base_dir)
     pairs = d.upload_pairs(ups)

@@ -70,7 +70,7 @@ def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def canonical_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comparison form of every tracked cell of every line."""
     raw = tables.export_rows(spark, base_dir)
-    parsed = with_parsed(raw, {c: c for c in TRACKED_COLUMNS})
+    parsed = with_parsed(raw, {c: c for c in TRACKED_COLUMNS}, numbers=True)
     per_column = F.explode(
         F.array(
             *[F.struct(F.lit(c).alias("column"), canonical_of(c).alias("cv")) for c in TRACKED_COLUMNS]

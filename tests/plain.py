@@ -31,8 +31,11 @@ def clean(v):
     return v.strip()
 
 
-def list_items(t):
-    """Items of a list literal (JSON or Python quoting), else None."""
+def list_items(t, numbers=False):
+    """Items of a list literal (JSON or Python quoting), else None.
+
+    Numbers count as items, by their text, where ``numbers`` says so.
+    """
     if t is None or not (t.startswith("[") and t.endswith("]")):
         return None
     parsed = None
@@ -43,9 +46,10 @@ def list_items(t):
             parsed = ast.literal_eval(t)
         except (ValueError, SyntaxError):
             return None
-    if not isinstance(parsed, list) or not all(isinstance(x, str) for x in parsed):
+    kinds = (str, int, float) if numbers else (str,)
+    if not isinstance(parsed, list) or not all(type(x) in kinds for x in parsed):
         return None
-    return [x.strip() for x in parsed if x.strip() != ""]
+    return [str(x).strip() for x in parsed if str(x).strip() != ""]
 
 
 def as_list(raw):
@@ -73,7 +77,7 @@ def canonical(raw):
     t = clean(raw)
     if t is None or t == "":
         return ("L", ())
-    items = list_items(t)
+    items = list_items(t, numbers=True)
     if items is not None:
         return ("L", tuple(sorted(items)))
     return ("T", t)
@@ -81,10 +85,16 @@ def canonical(raw):
 
 def render(raw):
     t = clean(raw)
-    items = [] if t is None or t == "" else list_items(t)
+    items = [] if t is None or t == "" else list_items(t, numbers=True)
     if items is None:
         return t
-    return "[" + ", ".join(f'"{x}"' if "'" in x else f"'{x}'" for x in items) + "]"
+    return "[" + ", ".join(map(quoted, items)) + "]"
+
+
+def quoted(x):
+    if "'" not in x:
+        return f"'{x}'"
+    return "'" + x.replace("'", "\\'") + "'" if '"' in x else f'"{x}"'
 
 
 def diff(rows, old, new):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plain import as_id, as_list, canonical, clean, render
 from rostra.functions import text as T
@@ -34,6 +35,10 @@ CELLS = [
     "['it\\'s', \"x\"]",
     '["a\\"b", "c"]',
     "['A', 'B',]",
+    "[1, 2.50]",
+    "[-3, 'x', 0.5]",
+    "[1, 2], [3]",
+    "['it\\'s \"x\"', 'y']",
 ]
 
 
@@ -57,6 +62,14 @@ def test_parse_list(cells):
     assert got[CELLS.index("[ ' A ' , 'B', '' ]")] == ["A", "B"]
 
 
+def test_lists_of_any_length(spark):
+    # Made up: far more items than a cell usually holds.
+    cell = "[" + "'item', \"it's\", 'a\\nb', " * 30_000 + "'end']"
+    df = spark.createDataFrame([(cell,)], "c string")
+    assert df.select(F.size(T.parse_list(T.clean_sql("`c`")))).first()[0] == 90_001
+    assert df.select(F.size(T.canonical("c")["items"])).first()[0] == 90_001
+
+
 def test_canonical_form(cells):
     rows = cells.select("i", T.canonical("c").alias("cv")).collect()
     got = {}
