@@ -213,22 +213,20 @@ def edge_details(records: DataFrame) -> DataFrame:
     ``seq`` orders a pair's rows by (line, organization position, type
     position); numbering is spread over many tasks even for a hot pair.
     """
-    detail = records.select(
-        "export_id", "line_no", "division", "orgs", "org_types",
+    rows = bipartite_facts(records).where((F.col("division") != "") & (F.col("org") != ""))
+    places = rows.select("line_no", "division", "org", "org_pos", "type_pos")
+    numbered = sequence_within(places, ["division", "org"], ["line_no", "org_pos", "type_pos"])
+    # Copies of a line agree, so its text is joined back once, after numbering.
+    detail = records.dropDuplicates(["line_no"]).select(
+        "line_no",
         join_text("contact").alias("contact"),
         join_list("programs").alias("programs"),
         join_list("statuses").alias("status"),
         join_list("fields").alias("fields"),
-    ).where(F.col("division") != "")
-    rows = _linked(detail).select(
-        "line_no", "division", "org_types", "contact", "programs", "status", "fields",
-        F.posexplode("orgs").alias("org_pos", "org"),
-    ).select(
-        "line_no", "division", "org", "org_pos", "contact", "programs", "status", "fields",
-        F.posexplode_outer("org_types").alias("type_pos", "org_type"),
-    ).where(F.col("org") != "")
-    numbered = sequence_within(rows, ["division", "org"], ["line_no", "org_pos", "type_pos"])
-    return numbered.select("division", "org", "seq", "line_no", "contact", "programs", "status", "fields")
+    )
+    return numbered.join(detail, "line_no").select(
+        "division", "org", "seq", "line_no", "contact", "programs", "status", "fields"
+    )
 
 
 # --------------------------------------------------------------- tripartite
@@ -357,36 +355,39 @@ def node_neighborhood(edges: DataFrame) -> DataFrame:
     """Fields, staff and divisions reached from each tripartite node.
 
     Staff reach their fields and divisions directly; fields and divisions
-    reach staff directly and the other end through those staff. The second
-    hop joins the two distinct edge layers on the staff member and keeps
-    distinct (field, division) pairs.
+    reach staff directly and the other end through those staff. A staff member
+    passes on one list instead of all pairs, and equal lists are folded before
+    they are merged, so a contact with many fields and divisions costs no more
+    than the result holds.
     """
     fs = edges.where(F.col("layer") == "field_staff").select(F.col("src").alias("field"), F.col("dst").alias("staff"))
     sd = edges.where(F.col("layer") == "staff_division").select(F.col("src").alias("staff"), F.col("dst").alias("division"))
-    two_hop = fs.join(sd, "staff").select("field", "division").distinct()
     empty = F.array().cast("array<string>")
 
+    def known(c):
+        return F.coalesce(c, empty)
+
     def sorted_list(c):
         return F.array_sort(F.collect_list(c))
 
-    staff = fs.groupBy("staff").agg(sorted_list("field").alias("fields")).join(
-        sd.groupBy("staff").agg(sorted_list("division").alias("divisions")), "staff", "full"
-    ).select(
+    fields = fs.groupBy("staff").agg(sorted_list("field").alias("fields"))
+    divisions = sd.groupBy("staff").agg(sorted_list("division").alias("divisions"))
+
+    def through_staff(links: DataFrame, node: str, lists: DataFrame, far: str) -> DataFrame:
+        merged = F.array_sort(F.array_distinct(F.flatten(F.collect_set(far))))
+        return links.join(lists, "staff", "left").groupBy(F.col(node).alias("name")).agg(
+            sorted_list("staff").alias("staff"), merged.alias(far)
+        )
+
+    staff = fields.join(divisions, "staff", "full").select(
         F.lit(STAFF).alias("node_type"), F.col("staff").alias("name"),
-        F.coalesce("fields", empty).alias("fields"), empty.alias("staff"),
-        F.coalesce("divisions", empty).alias("divisions"),
+        known("fields").alias("fields"), empty.alias("staff"), known("divisions").alias("divisions"),
     )
-    field = fs.groupBy("field").agg(sorted_list("staff").alias("staff")).join(
-        two_hop.groupBy("field").agg(sorted_list("division").alias("divisions")), "field", "left"
-    ).select(
-        F.lit(FIELD).alias("node_type"), F.col("field").alias("name"), empty.alias("fields"),
-        "staff", F.coalesce("divisions", empty).alias("divisions"),
+    field = through_staff(fs, "field", divisions, "divisions").select(
+        F.lit(FIELD).alias("node_type"), "name", empty.alias("fields"), "staff", known("divisions").alias("divisions")
     )
-    division = sd.groupBy("division").agg(sorted_list("staff").alias("staff")).join(
-        two_hop.groupBy("division").agg(sorted_list("field").alias("fields")), "division", "left"
-    ).select(
-        F.lit(DIVISION).alias("node_type"), F.col("division").alias("name"),
-        F.coalesce("fields", empty).alias("fields"), "staff", empty.alias("divisions"),
+    division = through_staff(sd, "division", fields, "fields").select(
+        F.lit(DIVISION).alias("node_type"), "name", known("fields").alias("fields"), "staff", empty.alias("divisions")
     )
     return staff.unionByName(field).unionByName(division)
 
@@ -455,3 +456,70 @@ def edge_ids(tri_edges: DataFrame, bi_edges: DataFrame) -> DataFrame:
     return tri.unionByName(bi).select(
         "graph", "layer", "src", "dst", F.concat(F.lit("e"), F.col("seq").cast("string")).alias("edge_id")
     )
+
+
+# ------------------------------------------------------------ over time
+
+
+def graph_elements(tri_edges: DataFrame, bi_edges: DataFrame) -> DataFrame:
+    """All nodes and edges of both graphs as rows, in one pass over the edges.
+
+    Returns ``graph, element, layer, src, dst, weight``; a node repeats for each
+    of its edges. ``weight`` is null but for edges of the bipartite graph.
+    """
+    tri = _typed_tripartite(tri_edges).select(
+        F.lit("tripartite").alias("graph"),
+        F.concat_ws("_", "src_type", "dst_type").alias("layer"),
+        "src_type", "src", "dst_type", "dst",
+        F.lit(None).cast("bigint").alias("weight"),
+    )
+    bi = bi_edges.select(
+        F.lit("bipartite").alias("graph"),
+        F.lit("division_org").alias("layer"),
+        F.lit(DIVISION).alias("src_type"), F.col("division").alias("src"),
+        F.lit(ORGANIZATION).alias("dst_type"), F.col("org").alias("dst"),
+        "weight",
+    )
+
+    def element(kind, layer, src, dst, weight):
+        return F.struct(
+            F.lit(kind).alias("element"), F.col(layer).alias("layer"), F.col(src).alias("src"), dst.alias("dst"), weight.alias("weight")
+        )
+
+    none, no_weight = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    parts = F.array(
+        element("edge", "layer", "src", F.col("dst"), F.col("weight")),
+        element("node", "src_type", "src", none, no_weight),
+        element("node", "dst_type", "dst", none, no_weight),
+    )
+    return tri.unionByName(bi).select("graph", F.explode(parts).alias("e")).select("graph", "e.*")
+
+
+def network_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between the :func:`graph_elements` of two exports.
+
+    One row per node and edge in either, with ``change`` ``new``, ``removed``,
+    ``changed`` (another weight) or ``same``. Weights are 0 where a weighted edge
+    is absent. Both sides meet in one aggregation.
+    """
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    found = both.groupBy("graph", "element", "layer", "src", "dst").agg(
+        F.bool_or(~F.col("is_new")).alias("in_old"),
+        F.bool_or("is_new").alias("in_new"),
+        F.max(F.when(~F.col("is_new"), F.col("weight"))).alias("old"),
+        F.max(F.when(F.col("is_new"), F.col("weight"))).alias("new"),
+    )
+    weighted = F.coalesce("old", "new").isNotNull()
+
+    def weight(side: str):
+        return F.when(weighted, F.coalesce(side, F.lit(0)))
+
+    change = (
+        F.when(~F.col("in_old"), "new")
+        .when(~F.col("in_new"), "removed")
+        .when(F.col("old") != F.col("new"), "changed")
+        .otherwise("same")
+    )
+    return found.select(
+        "graph", "element", "layer", "src", "dst", weight("old").alias("old_weight"), weight("new").alias("new_weight"), change.alias("change")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rostra.operators import graph as g
+from rostra.operators import partners
 from rostra.plans import duckdb_sql as sql
 from rostra.plans.coverage import taxonomy_lookup
 from rostra.plans.records import DEFAULT_EXPORT, export_records
@@ -158,6 +159,27 @@ def node_neighborhood(spark: SparkSession, base_dir: str, export_id: int = DEFAU
     return g.node_neighborhood(tripartite_edges(spark, base_dir, export_id))
 
 
+def network_changes(spark: SparkSession, base_dir: str, old: int = DEFAULT_EXPORT - 1, new: int = DEFAULT_EXPORT) -> DataFrame:
+    """New, removed and changed nodes and edges of both graphs between two exports."""
+    lookup = taxonomy_lookup(spark, base_dir)
+
+    def elements(export_id: int) -> DataFrame:
+        r = _records(spark, base_dir, export_id)
+        return g.graph_elements(g.tripartite_edges(g.tripartite_facts(r, lookup)), g.edge_weights(r))
+
+    return g.network_changes(elements(old), elements(new))
+
+
+def division_overlap(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT) -> DataFrame:
+    """Divisions that work with the same partner organizations."""
+    return partners.division_overlap(edge_weights(spark, base_dir, export_id))
+
+
+def single_contact_partners(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT) -> DataFrame:
+    """Organizations and fields that only one staff member looks after."""
+    return partners.single_contacts(_records(spark, base_dir, export_id, ["line_no", "orgs", "fields", "contact"]))
+
+
 def top_staff(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT) -> DataFrame:
     return g.top_staff(tripartite_edges(spark, base_dir, export_id))
 

@@ -66,6 +66,10 @@ def taxonomy_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "taxonomy_rows")
 
 
+def office_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "office_rows")
+
+
 def uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "uploads")
 
