@@ -1,25 +1,8 @@
-"""Shared helpers for operators: checked broadcasts and schema checks."""
+"""Shared schema checks for operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension table that is shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is checked with one small job, so only tables with a proven
-    size bound are broadcast; larger ones are left to a shuffled join (where
-    adaptive execution may still pick a broadcast from runtime statistics).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:
     """Fail before any job starts when ``df`` lacks a needed column."""

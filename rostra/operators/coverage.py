@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostra.operators.common import broadcast_if_small
 
 # Share of the mean covered count that a coverage gap is drawn with.
 GAP_WEIGHT_FACTOR = 0.18
@@ -31,7 +30,7 @@ def field_counts(records: DataFrame) -> DataFrame:
 
 
 def _catalog_mentions(records: DataFrame, catalog: DataFrame, keys: list[str]) -> DataFrame:
-    fields = broadcast_if_small(catalog.select("field").distinct())
+    fields = catalog.select("field").distinct()
     items = records.select(*keys, F.explode("fields").alias("field"))
     return (
         items.join(fields, "field", "left_semi")

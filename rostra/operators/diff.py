@@ -3,7 +3,7 @@
 The diff works on raw export lines, because the comparison form has to tell a
 list literal from plain text. Any number of (old export, new export) pairs are
 diffed at once: each line is tagged with the pairs it takes part in (through
-a broadcast of the small pair table), and a single aggregation keyed by
+a join with the small pair table), and a single aggregation keyed by
 ``(pair_id, id)`` then does three jobs in one shuffle: it collapses exact
 repeat lines, checks that no ID sits on two lines of one export, and brings
 the old and new side of every ID together. Every diff output is a
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra.functions.text import key_sql, parsed_refs, render_sql, to_id, with_parsed
-from rostra.operators.common import broadcast_if_small, require_columns
+from rostra.operators.common import require_columns
 
 # Raw columns compared between snapshots, in reporting order.
 TRACKED_COLUMNS = [
@@ -104,7 +104,7 @@ def paired_sides(raw: DataFrame, pairs: DataFrame) -> DataFrame:
         t, items = parsed_refs(f"p_{c}")
         cells += [F.expr(t).alias(f"t_{c}"), F.expr(items).alias(f"i_{c}")]
     lines = keyed.select("export_id", "line_no", "id", F.struct(*cells).alias("cells"))
-    tagged = lines.join(broadcast_if_small(sides), "export_id")
+    tagged = lines.join(sides, "export_id")
     old, new = F.col("is_old"), ~F.col("is_old")
     agg = tagged.groupBy("pair_id", "id").agg(
         F.min(F.when(old, F.col("line_no"))).alias("old_first_line"),

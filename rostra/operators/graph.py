@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostra.functions.text import join_list, join_text
-from rostra.operators.common import broadcast_if_small
 from rostra.operators.ordering import global_sequence, sequence_within
 from rostra.operators.taxonomy import UNCATEGORIZED
 
@@ -238,9 +237,9 @@ def tripartite_facts(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
     Each field carries its own taxonomy category, or ``Uncategorized``;
     ``first_category`` is the category of the line's first field, which is
     the first entry of the line's category list. Categories come from joins
-    with the lookup, broadcast when its size is proven small.
+    with the lookup.
     """
-    lookup = broadcast_if_small(lookup_df.select("field", "category"))
+    lookup = lookup_df.select("field", "category")
     first = lookup.select(F.col("field").alias("first_field"), F.col("category").alias("_first_cat"))
     exploded = records.where(F.col("contact").isNotNull() & F.col("division").isNotNull()).select(
         "export_id", "line_no", "contact", "division",
@@ -432,7 +431,7 @@ def node_ordinals(tri_nodes: DataFrame, bi_nodes: DataFrame) -> DataFrame:
     cats = nodes.where(F.col("_cat").isNotNull()).select("_cat").distinct()
     # Categories of field nodes come from the taxonomy: a bounded list.
     cat_pos = global_sequence(cats, ["_cat"], "group_ordinal")
-    return numbered.join(broadcast_if_small(cat_pos), "_cat", "left").select(
+    return numbered.join(cat_pos, "_cat", "left").select(
         "graph", "node_type", "name", F.col("ordinal").cast("bigint"), F.col("group_ordinal").cast("int")
     )
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostra.functions.text import clean_text, list_of, to_id, with_parsed
+from rostra.functions.text import clean_text, key_sql, list_of, parsed_refs, to_id, with_parsed
 from rostra.operators.common import require_columns
 
+# Why a line is quarantined.
+REASONS = ["null_id", "repeated_line", "duplicate_id"]
+
 # List-valued record columns and the raw export column each is parsed from.
 LIST_COLUMNS = [
     ("orgs", "org_name"),
@@ -76,26 +79,25 @@ def label_lines(raw: DataFrame) -> DataFrame:
 
     Reasons, first that applies: ``null_id`` (no usable ID), ``repeated_line``
     (a copy beyond the first of an exact repeat) and ``duplicate_id`` (an ID
-    on two or more line numbers of one export). Both checks share one
-    exchange: lines are clustered by (export, ID) and the repeat check refines
-    that clustering by line number. Lines without an ID are spread by their
-    own line number so that they never pile into one task.
+    on two or more line numbers of one export). Copies are counted per line, and
+    IDs on several lines are found by an aggregate, so a placeholder ID on very
+    many lines makes no long task.
     """
     typed = raw.withColumn("_id", to_id("id"))
-    salt = F.when(F.col("_id").isNull(), F.col("line_no"))
-    by_id = Window.partitionBy("export_id", "_id", "_salt")
-    by_line = Window.partitionBy("export_id", "_id", "_salt", "line_no").orderBy("line_no")
-    labeled = (
-        typed.withColumn("_salt", salt)
-        .withColumn("_copy", F.row_number().over(by_line))
-        .withColumn("_lines_differ", F.min("line_no").over(by_id) != F.max("line_no").over(by_id))
+    by_line = Window.partitionBy("export_id", "line_no", "_id").orderBy("line_no")
+    twice = (
+        typed.where(F.col("_id").isNotNull())
+        .groupBy("export_id", "_id")
+        .agg((F.min("line_no") != F.max("line_no")).alias("_lines_differ"))
+        .where("_lines_differ")
     )
+    labeled = typed.withColumn("_copy", F.row_number().over(by_line)).join(twice, ["export_id", "_id"], "left")
     reason = (
         F.when(F.col("_id").isNull(), F.lit("null_id"))
         .when(F.col("_copy") > 1, F.lit("repeated_line"))
         .when(F.col("_lines_differ"), F.lit("duplicate_id"))
     )
-    return labeled.withColumn("reason", reason).drop("_salt", "_copy", "_lines_differ", "_id")
+    return labeled.withColumn("reason", reason).select(*raw.columns, "reason")
 
 
 def quarantine(labeled: DataFrame) -> DataFrame:
@@ -164,3 +166,65 @@ def preview(records: DataFrame, n: int = 5) -> DataFrame:
         "division",
         "contact",
     )
+
+
+def quarantine_trend(labeled: DataFrame) -> DataFrame:
+    """Share of quarantined lines per export and reason, next to the export before.
+
+    Every reason has a row for every export, also where no line was quarantined.
+    """
+    counts = labeled.groupBy("export_id").agg(
+        F.count("*").alias("n_lines"), *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
+    )
+    per_reason = F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n")) for r in REASONS]))
+    share = F.col("n_quarantined") / F.col("n_lines")
+    before = Window.partitionBy("reason").orderBy("export_id")  # one row per export
+    return (
+        counts.select("export_id", "n_lines", per_reason.alias("r"))
+        .select("export_id", "r.reason", "n_lines", F.col("r.n").alias("n_quarantined"))
+        .withColumn("share", share)
+        .withColumn("previous_share", F.lag("share").over(before))
+    )
+
+
+def export_profile(raw: DataFrame) -> DataFrame:
+    """Each text column of each export: how full, how varied and how new its cells are.
+
+    Cells are taken in comparison form. ``n_unseen`` counts the distinct forms that
+    the same column lacks in the export before. Forms are told apart by two
+    independent hashes, so no long text is shuffled.
+    """
+    columns = [c for c, kind in raw.dtypes if kind == "string"]
+    forms = []
+    parsed = with_parsed(raw.select("export_id", *columns), {c: c for c in columns}, numbers=True)
+    for c in columns:
+        form = F.expr(key_sql(*parsed_refs(c)))
+        kind = F.when(~form["l"], "text").when(F.size(form["i"]) > 0, "list").otherwise("empty")
+        forms.append(F.struct(F.lit(c).alias("column"), kind.alias("kind"), F.xxhash64(form).alias("x"), F.xxhash64(F.lit(1), form).alias("y")))
+    found = (
+        parsed.select("export_id", F.explode(F.array(*forms)).alias("f"))
+        .groupBy("export_id", "f")
+        .agg(F.count("*").alias("n"))
+    )
+    exports = found.select("export_id").distinct().withColumn("before", F.lag("export_id").over(Window.orderBy("export_id")))
+    seen = F.lag("export_id").over(Window.partitionBy("f").orderBy("export_id"))
+    filled = (F.col("n_lines") - F.col("n_empty")) / F.col("n_lines")
+    value = F.col("f.kind") != "empty"
+    return (
+        found.withColumn("seen", seen)
+        .join(exports, "export_id")
+        .groupBy("export_id", "before", F.col("f.column").alias("column"))
+        .agg(
+            F.sum("n").alias("n_lines"),
+            F.coalesce(F.sum(F.when(~value, F.col("n"))), F.lit(0)).alias("n_empty"),
+            F.coalesce(F.sum(F.when(F.col("f.kind") == "list", F.col("n"))), F.lit(0)).alias("n_lists"),
+            F.count_if(value).alias("n_distinct"),
+            F.count_if(value & ~F.coalesce(F.col("seen") == F.col("before"), F.lit(False))).alias("n_unseen"),
+        )
+        .withColumn("filled", filled)
+        .withColumn("previous_filled", F.lag("filled").over(Window.partitionBy("column").orderBy("export_id")))
+        .select(
+            "export_id", "column", "n_lines", "n_empty", "n_lists", "n_distinct",
+            F.when(F.col("before").isNotNull(), F.col("n_unseen")).alias("n_unseen"), "filled", "previous_filled",
+        )
+    )

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostra.operators.common import broadcast_if_small
 from rostra.sources.storage import checkpoint_root
 
 _POS_BITS = 33
@@ -60,7 +59,7 @@ def sequence_within(
     numbered = global_sequence(df, [*groups, *order], "_g")
     starts = numbered.groupBy(*groups).agg(F.min("_g").alias("_start"))
     return (
-        numbered.join(broadcast_if_small(starts), groups)
+        numbered.join(starts, groups)
         .withColumn(seq_col, F.col("_g") - F.col("_start"))
         .drop("_g", "_start")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostra.functions.text import strip_ws
+from rostra.sources.storage import materialize
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -74,3 +75,46 @@ def uncategorized(records: DataFrame, lookup_df: DataFrame) -> DataFrame:
     return records.join(per_line, ["export_id", "line_no"]).select(
         "export_id", "line_no", "id", F.transform("_u", lambda s: s["field"]).alias("unknown_fields")
     )
+
+
+def additions(records: DataFrame, lookup_df: DataFrame, folder: str) -> DataFrame:
+    """Categories that fields unknown to the lookup are listed with.
+
+    A listing is a distinct pair of an ID and its set of fields. Per unknown
+    ``field`` and ``category``: listings with the field (``n_listings``), those
+    that also hold a known field of the category (``n_together``), their ``share``,
+    and the category's share of all listings (``usual_share``). Listings are
+    written below ``folder``, as several counts read them.
+    """
+    spark = records.sparkSession
+    listings = (
+        records.where(F.col("id").isNotNull() & (F.size("fields") > 0))
+        .select("id", F.array_sort(F.array_distinct("fields")).alias("fields"))
+        .distinct()
+        .select("id", "fields", F.explode("fields").alias("field"))
+        .join(lookup_df, "field", "left")
+        .groupBy("id", "fields")
+        .agg(
+            F.collect_list(F.when(F.col("category").isNull(), F.col("field"))).alias("unknown"),
+            F.collect_set("category").alias("categories"),
+        )
+        .select("unknown", "categories")
+    )
+    listings = materialize(spark, listings, f"{folder}/listings")
+    unknown = listings.select("categories", F.explode("unknown").alias("field"))
+    n_listings = unknown.groupBy("field").agg(F.count("*").alias("n_listings"))
+    together = (
+        unknown.select("field", F.explode("categories").alias("category"))
+        .groupBy("field", "category")
+        .agg(F.count("*").alias("n_together"))
+    )
+    usual = (
+        listings.select(F.explode("categories").alias("category"))
+        .groupBy("category")
+        .agg((F.count("*") / F.lit(listings.count())).alias("usual_share"))
+    )
+    return (
+        together.join(n_listings, "field")
+        .join(usual, "category")
+        .select("field", "category", "n_listings", "n_together", (F.col("n_together") / F.col("n_listings")).alias("share"), "usual_share")
+    )

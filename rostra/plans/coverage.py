@@ -8,7 +8,7 @@ from rostra.operators import coverage as cov
 from rostra.operators import taxonomy as tax
 from rostra.plans import duckdb_sql as sql
 from rostra.plans.records import DEFAULT_EXPORT, export_records
-from rostra.sources import tables
+from rostra.sources import storage, tables
 
 
 def taxonomy_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,6 +30,12 @@ def taxonomy_enrich(
     return out.select("export_id", "line_no", "id", "fields", "categories", "n_uncategorized")
 
 
+def taxonomy_additions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories that science fields missing from the taxonomy are listed with."""
+    records = export_records(spark, base_dir, None).select("id", "fields")
+    return tax.additions(records, taxonomy_lookup(spark, base_dir), storage.work_dir(spark, "taxonomy_additions"))
+
+
 def uncategorized_records(spark: SparkSession, base_dir: str, export_id: int = DEFAULT_EXPORT) -> DataFrame:
     """Records listing a field the taxonomy does not know."""
     records = export_records(spark, base_dir, export_id)

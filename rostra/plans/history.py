@@ -179,21 +179,25 @@ MERGED_COLUMNS = ["id"] + [name for name, _ in ingest.LIST_COLUMNS] + ["division
 def merge_uploads(spark: SparkSession, export_rows: DataFrame, uploads: DataFrame, out_dir: str) -> DataFrame:
     """Merge the uploads that the current record table has not seen yet.
 
-    The table in ``out_dir`` is kept by the upload it was last merged with, and
-    uploads are merged in landing order. The last one decides which IDs are
-    there and all their values; the upload at which an ID was last new or changed
-    comes from the diffs of the new uploads or else from the table as it was.
-    Merging uploads again changes nothing.
+    The table in ``out_dir`` is kept by the upload it was last merged with and by
+    all uploads up to there (``merged_log``). Uploads are merged in landing order.
+    The last one decides which IDs are there and all their values; the upload at
+    which an ID was last new or changed comes from the diffs of the new uploads or
+    else from the table as it was. An upload that is listed late, behind later
+    ones, is merged in its place: merging starts again from the last table that
+    holds just the uploads before it. Merging uploads again changes nothing.
     """
     path = f"{out_dir}/current"
     columns = [*MERGED_COLUMNS, "last_changed_upload_id"]
     order = Window.orderBy("landed_at", "upload_id")
     log = uploads.select("upload_id", "export_id", "landed_at").withColumn("step", F.row_number().over(order))
+    upto = F.collect_list("upload_id").over(order.rowsBetween(Window.unboundedPreceding, 0))  # the upload log
+    log = log.withColumn("merged_log", F.xxhash64(upto))
     table = storage.if_exists(lambda: spark.read.parquet(path))
     seen = 0
     if table is not None:
-        merged = table.select(F.col("merged_upload_id").alias("upload_id")).distinct()
-        seen = log.join(merged, "upload_id").agg(F.max("step")).first()[0] or 0
+        merged = table.select(F.col("merged_upload_id").alias("upload_id"), "merged_log").distinct()
+        seen = log.join(merged, ["upload_id", "merged_log"]).agg(F.max("step")).first()[0] or 0
     last = log.orderBy(F.desc("step")).first()  # one row of the upload log
     if last is None:
         return ingest.clean_records(export_rows.limit(0)).select(*MERGED_COLUMNS, F.lit(0).cast("bigint").alias(columns[-1]))
@@ -219,6 +223,7 @@ def merge_uploads(spark: SparkSession, export_rows: DataFrame, uploads: DataFram
         merged = merged.select(
             *MERGED_COLUMNS,
             F.coalesce("changed_at", "kept_at").alias("last_changed_upload_id"),
+            F.lit(last.merged_log).alias("merged_log"),
             F.lit(last.upload_id).cast("bigint").alias("merged_upload_id"),
         )
         run = merged.sparkSession.range(1).select(F.lit(last.upload_id).cast("bigint").alias("merged_upload_id"))

@@ -67,6 +67,16 @@ def validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.quarantine_counts(ingest.label_lines(tables.export_rows(spark, base_dir)))
 
 
+def quarantine_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of every export's lines quarantined for each reason."""
+    return ingest.quarantine_trend(ingest.label_lines(tables.export_rows(spark, base_dir)))
+
+
+def export_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How full and how new every column of every export is."""
+    return ingest.export_profile(tables.export_rows(spark, base_dir))
+
+
 def canonical_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comparison form of every tracked cell of every line."""
     raw = tables.export_rows(spark, base_dir)

@@ -4,11 +4,13 @@ The latest upload's export is cleaned and enriched once and written as a
 table; every dataset is then planned from that table (and from the small
 taxonomy), written as its own Parquet table and counted. A dataset that
 fails is recorded as ``failed`` and the run goes on; without a taxonomy the
-coverage and tripartite datasets are ``skipped``.
+coverage and tripartite datasets are ``skipped``, and the adjacency lists hold
+the bipartite graph alone.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -22,10 +24,12 @@ from rostra.operators import ingest
 from rostra.operators import taxonomy as tax
 from rostra.sources import storage, tables
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = "dataset string, status string, n_rows bigint"
 
 COVERAGE_DATASETS = ["coverage", "coverage_tree", "category_totals", "coverage_summary"]
-TRIPARTITE_DATASETS = ["tripartite_nodes", "tripartite_edges", "adjacency"]
+TRIPARTITE_DATASETS = ["tripartite_nodes", "tripartite_edges"]
 
 
 def latest_export_id(uploads: DataFrame) -> int | None:
@@ -36,9 +40,19 @@ def latest_export_id(uploads: DataFrame) -> int | None:
     return None if row is None else int(row["export_id"])
 
 
-def _datasets(records: DataFrame, taxonomy_rows: DataFrame | None) -> dict[str, Callable[[], DataFrame] | None]:
+def _datasets(
+    records: DataFrame, taxonomy_rows: DataFrame | None, folder: str
+) -> dict[str, Callable[[], DataFrame] | None]:
+    def shared(name: str, df: DataFrame) -> DataFrame:
+        """``df`` written once for all datasets that need it, or as it is if that fails."""
+        try:
+            return storage.materialize(df.sparkSession, df, f"{folder}/{name}")
+        except Exception:
+            log.exception("could not write %s; its datasets will try by themselves", name)
+            return df
+
     bi = records.select("export_id", "line_no", "division", "orgs", "org_types")
-    edges = g.edge_weights(bi)
+    edges = shared("edges", g.edge_weights(bi))
     plans: dict[str, Callable[[], DataFrame] | None] = {
         "bipartite_nodes": lambda: g.bipartite_nodes(edges, g.org_type_lookup(bi)),
         "bipartite_edges": lambda: g.edge_width(edges),
@@ -46,15 +60,16 @@ def _datasets(records: DataFrame, taxonomy_rows: DataFrame | None) -> dict[str,
         "top_orgs": lambda: g.top_orgs(edges),
         "top_divisions": lambda: g.top_divisions(edges),
         "org_type_counts": lambda: g.org_type_counts(bi),
+        "adjacency": lambda: g.adjacency(None, edges),
     }
     if taxonomy_rows is None:
         plans.update({name: None for name in COVERAGE_DATASETS + TRIPARTITE_DATASETS})
         return plans
     catalog = tax.catalog(taxonomy_rows)
     lookup = tax.lookup(taxonomy_rows)
-    coverage = cov.coverage(records, catalog)
+    coverage = shared("coverage", cov.coverage(records, catalog))
     facts = g.tripartite_facts(records, lookup)
-    tri_edges = g.tripartite_edges(facts)
+    tri_edges = shared("tripartite_edges", g.tripartite_edges(facts))
     plans.update(
         {
             "coverage": lambda: coverage,
@@ -85,7 +100,7 @@ def publish(
     records = storage.materialize(spark, records, f"{out_dir}/records")
     planned: dict[str, DataFrame | None] = {}
     manifest = []
-    for name, plan in _datasets(records, taxonomy_rows).items():
+    for name, plan in _datasets(records, taxonomy_rows, f"{out_dir}/shared").items():
         try:
             planned[f"{out_dir}/datasets/{name}"] = None if plan is None else plan()
         except Exception:
@@ -153,9 +168,12 @@ def gated_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None
             # A fresh folder per attempt; the manifest names it once all datasets are there.
             attempt = f"{report}/{uuid.uuid4().hex}"
             manifest = publish(spark, raw, ups.where(F.col("upload_id") == current.live_upload_id), taxonomy, attempt)
-            storage.write_parquet(manifest.withColumn("folder", F.lit(attempt)), f"{report}/manifest")
+            if manifest.where("status = 'failed'").isEmpty():  # else the next run tries again
+                storage.write_parquet(manifest.withColumn("folder", F.lit(attempt)), f"{report}/manifest")
+    reported = decided.select(F.col("live_export_id").alias("export_id")).distinct()
+    lines = raw.join(reported, "export_id", "left_semi")
     mentions = (
-        cov.coverage_by_export(ingest.clean_records(raw), tax.catalog(taxonomy))
+        cov.coverage_by_export(ingest.clean_records(lines), tax.catalog(taxonomy))
         .groupBy(F.col("export_id").alias("live_export_id"))
         .agg(F.sum("n_mentions").alias("live_mentions"))
     )

@@ -23,12 +23,14 @@ log = logging.getLogger(__name__)
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` or the folder given to ``setCheckpointDir``; a
-    session with neither uses ``checkpoints`` in its warehouse, which a cluster
-    shares as well.
+    ``spark.checkpoint.dir`` or the folder given to ``setCheckpointDir``. Without
+    either, a local session uses ``checkpoints`` in its warehouse; on a cluster that
+    may be a folder no executor shares, so it is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
         root = sc.getCheckpointDir()

@@ -88,14 +88,13 @@ def read_csv_export(
 ) -> DataFrame:
     """Read a headed CSV export as all-text columns named like ``export_rows``.
 
-    Only ``.csv`` files (any case) are accepted, and a missing file is an
-    error. Headers are normalized first; known headers (matched ignoring
+    ``path`` is a file or a folder of files, one task each; folders named
+    ``export_id=N`` inside it tell the export. Only ``.csv`` paths (any case) are
+    accepted, and a missing one is an error. Headers are normalized first; known headers (matched ignoring
     case) are renamed to the raw table's column names and unknown ones are
-    kept as they are. ``line_no`` numbers the data lines from ``first_line``
-    in file order, which holds
-    because a multi-line CSV file is read by a single task; with
-    ``multi_line=False`` large files split across tasks and ``line_no`` is
-    then ordered but not dense.
+    kept as they are. ``line_no`` increases through each file, and counts the data
+    lines from ``first_line`` if its task reads no other file before. With
+    ``multi_line=False`` large files are split, and then it is unique no more.
     """
     if not re.search(r"\.csv$", path, flags=re.IGNORECASE):
         raise ValueError(f"not a CSV file: {path}")
@@ -111,9 +110,12 @@ def read_csv_export(
     rename = {normalize_header(h).lower(): name for h, name in EXPORT_HEADERS + TAXONOMY_HEADERS}
     names = [rename.get(normalize_header(c).lower(), normalize_header(c)) for c in df.columns]
     df = df.toDF(*names)
-    df = df.withColumn("line_no", F.monotonically_increasing_id() + first_line)
+    # The upper bits of the generated number tell the task, the lower 33 the line in it.
+    df = df.withColumn("line_no", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + first_line)
     if export_id is not None:
-        df = df.withColumn("export_id", F.lit(export_id).cast("bigint"))
+        df = df.withColumn("export_id", F.lit(export_id))
+    if "export_id" in df.columns:
+        df = df.withColumn("export_id", F.col("export_id").cast("bigint"))
     return df
 
 

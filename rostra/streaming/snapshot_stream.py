@@ -38,16 +38,11 @@ UPLOAD_SCHEMA = (
     "landed_at timestamp, revision string, uploaded_by string"
 )
 
-SUMMARY_COLUMNS = [
-    "upload_id",
-    "export_id",
-    "baseline_export_id",
-    "n_new",
-    "n_removed",
-    "n_changed",
-    "n_collisions",
-    "blocked",
-]
+HANDLED_SCHEMA = "upload_id bigint, export_id bigint, landed_at timestamp"
+SUMMARY_SCHEMA = (
+    "upload_id bigint, export_id bigint, baseline_export_id bigint, n_new bigint, "
+    "n_removed bigint, n_changed bigint, n_collisions bigint, blocked boolean"
+)
 
 
 def file_glob(path: str) -> str:
@@ -79,10 +74,7 @@ class SnapshotDiffSink:
 
     def handled(self) -> DataFrame:
         """Uploads already handled: ``(upload_id, export_id, landed_at)``."""
-        try:
-            return self.spark.read.parquet(self._path("handled"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], "upload_id bigint, export_id bigint, landed_at timestamp")
+        return read_or_empty(self.spark, self._path("handled"), HANDLED_SCHEMA)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select("upload_id", "export_id", "landed_at").dropDuplicates(["upload_id"])
@@ -174,11 +166,11 @@ def run_stream(
 
 
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/summary").select(*SUMMARY_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [],
-            "upload_id bigint, export_id bigint, baseline_export_id bigint, n_new bigint, "
-            "n_removed bigint, n_changed bigint, n_collisions bigint, blocked boolean",
-        )
+    return read_or_empty(spark, f"{out_dir}/summary", SUMMARY_SCHEMA)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; without rows if it isn't there yet."""
+    empty = spark.createDataFrame([], schema)
+    found = storage.if_exists(lambda: spark.read.schema(schema).parquet(path))
+    return empty if found is None else found.select(*empty.columns)

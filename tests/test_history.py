@@ -145,6 +145,7 @@ def test_report_manifest_and_missing_taxonomy(spark, sf001, out_dir):
     assert all(status == "ok" for status, _ in m.values()) and len(m) == 13
     bare = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     m2 = {r.dataset: r.status for r in report.report_publish(spark, sf001, taxonomy_dir=bare).collect()}
+    assert m2["adjacency"] == "ok"
     assert m2["coverage"] == "skipped" and m2["tripartite_nodes"] == "skipped" and m2["top_orgs"] == "ok"
 
 
@@ -158,6 +159,16 @@ def test_merging_in_steps_or_again_changes_nothing(spark, data_root, out_dir):
     assert sorted(map(tuple, got.collect())) == whole
 
 
+def test_an_upload_listed_late_is_merged_in_its_place(spark, data_root, out_dir):
+    path = str(data_root / "sf0.001")
+    rows, ups = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("export_rows", "uploads"))
+    order = [r.upload_id for r in ups.orderBy("landed_at", "upload_id").limit(5).collect()]
+    for known in ([1, 2, 3], [1, 2, 3, 5], [1, 2, 3, 4, 5]):
+        got = history.merge_uploads(spark, rows, ups.where(F.col("upload_id").isin([order[n - 1] for n in known])), out_dir)
+    whole = history.merge_uploads(spark, rows, ups.where(F.col("upload_id").isin(order)), f"{out_dir}/whole")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_stream_does_not_depend_on_arrival_order(spark, sf001):
     landing, rows = _split_uploads(spark, sf001), spark.read.parquet(f"{sf001}/export_rows.parquet")
     results = []
