@@ -89,10 +89,10 @@ def _with_changes(lines: DataFrame, columns: list[str]) -> DataFrame:
     def key(side: str, c: str) -> str:
         return key_sql(*parsed_refs(f"{side}_{c}"))
 
-    return parsed.select(
-        *map(ref, [c for c in lines.columns if not c.startswith("edited_")]),
-        *[F.expr(f"edited_{c} AND {key('before', c)} != {key('line', c)}").alias(f"changed_{c}") for c in columns],
-    )
+    changed = [F.expr(f"edited_{c} AND {key('before', c)} != {key('line', c)}").alias(f"changed_{c}") for c in columns]
+    kept = [ref(c) for c in lines.columns if not c.startswith("edited_")]
+    # As a generated row, the flags are worked out once however often they are used.
+    return parsed.select(*kept, F.explode(F.array(F.struct(*changed))).alias("flags")).select(*kept, "flags.*")
 
 
 def clean_cells(side: str, columns: list[str]) -> list[Column]:
@@ -147,8 +147,11 @@ def changes(raw: DataFrame, exports: list[int] | None = None) -> DataFrame:
             values += [F.expr(text).alias(f"t_{c}"), F.expr(items).alias(f"i_{c}")]
         return F.struct(*values)
 
-    sided = parsed.select("pair_id", "id", "in_old", "in_new", no.alias("dup"), side("before").alias("old"), side("line").alias("new"))
-    return compare_sides(sided, tracked)
+    # Behind a generated row Spark keeps the parsed cells; otherwise it would parse
+    # them again wherever a comparison or a filter uses them.
+    cells = F.explode(F.array(F.struct(side("before").alias("old"), side("line").alias("new"))))
+    sided = parsed.select("pair_id", "id", "in_old", "in_new", no.alias("dup"), cells.alias("c"))
+    return compare_sides(sided.select("pair_id", "id", "in_old", "in_new", "dup", "c.old", "c.new"), tracked)
 
 
 def versions(raw: DataFrame) -> DataFrame:
