@@ -17,13 +17,13 @@ def test_csv_export_round_trip(spark, tmp_path):
         w = csv.writer(f)
         w.writerow(["ID", " Partnership  Organization Name ", "DWR Division/ Office/ Branch",
                     "Science and Technology Fields", "Main DWR Point of Contact", "Extra Column"])
-        w.writerow(["1", '["UC Davis", "Delta, Inc."]', "Flood Ops", "['Hydrology', 'Ecology']", " Smith, Jane@DWR ", "x"])
+        w.writerow(["1", '["Blue Creek Group", "Delta, Inc."]', "Flood Ops", "['Hydrology', 'Ecology']", " Okafor, Dana@WRA ", "x"])
         w.writerow(["2.0", "Plain Org", "N/A", "", "NA", "line one\nline two"])
         w.writerow(["TBD", "[]", "['Ops']", "[ ' A ' , '' ]", "", ""])
     raw = tables.read_csv_export(spark, str(path), export_id=7)
     assert "Extra Column" in raw.columns
     rec = {r.line_no: r for r in ingest.clean_records(raw).collect()}
-    assert rec[1].id == 1 and rec[1].orgs == ["UC Davis", "Delta, Inc."] and rec[1].contact == "Smith, Jane@DWR"
+    assert rec[1].id == 1 and rec[1].orgs == ["Blue Creek Group", "Delta, Inc."] and rec[1].contact == "Okafor, Dana@WRA"
     assert rec[1].fields == ["Hydrology", "Ecology"] and rec[1].export_id == 7
     assert rec[2].id == 2 and rec[2].orgs == ["Plain Org"] and rec[2].division is None and rec[2].fields == []
     assert rec[3].id is None and rec[3].orgs == [] and rec[3].division == "['Ops']" and rec[3].fields == ["A"]
