@@ -195,17 +195,13 @@ def export_profile(raw: DataFrame) -> DataFrame:
     independent hashes, so no long text is shuffled.
     """
     columns = [c for c, kind in raw.dtypes if kind == "string"]
-    forms = []
-    parsed = with_parsed(raw.select("export_id", *columns), {c: c for c in columns}, numbers=True)
-    for c in columns:
-        form = F.expr(key_sql(*parsed_refs(c)))
-        kind = F.when(~form["l"], "text").when(F.size(form["i"]) > 0, "list").otherwise("empty")
-        forms.append(F.struct(F.lit(c).alias("column"), kind.alias("kind"), F.xxhash64(form).alias("x"), F.xxhash64(F.lit(1), form).alias("y")))
-    found = (
-        parsed.select("export_id", F.explode(F.array(*forms)).alias("f"))
-        .groupBy("export_id", "f")
-        .agg(F.count("*").alias("n"))
-    )
+    # One row per cell, so that one small expression parses them all.
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("cell")) for c in columns]))
+    parsed = with_parsed(raw.select("export_id", cells.alias("c")).select("export_id", "c.*"), {"_cell": "cell"}, numbers=True)
+    form = F.expr(key_sql(*parsed_refs("_cell")))
+    kind = F.when(~form["l"], "text").when(F.size(form["i"]) > 0, "list").otherwise("empty")
+    hashed = F.struct("column", kind.alias("kind"), F.xxhash64(form).alias("x"), F.xxhash64(F.lit(1), form).alias("y"))
+    found = parsed.select("export_id", hashed.alias("f")).groupBy("export_id", "f").agg(F.count("*").alias("n"))
     exports = found.select("export_id").distinct().withColumn("before", F.lag("export_id").over(Window.orderBy("export_id")))
     seen = F.lag("export_id").over(Window.partitionBy("f").orderBy("export_id"))
     filled = (F.col("n_lines") - F.col("n_empty")) / F.col("n_lines")
