@@ -45,8 +45,8 @@ def gather_units(rows: DataFrame) -> DataFrame:
     return rows.repartition("unit").sortWithinPartitions("unit")
 
 
-def units(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
-    """Per batch, the tables of all units that end in it; units may span batches."""
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Per batch, the rows of all units that end in it and where each unit starts; units may span batches."""
     rest: pa.Table | None = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -55,13 +55,35 @@ def units(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
         if not len(rows):
             continue
         keys = np.stack([f.to_numpy() for f in rows["unit"].combine_chunks().flatten()], axis=1)
-        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))).tolist()
-        yield [rows.slice(a, b - a).combine_chunks() for a, b in zip(starts, starts[1:])]
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        yield rows.slice(0, starts[-1]).combine_chunks(), starts[:-1]
         rest = rows.slice(starts[-1]).combine_chunks()
     if rest is not None:
-        yield [rest]
+        yield rest, np.array([0])
+
+
+def units(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Table]]:
+    """Per batch, the tables of all units that end in it."""
+    for rows, starts in whole_units(batches):
+        ends = [*starts[1:], len(rows)]
+        yield [rows.slice(a, b - a).combine_chunks() for a, b in zip(starts, ends)]
 
 
 def matrix(rows: pa.Table, column: str) -> np.ndarray:
     """A column of equally long arrays as a numpy matrix."""
     return np.concatenate([c.flatten().to_numpy() for c in rows[column].chunks]).reshape(len(rows), -1)
+
+
+def runs(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``first``, ``first + 1``, ... of every run, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive slices of items with a total size of at most ``most``, or one item."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield slice(start, stop)
+        start = stop

@@ -22,52 +22,68 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostra.functions.text import ref
-from rostra.llm.blocks import by_slices
+from rostra.llm.blocks import SLICE_BYTES, by_slices, row_bytes
 from rostra.llm.components import connected_components
-from rostra.llm.crowds import comparison_units, gather_units, matrix, units
+from rostra.llm.crowds import comparison_units, gather_units, matrix, parts, runs, whole_units
 from rostra.sources.storage import materialize, work_dir
 
 SHINGLE = 8
 BANDS, ROWS = 8, 4
+BIN_BITS = 5  # 32 bins, one per band and row
 LEAST_SIMILARITY = 0.8
 BLOCK = 256
+PAIRS = 500_000  # compared at a time
+SIGNED_BYTES = 250_000  # of text, signed at a time
 EMPTY = np.uint32(0xFFFFFFFF)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of the lines, and the line each one belongs to.
+def window_hashes(lines: list[str], kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows over the joined lines, the line each one starts in, and those that reach into the next.
 
-    A line shorter than a shingle is one shingle.
+    A line shorter than a shingle is padded to one.
     """
     sizes = np.array([max(len(line), SHINGLE) for line in lines])
     padded = "".join(line if len(line) >= SHINGLE else line.ljust(SHINGLE, "\n") for line in lines)
-    value = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
-    base, span = int(MIX), 1
+    value = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(kind)
+    value += kind(1)
+    bits = value.itemsize * 8
+    base, span = int(MIX) % (1 << bits), 1
     while span < SHINGLE:  # from hashes of n characters to hashes of 2n
-        value = value[:-span] * np.uint64(base) + value[span:]
-        base, span = base * base % (1 << 64), 2 * span
-    value ^= value >> np.uint64(31)
-    value *= MIX
-    owner = np.repeat(np.arange(len(lines)), sizes)[: len(value)]
-    ends = np.cumsum(sizes)
+        ahead = value[span:]
+        value = value[:-span] * kind(base)
+        value += ahead
+        base, span = base * base % (1 << bits), 2 * span
+    value ^= value >> kind(bits // 2 - 1)
+    value *= kind(int(MIX) % (1 << bits))
+    owner = np.repeat(np.arange(len(lines), dtype=np.int32), sizes)[: len(value)]
+    across = (np.cumsum(sizes)[:-1, None] - np.arange(1, SHINGLE)).ravel()
+    return value, owner, across
+
+
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the lines, and the line each one belongs to."""
+    hashes, owner, across = window_hashes(lines, np.uint64)
     whole = np.ones(len(owner), dtype=bool)
-    for back in range(1, SHINGLE):  # shingles that would reach into the next line
-        whole[ends[:-1] - back] = False
-    return value[whole], owner[whole]
+    whole[across] = False
+    return hashes[whole], owner[whole]
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
     """One 32-bit key per line and band."""
-    bins = BANDS * ROWS
-    hashes, owner = shingles(lines)
-    place = owner * bins + (hashes >> np.uint64(59)).astype(np.int64) % bins
+    bins = 1 << BIN_BITS
+    hashes, owner, across = window_hashes(lines, np.uint32)
+    place = owner * np.int64(bins)
+    place += hashes >> np.uint32(32 - BIN_BITS)
+    hashes <<= np.uint32(BIN_BITS)
+    hashes[across] = EMPTY
     least = np.full(len(lines) * bins, EMPTY)
-    np.minimum.at(least, place, (hashes >> np.uint64(20)).astype(np.uint32))
+    np.minimum.at(least, place, hashes)
     least = least.reshape(-1, bins)
     # Empty bins borrow from the next full one, marked by the distance.
     gaps = np.flatnonzero((least == EMPTY).any(axis=1))
@@ -97,57 +113,108 @@ def bands(line: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def compute(column: pa.Array) -> pa.Array:
-        return by_slices(column, work, kind)
+        return by_slices(column, work, kind, SIGNED_BYTES)
 
     return compute(line)
 
 
-def new_pairs(rows: pa.Table) -> np.ndarray:
-    """Which rows of a unit meet there for the first time, as a symmetric matrix."""
-    unit, keys = rows["unit"][0].as_py(), matrix(rows, "bands")
-    side = rows["block"].to_numpy()
-    meet = ~np.eye(len(rows), dtype=bool) if unit["a"] == unit["b"] else side[:, None] != side[None, :]
-    for band in range(unit["band"]):
-        meet &= keys[:, band][:, None] != keys[:, band][None, :]
-    return meet
+def new_pairs(rows: pa.Table, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that meet in their unit and in no earlier band, as later and earlier positions."""
+    keys, side = matrix(rows, "bands"), rows["block"].to_numpy()
+    band, a, b = (pc.struct_field(rows["unit"], name).to_numpy() for name in ("band", "a", "b"))
+    first = np.repeat(starts, np.diff(np.append(starts, len(rows))))
+    before = np.arange(len(rows)) - first
+    for part in parts(before, PAIRS):
+        later = np.repeat(np.arange(part.start, part.stop), before[part])
+        earlier = runs(first[part], before[part])
+        meet = (a[later] == b[later]) | (side[later] != side[earlier])
+        for other in range(BANDS - 1):
+            meet &= (keys[later, other] != keys[earlier, other]) | (band[later] <= other)
+        yield later[meet], earlier[meet]
 
 
 def first_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that have a partner in their unit whom they met in no earlier band."""
-    for ended in units(batches):
-        for rows in ended:
-            kept = rows.filter(pa.array(new_pairs(rows).any(axis=1)))
-            yield from kept.to_batches()
+    for rows, starts in whole_units(batches):
+        kept = np.zeros(len(rows), dtype=bool)
+        for later, earlier in new_pairs(rows, starts) if len(rows) else ():
+            kept[later] = kept[earlier] = True
+        yield from rows.filter(pa.array(kept)).to_batches()
+
+
+class ShingleSets:
+    """The shingle sets of some lines, laid out in one sorted array."""
+
+    def __init__(self, lines: list[str]) -> None:
+        hashes, owner = shingles(lines)
+        known, code = np.unique(hashes, return_inverse=True)
+        self.codes = len(known)
+        self.members = np.unique(owner * np.int64(self.codes) + code)
+        self.cuts = np.searchsorted(self.members, np.arange(len(lines) + 1) * self.codes)
+        self.sizes = np.diff(self.cuts)
+
+    def similar(self, one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
+        """Which pairs of lines have a Jaccard similarity of at least ``least``."""
+        swap = self.sizes[one] > self.sizes[other]
+        small, large = np.where(swap, other, one), np.where(swap, one, other)
+        result = self.sizes[small] >= least * self.sizes[large]
+        open_pairs = np.flatnonzero(result)
+        for part in parts(self.sizes[small[open_pairs]], PAIRS):
+            pairs = open_pairs[part]
+            s, t = small[pairs], large[pairs]
+            size = self.sizes[s]
+            wanted = self.members[runs(self.cuts[s], size)] + np.repeat((t - s) * self.codes, size)
+            place = np.minimum(np.searchsorted(self.members, wanted), len(self.members) - 1)
+            common = np.add.reduceat(self.members[place] == wanted, np.cumsum(size) - size, dtype=np.int64)
+            result[pairs] = common >= least * (size + self.sizes[t] - common)
+        return result
+
+
+def merge_groups(group: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Group numbers after the groups of all linked pairs are joined."""
+    while (group[one] != group[other]).any():
+        low = np.minimum(group[one], group[other])
+        np.minimum.at(group, group[one], low)
+        np.minimum.at(group, group[other], low)
+        while (group[group] != group).any():
+            group = group[group]
+    return group
+
+
+def similar_pairs(rows: pa.Table, starts: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs that link all similar rows of each unit.
+
+    Every row is compared with one partner first, then with ever more at a time.
+    Rows that already hang together are not compared again, so a group of near
+    copies takes about one comparison per line.
+    """
+    sets, group = ShingleSets(rows["line"].to_pylist()), np.arange(len(rows))
+    for later, earlier in new_pairs(rows, starts):
+        at_once = 1
+        while len(later):
+            turn = np.arange(len(later)) - np.searchsorted(later, later)
+            now = turn < at_once
+            one, other = later[now], earlier[now]
+            near = sets.similar(one, other, least)
+            yield one[near], other[near]
+            group = merge_groups(group, one[near], other[near])
+            rest = ~now & (group[later] != group[earlier])
+            later, earlier, at_once = later[rest], earlier[rest], at_once * 4
 
 
 def verified_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links between lines of a unit whose shingle sets are similar enough.
-
-    Lines that already hang together in the unit are not compared again, so a
-    group of near copies takes about one comparison per line.
-    """
-    for ended in units(batches):
-        links: list[tuple[int, int]] = []
-        for rows in ended:
-            meet, ids = new_pairs(rows), rows["id"].to_pylist()
-            hashes, owner = shingles(rows["line"].to_pylist())
-            cuts = np.searchsorted(owner, np.arange(len(ids) + 1))
-            sets = [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
-            group = np.arange(len(ids))
-            for i in range(1, len(ids)):
-                for j in np.flatnonzero(meet[i, :i]):
-                    if group[i] == group[j]:
-                        continue
-                    small, large = sorted((len(sets[i]), len(sets[j])))
-                    if small < least * large:
-                        continue
-                    common = small + large - len(np.unique(np.concatenate([sets[i], sets[j]])))
-                    if common >= least * (small + large - common):
-                        links.append((ids[i], ids[j]))
-                        group[group == group[i]] = group[j]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["id", "near"]
-        )
+    """Links between lines of a unit whose shingle sets are similar enough."""
+    for rows, starts in whole_units(batches):
+        if not len(rows):
+            continue
+        ends = np.append(starts[1:], len(rows))
+        size = np.add.reduceat(row_bytes(rows["line"].combine_chunks()), starts)
+        for part in parts(size, SLICE_BYTES):
+            begin, end = starts[part][0], ends[part][-1]
+            some = rows.slice(begin, end - begin)
+            ids = some["id"].to_numpy()
+            for one, other in similar_pairs(some, starts[part] - begin, least):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[one]), pa.array(ids[other])], ["id", "near"])
 
 
 def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -208,13 +275,15 @@ def line_classes(
         lambda batches: verified_links(batches, least_similarity), "id bigint, near bigint"
     )
     linked = connected_components(links, "id", "near")
-    named = distinct.join(linked, F.col("id") == F.col("node"), "left").select(
-        "same", "first", F.coalesce("component", "id").alias("class")
+    # Only linked lines can be kept by another one, so only they are grouped.
+    members = linked.join(distinct.select("id", "first"), F.col("id") == F.col("node")).select("id", "component", "first")
+    best = members.groupBy("component").agg(F.min("first").alias("best"))
+    named = distinct.join(members.join(best, "component").select("id", "best"), "id", "left").select(
+        "same", F.coalesce("best", "first").alias("kept")
     )
-    kept = named.groupBy("class").agg(F.min("first").alias("kept"))
     return (
         lines.select("doc", "text_key", "line_no", "same")
-        .join(named.join(kept, "class").select("same", "kept"), "same")
+        .join(named, "same")
         .select("doc", "text_key", "line_no", F.col("kept.doc").alias("kept_doc"), F.col("kept.line_no").alias("kept_line_no"))
     )
 
