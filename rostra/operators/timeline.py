@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostra.functions.text import key_sql, list_of, parsed_refs, ref, to_id, with_parsed
-from rostra.operators.diff import IDENTITY_COLUMN, TRACKED_COLUMNS, compare_sides
+from rostra.operators.diff import IDENTITY_COLUMN, TRACKED_COLUMNS, compare_lines, edited
 from rostra.operators.ingest import LIST_COLUMNS
 from rostra.operators.skew import join_spread
 
@@ -75,14 +75,9 @@ def _tracked(lines: DataFrame) -> list[str]:
     return lines.schema["line"].dataType.names
 
 
-def _edited(c: str) -> Column:
-    """Whether a raw cell differs at all from the export before."""
-    return ~F.col("line")[c].eqNullSafe(F.col("before")[c])
-
-
 def _with_changes(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``changed_<column>``: whether the comparison forms before and now differ."""
-    lines = lines.select("*", *[(F.col("before").isNotNull() & _edited(c)).alias(f"edited_{c}") for c in columns])
+    lines = lines.select("*", *[(F.col("before").isNotNull() & edited(c)).alias(f"edited_{c}") for c in columns])
     cells = {f"{side}_{c}": f"{side}.{ref(c)}" for side in ("before", "line") for c in columns}
     parsed = with_parsed(lines, cells, {f"{side}_{c}": f"edited_{c}" for side in ("before", "line") for c in columns}, numbers=True)
 
@@ -114,11 +109,10 @@ def changes(raw: DataFrame, exports: list[int] | None = None) -> DataFrame:
     baseline. With ``exports``, only their changes are returned.
     """
     lines = record_lines(raw, exports)
-    tracked = _tracked(lines)
     arrives = F.col("step") > 1
-    edited = F.lit(False)
-    for c in tracked:
-        edited |= _edited(c)
+    edits = F.lit(False)
+    for c in _tracked(lines):
+        edits |= edited(c)
     nothing = F.lit(None).cast(lines.schema["line"].dataType)
     yes, no = F.lit(True), F.lit(False)
     own = F.struct(
@@ -130,28 +124,9 @@ def changes(raw: DataFrame, exports: list[int] | None = None) -> DataFrame:
     )
     events = lines.select(
         "id",
-        F.explode(F.array_compact(F.array(F.when(arrives & (F.col("before").isNull() | edited), own), F.when(F.col("gone"), leaves)))).alias("e"),
-    ).select("id", "e.*")
-    if exports is not None:
-        events = events.where(F.col("pair_id").isin(exports))
-    # Cells that read the same as before are left out of parsing and comparing.
-    shown = events.select("*", *[(F.col("in_old") & F.col("in_new") & _edited(c)).alias(f"edited_{c}") for c in tracked])
-    cells = {f"{side}_{c}": f"{side}.{ref(c)}" for side in ("before", "line") for c in tracked}
-    needed = {name: f"edited_{name.split('_', 1)[1]}" for name in cells if not name.endswith("_division")}
-    parsed = with_parsed(shown, cells, needed, numbers=True)
-
-    def side(name: str) -> Column:
-        values = []
-        for c in tracked:
-            text, items = parsed_refs(f"{name}_{c}")
-            values += [F.expr(text).alias(f"t_{c}"), F.expr(items).alias(f"i_{c}")]
-        return F.struct(*values)
-
-    # Behind a generated row Spark keeps the parsed cells; otherwise it would parse
-    # them again wherever a comparison or a filter uses them.
-    cells = F.explode(F.array(F.struct(side("before").alias("old"), side("line").alias("new"))))
-    sided = parsed.select("pair_id", "id", "in_old", "in_new", no.alias("dup"), cells.alias("c"))
-    return compare_sides(sided.select("pair_id", "id", "in_old", "in_new", "dup", "c.old", "c.new"), tracked)
+        F.explode(F.array_compact(F.array(F.when(arrives & (F.col("before").isNull() | edits), own), F.when(F.col("gone"), leaves)))).alias("e"),
+    ).select("id", "e.*", no.alias("dup"))
+    return compare_lines(events if exports is None else events.where(F.col("pair_id").isin(exports)))
 
 
 def versions(raw: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_padding_order_and_quotes_do_not_count(spark):
     assert run(spark, raw).count() == 0
 
 
+def test_lines_are_sent_once_and_unsorted(spark):
+    raw = raw_rows(spark, [(1, 1, "1", "['A']", "[]", "c"), (2, 1, "1", "['B']", "[]", "c"), (3, 1, "1", "['A']", "[]", "c")])
+    found = d.diff_pairs(raw, d.pair_table(spark, [(2, 1, 2), (3, 2, 3)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan.split("Exchange hashpartitioning")[1]
+    assert sorted((r.pair_id, r.is_collision) for r in found.collect()) == [(2, True), (3, True)]
+
+
 def test_new_removed_changed_and_collision(spark):
     raw = raw_rows(spark, [
         (1, 1, "1", "['A']", "['Active']", "c"),
