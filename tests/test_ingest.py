@@ -8,7 +8,7 @@ import pytest
 from plain import as_id, as_list, clean
 from rostra.operators import ingest
 from rostra.plans import records
-from rostra.sources import tables
+from rostra.sources import storage, tables
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,18 @@ def test_validation_reasons(spark):
     ]
 
 
+def test_only_lines_of_repeated_ids_are_brought_together(spark, out_dir):
+    # Made-up lines: one ID on two lines, one on a single line.
+    rows = [(1, 1, "10", "x"), (1, 2, "10", "y"), (1, 3, "11", "z")]
+    raw = spark.createDataFrame(rows, "export_id bigint, line_no bigint, id string, challenges string")
+    repeated = storage.materialize(spark, ingest.repeated_ids(raw), f"{out_dir}/repeated")
+    assert [tuple(r) for r in repeated.collect()] == [(1, 10, True)]
+    valid = ingest.valid_lines(ingest.label_lines(raw, repeated))
+    assert [r.challenges for r in valid.collect()] == ["z"]
+    once = ingest.label_lines(raw, repeated)._jdf.queryExecution().executedPlan().toString()
+    assert once.count("Exchange hashpartitioning") == 1  # of the lines found again
+
+
 def test_explode_column_keeps_empty_records(spark):
     df = spark.createDataFrame(
         [(1, 1, 1, ["a", "b", "a"]), (1, 2, 2, [])], "export_id bigint, line_no bigint, id bigint, fields array<string>"
