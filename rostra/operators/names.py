@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from rostra.functions.text import WHITESPACE, clean_sql, json_sql, list_of, strip_ws, with_parsed
 from rostra.operators import taxonomy
+from rostra.sources.storage import checkpoint_root
 
 _FOLDED = "[\\p{P}" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
 LEAST_SIMILARITY = 0.6
+CLOSE = 0.85  # a name typed a little differently is this similar
+MARKS = 2
 PIECE = 3
 
 
@@ -53,46 +56,84 @@ def pieces(key: Column | str) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(key, i, F.lit(PIECE))))
 
 
+def _marks(pieces: str) -> list[Column]:
+    """A set of pieces as ``MARKS`` numbers with one bit per piece; pieces may share a bit."""
+    bit = f"pmod(xxhash64(x), {64 * MARKS})"
+    return [
+        F.expr(f"aggregate({pieces}, 0L, (a, x) -> a | CASE WHEN {bit} div 64 = {i} THEN shiftleft(1L, CAST({bit} % 64 AS INT)) ELSE 0L END)")
+        for i in range(MARKS)
+    ]
+
+
 def similar_keys(asked: DataFrame, known: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Pairs of keys whose pieces overlap by ``least`` or more: ``key``, ``other``, ``similarity``.
 
     Both tables have distinct ``key``. Two sets can only be that similar if they
-    share one of their rarest pieces, so keys meet on those alone, and only keys
-    of fitting sizes are compared.
+    share one of their rarest pieces, so keys meet on those alone. Where they meet,
+    their marks tell most unlike pairs at once and the pieces of the others are
+    compared, so that only similar pairs leave the join. A pair is returned once for
+    each rare piece it shares.
     """
+    cut = {"key": asked.select("key"), "other": known.select(F.col("key").alias("other"))}
+    seen = known.select(F.explode(pieces("key")).alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
 
-    def cut(keys: DataFrame, name: str) -> DataFrame:
-        return keys.select(F.col("key").alias(name), pieces("key").alias(f"{name}_pieces"))
-
-    asked, known = cut(asked, "key"), cut(known, "other")
-    seen = known.select(F.explode("other_pieces").alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
-
-    def rarest(keys: DataFrame, name: str) -> DataFrame:
+    def rarest(name: str) -> DataFrame:
         """The pieces of each key of which a similar key must have one."""
-        size = F.size(f"{name}_pieces")
+        size = F.size("ranked")
         needed = size - F.ceil(size * F.lit(least) - F.lit(1e-9)).cast("int") + 1
         return (
-            keys.select(name, size.alias("size"), needed.alias("needed"), F.explode(f"{name}_pieces").alias("piece"))
+            cut[name]
+            .select(name, F.explode(pieces(name)).alias("piece"))
             .join(seen, "piece", "left")
-            .groupBy(name, "size", "needed")
+            .groupBy(name)
             .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "piece"))).alias("ranked"))
-            .select(F.col(name), F.col("size").alias(f"{name}_size"), F.explode(F.slice("ranked", F.lit(1), F.col("needed"))["piece"]).alias("piece"))
+            .select(name, size.alias(f"{name}_size"), F.slice("ranked.piece", F.lit(1), needed).alias("rare"), *[m.alias(f"{name}_{i}") for i, m in enumerate(_marks("ranked.piece"))])
+            .select("*", F.explode("rare").alias("piece"))
+            .drop("rare")
         )
 
-    fits = (F.col("key_size") >= F.col("other_size") * F.lit(least) - 1e-9) & (
-        F.col("other_size") >= F.col("key_size") * F.lit(least) - 1e-9
-    )
-    pairs = rarest(asked, "key").join(rarest(known, "other"), "piece").where(fits).select("key", "other").distinct()
-    common = F.size(F.array_intersect("key_pieces", "other_pieces"))
-    either = F.size("key_pieces") + F.size("other_pieces") - common
+    def lacks(one: str, two: str) -> Column:
+        """At least so many pieces of one key are not in the other."""
+        return sum((F.bit_count(F.col(f"{one}_{i}").bitwiseAND(F.bitwise_not(f"{two}_{i}"))) for i in range(MARKS)), F.lit(0))
+
+    shared = (F.col("key_size") + F.col("other_size")) * F.lit(least / (1 + least)) - 1e-6
+    alike = (lacks("key", "other") <= F.col("key_size") - shared) & (lacks("other", "key") <= F.col("other_size") - shared)
+    common = F.size(F.array_intersect(pieces("key"), pieces("other")))
     return (
-        pairs.join(asked, "key")
-        .join(known, "other")
-        .select("key", "other", (common / either).alias("similarity"))
+        rarest("other")
+        .join(rarest("key"), "piece")
+        .where(alike)
+        # As a generated row it isn't worked out for the pairs that the marks tell apart.
+        .select("key", "other", "key_size", "other_size", F.explode(F.array(common)).alias("common"))
+        .select("key", "other", (F.col("common") / (F.col("key_size") + F.col("other_size") - F.col("common"))).alias("similarity"))
         .where(F.col("similarity") >= least)
     )
 
 
+def most_similar(asked: DataFrame, known: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """For each asked ``key`` its most similar known one: ``key``, ``similarity``, ``spelled``.
+
+    ``known`` has a name (``spelled``) for each key; ties go to the first one. Most
+    names differ little from a known one and are found among very similar keys, which
+    few keys are. Only the rest is compared with all that are similar enough.
+    """
+    checkpoint_root(asked.sparkSession)
+    found = None
+    for bound in sorted({max(least, CLOSE), least}, reverse=True):
+        best = (
+            similar_keys(asked, known, bound)
+            .distinct()
+            .join(known.withColumnRenamed("key", "other"), "other")
+            .groupBy("key")
+            .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "spelled")).alias("best"))
+            .select("key", (-F.col("best.s")).alias("similarity"), "best.spelled")
+            .checkpoint()  # one row per asked key, read several times
+        )
+        asked = asked.join(best, "key", "left_anti")
+        found = best if found is None else found.unionByName(best)
+    return found
+
+
 def match_partners(office_rows: DataFrame, names: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Each partner name of the office lists with the record list's name for it.
 
@@ -112,12 +153,7 @@ def match_partners(office_rows: DataFrame, names: DataFrame, least: float = LEAS
     by_key = names.groupBy(F.col("match_key").alias("key")).agg(F.min("name").alias("spelled"))
     found = listed.join(same, "name", "left").join(by_key, "key", "left")
     open_keys = found.where("is_same is null and spelled is null").select("key").distinct()
-    near = (
-        similar_keys(open_keys, by_key.select("key"), least)
-        .join(by_key.withColumnRenamed("key", "other"), "other")
-        .groupBy("key")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "spelled")).alias("best"))
-    )
+    near = most_similar(open_keys, by_key, least).withColumnRenamed("spelled", "best")
     match = (
         F.when(F.col("is_same"), "same").when(F.col("spelled").isNotNull(), "spelling").when(F.col("best").isNotNull(), "similar").otherwise("missing")
     )
@@ -125,8 +161,8 @@ def match_partners(office_rows: DataFrame, names: DataFrame, least: float = LEAS
         "name",
         "offices",
         match.alias("match"),
-        F.when(F.col("is_same"), F.col("name")).otherwise(F.coalesce("spelled", "best.spelled")).alias("org"),
-        F.when(F.col("is_same") | F.col("spelled").isNotNull(), 1.0).otherwise(-F.col("best.s")).alias("similarity"),
+        F.when(F.col("is_same"), F.col("name")).otherwise(F.coalesce("spelled", "best")).alias("org"),
+        F.when(F.col("is_same") | F.col("spelled").isNotNull(), 1.0).otherwise(F.col("similarity")).alias("similarity"),
     )
 
 

@@ -78,6 +78,27 @@ def test_office_lists_are_matched(spark, folder):
     assert len(found) == len(wanted) and {m[1] for m in wanted.values()} >= {"same", "spelling", "similar"}
 
 
+def test_the_most_similar_name_is_found_among_many_alike(spark):
+    # Names made up for the test: each differs from many others by a single word.
+    places, topics, kinds = ("oak", "pine", "blue", "upper", "mesa"), ("river", "marsh", "soil", "canal"), ("trust", "council", "agency")
+    known = [f"greater{p}{t}{k}" for p in places for t in topics for k in kinds]
+    asked = ["thegreateroakrivertrust", "greateroakriver", "greaterelmmarshcouncil", "bluesoil", "ab", "zebra"]
+    cut = lambda k: {k[i : i + 3] for i in range(max(1, len(k) - 2))}
+    like = lambda a, b: len(cut(a) & cut(b)) / len(cut(a) | cut(b))
+    keys = spark.createDataFrame([(a,) for a in asked], "key string")
+    names_of = spark.createDataFrame([(k, k.title()) for k in known], "key string, spelled string")
+    for least in (0.3, 0.6, 0.9):
+        wanted = {a: min((-like(a, k), k.title()) for k in known if like(a, k) >= least) for a in asked if any(like(a, k) >= least for k in known)}
+        found = {r.key: (norm(-r.similarity), r.spelled) for r in n.most_similar(keys, names_of, least).collect()}
+        assert found == {a: (norm(s), name) for a, (s, name) in wanted.items()}
+
+
+def test_unlike_names_do_not_leave_the_join(spark):
+    keys = spark.createDataFrame([("oakrivertrust",), ("pinemarshcouncil",)], "key string")
+    plan = n.similar_keys(keys, keys)._jdf.queryExecution().executedPlan().toString()
+    assert "bit_count" in next(line for line in plan.splitlines() if "Join" in line)
+
+
 def test_field_aliases(spark, folder):
     written = defaultdict(list)
     for row in rows(folder, "export_rows"):
