@@ -36,6 +36,15 @@ def test_csv_suffix_and_missing_file(spark, tmp_path):
         tables.read_csv_export(spark, str(tmp_path / "missing.CSV"))
 
 
+def test_lines_are_counted_through_the_files_of_an_export(spark, tmp_path):
+    folder = tmp_path / "exports.csv" / "export_id=3"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text('ID,Description of Partnership Activity\n1,"two\nlines"\n2,a\n')
+    (folder / "part-1.csv").write_text("ID,Description of Partnership Activity\n" + "".join(f"{i},b\n" for i in range(3, 40)))
+    found = tables.read_csv_export(spark, str(tmp_path / "exports.csv")).where("export_id = 3").collect()
+    assert sorted((r.line_no, int(r.id)) for r in found) == [(i, i) for i in range(1, 40)]
+
+
 def test_taxonomy_csv(spark, tmp_path):
     from rostra.operators import taxonomy as tax
 
