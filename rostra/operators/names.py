@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rostra.functions.text import WHITESPACE, clean_sql, json_sql, list_of, strip_ws, with_parsed
 from rostra.operators import taxonomy
-from rostra.sources.storage import checkpoint_root
+from rostra.sources import storage
 
 _FOLDED = "[\\p{P}" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
 LEAST_SIMILARITY = 0.6
@@ -117,7 +117,9 @@ def most_similar(asked: DataFrame, known: DataFrame, least: float = LEAST_SIMILA
     names differ little from a known one and are found among very similar keys, which
     few keys are. Only the rest is compared with all that are similar enough.
     """
-    checkpoint_root(asked.sparkSession)
+    spark = asked.sparkSession
+    folder = storage.work_dir(spark, "most_similar")
+    asked, known = (storage.materialize(spark, df, f"{folder}/{name}") for name, df in (("asked", asked), ("known", known)))
     found = None
     for bound in sorted({max(least, CLOSE), least}, reverse=True):
         best = (
@@ -127,8 +129,8 @@ def most_similar(asked: DataFrame, known: DataFrame, least: float = LEAST_SIMILA
             .groupBy("key")
             .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "spelled")).alias("best"))
             .select("key", (-F.col("best.s")).alias("similarity"), "best.spelled")
-            .checkpoint()  # one row per asked key, read several times
         )
+        best = storage.materialize(spark, best, f"{folder}/best-{bound}")
         asked = asked.join(best, "key", "left_anti")
         found = best if found is None else found.unionByName(best)
     return found
