@@ -149,7 +149,9 @@ class ShingleSets:
         hashes, owner = shingles(lines)
         known, code = np.unique(hashes, return_inverse=True)
         self.codes = len(known)
-        self.members = np.unique(owner * np.int64(self.codes) + code)
+        # Sorted by hand: np.unique hashes plain integers, which takes many times longer here.
+        members = np.sort(owner * np.int64(self.codes) + code)
+        self.members = members[np.append(True, members[1:] != members[:-1])]
         self.cuts = np.searchsorted(self.members, np.arange(len(lines) + 1) * self.codes)
         self.sizes = np.diff(self.cuts)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -99,3 +101,17 @@ def test_similar_lines_share_a_band():
         found.append((one == other).any())
         assert similarity(line, near) >= 0.9
     assert np.mean(found) > 0.99
+
+
+def test_shingle_sets_take_little_more_than_sorting():
+    chance = random.Random(3)
+    lines = ["".join(chance.choices("abcdefgh ", k=400)) for _ in range(2000)]
+    hashes = line_dedup.shingles(lines)[0]
+
+    def cpu_seconds(work: Callable[[], object]) -> float:
+        began = time.process_time()
+        work()
+        return time.process_time() - began
+
+    built = min(cpu_seconds(lambda: line_dedup.ShingleSets(lines)) for _ in range(3))
+    assert built < 5 * min(cpu_seconds(lambda: np.unique(hashes, return_inverse=True)) for _ in range(3))
