@@ -98,8 +98,10 @@ def near_duplicates(
     distinct = materialize(
         spark, prints.groupBy("fingerprint").agg(F.min("id").alias("first")), f"{folder}/distinct"
     )
+    # Few variants meet in the task that makes them, so they are dealt out before they are grouped.
     meeting = (
         distinct.select("fingerprint", F.explode(ball(F.col("fingerprint"), radius)).alias("variant"))
+        .repartition("variant")
         .groupBy("variant")
         .agg(F.min("fingerprint").alias("head"), F.count("*").alias("n"))
         .where("n > 1")
@@ -134,5 +136,17 @@ def keep_one_of_each(
     Of rows that repeat an id one stays; rows with a null id are dropped.
     """
     found = near_duplicates(docs, id_col, text_col, shingle, max_distance)
-    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    # Only ids that go or repeat are joined back, so most texts need no grouping.
+    special = materialize(
+        docs.sparkSession,
+        found.where(F.col(id_col).isNotNull())
+        .groupBy(id_col)
+        .agg(F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+        .where("n > 1 OR NOT stays")
+        .select(id_col, "stays"),
+        f"{work_dir(docs.sparkSession, 'simhash')}/special",
+    )
+    rows = docs.where(F.col(id_col).isNotNull())
+    single = rows.join(special, id_col, "left_anti")
+    repeated = rows.join(special.where("stays"), id_col, "left_semi")
+    return single.unionByName(repeated.dropDuplicates([id_col]))

@@ -291,6 +291,21 @@ def test_simhash_components_equal_all_pairs(docs, no_docs, texts):
         simhash.near_duplicates(docs, max_distance=3)
 
 
+def test_texts_without_near_duplicates_are_not_grouped(spark):
+    rows = [(i, " ".join(f"{word}{i * i}" for word in "abcdefgh")) for i in range(20)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == rows
+    final = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "hashpartitioning" not in final
+
+
+def test_one_row_stays_of_repeated_ids(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (3, "e f g h"), (3, "i j k l"), (None, "m n o p")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3]
+    assert all(tuple(r) in rows for r in kept)
+
+
 def test_token_budgets_answer_every_limit(docs, no_docs):
     lengths = [r.n for r in docs.select(bpe.count_tokens("text", vocabulary()).alias("n")).collect()]
     got = token_counts.limits(token_counts.length_histogram(docs, bpe.count_tokens("text", vocabulary()))).collect()
