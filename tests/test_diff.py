@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +61,14 @@ def test_lines_are_sent_once_and_unsorted(spark):
     assert sorted((r.pair_id, r.is_collision) for r in found.collect()) == [(2, True), (3, True)]
 
 
+def test_more_lines_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(d, "LINES_PER_TASK", 2)
+    raw = raw_rows(spark, [(e, i, str(i), f"['{e}']", "[]", "c") for e in (1, 2, 3) for i in range(50)])
+    found = run(spark, raw)
+    assert re.search(r"hashpartitioning\(id#\d+L?, 50\)", found._jdf.queryExecution().executedPlan().toString())
+    assert found.count() == 50
+
+
 def test_new_removed_changed_and_collision(spark):
     raw = raw_rows(spark, [
         (1, 1, "1", "['A']", "['Active']", "c"),
