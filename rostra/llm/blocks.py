@@ -45,6 +45,15 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def by_slices(
     column: pa.Array, work: Callable[[list], pa.Array], kind: pa.DataType, most: int = SLICE_BYTES
 ) -> pa.Array:
-    """Apply ``work`` to the values slice by slice and join its arrays."""
+    """Apply ``work`` to the values slice by slice and join its arrays.
+
+    A worker process outlives its task, and Arrow keeps freed memory for later use.
+    So what the batch before and the slices of this one left goes back to the system.
+    """
+    pool = pa.default_memory_pool()
+    pool.release_unused()
     done = [work(part.to_pylist()) for part in slices(column, most)]
-    return pa.concat_arrays(done) if done else pa.array([], kind)
+    joined = pa.concat_arrays(done) if done else pa.array([], kind)
+    del done
+    pool.release_unused()
+    return joined
